@@ -77,9 +77,9 @@ def _finding(name: str, applies: Column, observed: str, expected: str) -> Column
 
 def _daily_statistics(ledger: Ledger) -> DataFrame:
     """Per branch and day: its totals, its repeats, and additive moments of the log amounts."""
-    size = F.log("amount")
+    size = F.log("largest_amount")
     return (
-        disbursement_totals(ledger, ["branch_id", "business_date", *LOAN_KEY, "amount"])
+        disbursement_totals(ledger, ["branch_id", "business_date", *LOAN_KEY, "largest_amount"])
         .dropna(subset=["branch_id"])
         .groupBy("branch_id", "business_date")
         .agg(
@@ -87,7 +87,7 @@ def _daily_statistics(ledger: Ledger) -> DataFrame:
             total("loan_amount").alias("loan_amount"),
             F.count("*").alias("distinct_loans"),
             F.count_if(F.col("loan_count") > 1).alias("repeated_loans"),
-            F.max("amount").alias("largest"),
+            F.max("largest_amount").alias("largest"),
             F.count(size).alias("amounts"),
             F.sum(size).alias("log_sum"),
             F.sum(size * size).alias("log_squares"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -30,6 +31,11 @@ def period_start(period: str, months_later: int = 0) -> date:
     return date(year, month + 1, 1)
 
 
+def periods_of(days: Iterable[date]) -> list[str]:
+    """The distinct periods in which the days lie, in order."""
+    return sorted({f"{day.year:04}{day.month:02}" for day in days})
+
+
 def is_period(period: str) -> Column:
     """Whether the column holds six ASCII digits that end in 01 to 12."""
     return F.col(period).rlike(rf"\A{PERIOD_PATTERN}\z")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.branches import is_branch_code
 from lendmart.functions.money import ratio
-from lendmart.functions.periods import local_time, period_start
+from lendmart.functions.periods import local_time, period_start, periods_of
 from lendmart.goals.intake import GOAL_KEY, current_goals
 from lendmart.plans.advisors import advisor_weights
 from lendmart.plans.disbursements import disbursement_totals
@@ -33,7 +33,7 @@ def propose_goals(ledger: Ledger, period: str, months: int = 3) -> DataFrame:
     """
     starts = [period_start(period, -back) for back in range(months, -1, -1)]
     granted = F.col("granted_at")
-    recent = ledger.in_periods([f"{start:%Y%m}" for start in starts[:-1]]).where(
+    recent = ledger.in_periods(periods_of(starts[:-1])).where(
         (granted >= local_time(starts[0])) & (granted < local_time(starts[-1])), "loans", "balances"
     )
     goals = current_goals(ledger)

@@ -21,30 +21,11 @@ from lendmart.loads.journal import AUDIT, Bookmark, Journal
 from lendmart.loads.outcomes import LOADED, LoadFailed, Outcome, require_success
 from lendmart.operators.columns import map_columns, stack
 from lendmart.schemas import BALANCES, DAILY_MART, MONEY, TEXT, declare
-from lendmart.session import materialise, scratch_folder
-from lendmart.settings import Settings
+from lendmart.session import materialise
+from lendmart.settings import dry_run
 from lendmart.sources.ledger import Ledger
 from lendmart.sources.marts import Marts
 from lendmart.sources.parquet import BY_DAY, BY_GRANT_MONTH, BY_MONTH, ParquetTable, read_table
-from lendmart.sources.table import SlicedTable
-
-
-def dry_run(spark: SparkSession, folder: str, *copied: str, period: str = REPORT_PERIOD) -> Settings:
-    """Settings that read ``folder`` and write to private marts, of which ``copied`` start filled."""
-    scratch = scratch_folder(spark, "dry-run")
-    settings = Settings.from_mapping(
-        spark,
-        {
-            "period": period,
-            "source": {"folder": folder, "verify": False},
-            "marts": {"folder": scratch},
-            "journal": {"folder": f"{scratch}/journal"},
-        },
-    )
-    for mart in settings.marts:
-        if mart.name in copied:
-            mart.append(read_table(spark, folder, mart.name))
-    return settings
 
 
 def sync_daily_disbursements(spark: SparkSession, folder: str, day: date = REPORT_DAY) -> DataFrame:

@@ -6,11 +6,14 @@ step adds edges or gathers a node's neighbours, and long chains shrink geometric
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lendmart.operators.joins import lookup_table
-from lendmart.session import materialise
+from lendmart.session import materialise, shared_folder
+from lendmart.sources.folders import Folder
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -36,12 +39,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
-    """Each linked ``node`` with the least node it can reach, its ``root``. Roots are not listed."""
+    """Each linked ``node`` with the least node it can reach, its ``root``. Roots are not listed.
+
+    Each step's edges are written as a table in the shared folder. A checkpoint would cut the lineage
+    too, but it keeps the size estimate, which these joins raise to the fourth power in every step.
+    """
+    spark = links.sparkSession
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
-    edges = materialise(links.where(F.col(one) != F.col(other)).select(*ends).distinct())
-    while True:
-        step = Observation()
-        merged = _small_star(_large_star(edges)).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges = materialise(merged.observe(step, F.count_if("moved").alias("moved"))).drop("moved")
-        if not step.get["moved"]:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    edges = links.where(F.col(one) != F.col(other)).select(*ends, F.lit(True).alias("moved"))
+    with Folder(spark, shared_folder(spark)).working_folder() as steps:
+        for step in itertools.count():
+            path, changes = f"{steps.path}/{step}", Observation()
+            merged = edges.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+            merged.observe(changes, F.count_if("moved").alias("moved")).write.parquet(path)
+            stored = spark.read.schema(merged.schema).parquet(path).drop("moved")
+            if not changes.get["moved"]:
+                return materialise(stored.toDF("node", "root"))
+            edges = _small_star(_large_star(stored))

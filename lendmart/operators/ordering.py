@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendmart.operators.columns import stack
@@ -20,6 +20,15 @@ _SALTS = 1024
 _BLOCK_BITS = (16, 40)
 
 
+def window_by(keys: Sequence[Column | str]) -> WindowSpec:
+    """``Window.partitionBy(keys)`` for many small groups, led by the keys' hash.
+
+    Spark sorts on the first eight bytes of the first column, which zero-padded codes have in common.
+    Use the window in a single ``select``: each further one would hash, and shuffle, anew.
+    """
+    return Window.partitionBy(F.hash(*keys), *keys) if keys else Window.partitionBy()
+
+
 def keep_greatest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int = 1, rank: str | None = None
 ) -> DataFrame:
@@ -32,7 +41,7 @@ def keep_greatest(
         raise ValueError(f"n must be at least 1, not {n}")
 
     def cut(frame: DataFrame, groups: list) -> DataFrame:
-        window = Window.partitionBy(*groups).orderBy(*map(F.desc_nulls_last, order))
+        window = window_by(groups).orderBy(*map(F.desc_nulls_last, order))
         return frame.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") <= n)
 
     if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):

@@ -61,12 +61,16 @@ def without_blocked(users: DataFrame, ledger: Ledger) -> DataFrame:
     return named.join(blocked, "advisor_id", "left_anti")
 
 
+def _credit_users(ledger: Ledger) -> DataFrame:
+    return without_blocked(user_accounts(ledger), ledger).join(credit_groups(ledger), "group_id")
+
+
 def eligible_advisors(ledger: Ledger, *, staffed: bool = False) -> DataFrame:
     """Active assignments of unblocked users in a credit group, one row per matching combination.
 
     With ``staffed``, as the portfolio reports demand, the user must be in the staff register too.
     """
-    users = without_blocked(user_accounts(ledger), ledger).join(credit_groups(ledger), "group_id")
+    users = _credit_users(ledger)
     if staffed:
         users = users.join(ledger.table("staff"), "person_id")
     advisors = active_assignments(ledger).join(users, "advisor_id")
@@ -75,13 +79,11 @@ def eligible_advisors(ledger: Ledger, *, staffed: bool = False) -> DataFrame:
 
 def advisor_weights(ledger: Ledger, by: Sequence[str], *, staffed: bool = False) -> DataFrame:
     """The number of :func:`eligible_advisors` rows, as ``weight``, per assignment and ``by``."""
-    groups = lookup_table(credit_groups(ledger), ["group_id"], F.count("*").alias("weight"))
-    users = without_blocked(user_accounts(ledger), ledger).join(groups, "group_id")
-    weight = F.col("weight")
+    users, weight = _credit_users(ledger), F.count("*")
     if staffed:
         staff = lookup_table(ledger.table("staff"), ["person_id"], F.count("*").alias("listings"))
-        users, weight = users.join(staff, "person_id"), weight * F.col("listings")
-    per_user = lookup_table(users, ["advisor_id"], F.sum(weight).alias("weight"))
+        users, weight = users.join(staff, "person_id"), F.sum("listings")
+    per_user = lookup_table(users, ["advisor_id"], weight.alias("weight"))
     matches = active_assignments(ledger).join(per_user, "advisor_id")
     return lookup_table(matches, ["assignment_id", *by], F.sum("weight").alias("weight"))
 
@@ -97,14 +99,12 @@ def attribute_to_advisors(
     """Sum the ``measures`` of facts joined to :func:`eligible_advisors`, per ``by``.
 
     ``by`` may mix columns of the facts with :data:`ADVISOR_COLUMNS`. Facts are summed per
-    assignment before the join, so even the busiest assignment reaches it as a few rows.
+    assignment before the join, so even the busiest assignment reaches it as a few rows. Only sums
+    per account gain nothing from that, and leave a busy assignment for the join to split.
     """
     own = [name for name in by if name not in ADVISOR_COLUMNS]
+    if "account_id" not in own:
+        facts = facts.groupBy("assignment_id", *own).agg(*[F.sum(m).alias(m) for m in measures])
     weights = advisor_weights(ledger, [name for name in by if name not in own], staffed=staffed)
-    return (
-        facts.groupBy("assignment_id", *own)
-        .agg(*[F.sum(name).alias(name) for name in measures])
-        .join(weights, "assignment_id")
-        .groupBy(*by)
-        .agg(*[F.sum(F.col(name) * F.col("weight")).alias(name) for name in measures])
-    )
+    weighted = [F.sum(F.col(name) * F.col("weight")).alias(name) for name in measures]
+    return facts.join(weights, "assignment_id").groupBy(*by).agg(*weighted)

@@ -8,11 +8,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.branches import branch_number
 from lendmart.functions.money import or_zero, total
-from lendmart.functions.periods import local_time, period_of
+from lendmart.functions.periods import local_time, period_of, periods_of
 from lendmart.operators.columns import stack
-from lendmart.operators.joins import lookup_table
 from lendmart.operators.ordering import keep_greatest
 from lendmart.plans.advisors import attribute_to_advisors, eligible_advisors
 from lendmart.schemas import LOAN_KEY
@@ -32,8 +30,7 @@ def granted_on(ledger: Ledger, days: Collection[date]) -> Ledger:
     if len(set(days)) < (end - first).days:
         listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
         wanted &= F.expr(f"CAST(granted_at AS DATE) IN ({listed})")
-    periods = {f"{day.year:04}{day.month:02}" for day in days}
-    return ledger.in_periods(periods).where(wanted, "loans", "balances")
+    return ledger.in_periods(periods_of(days)).where(wanted, "loans", "balances")
 
 
 def is_reported_product(ledger: Ledger) -> Column:
@@ -71,9 +68,10 @@ def disbursement_detail(ledger: Ledger) -> DataFrame:
 def disbursement_totals(ledger: Ledger, by: Sequence[str]) -> DataFrame:
     """``loan_count`` and ``loan_amount`` of :func:`disbursement_detail` per ``by``.
 
-    ``by`` takes any column of the detail, with ``known_on``, the day, in place of ``known_at``.
+    ``by`` takes the columns of the detail, but ``known_on``, the day, in place of ``known_at``, and
+    ``largest_amount``, the greatest among a loan's copies, in place of ``amount``.
     """
-    loan_columns = [name for name in ("product_type", "amount") if name in by]
+    loan_columns = ["product_type"] if "product_type" in by else []
     holder_columns = ["assignment_id"]
     derived = {"business_date": F.col("granted_at").cast("date"), "period": period_of("granted_at")}
     if "known_on" in by:
@@ -81,11 +79,15 @@ def disbursement_totals(ledger: Ledger, by: Sequence[str]) -> DataFrame:
         holder_columns.append(F.col("recorded_at").cast("date").alias("holder_known_on"))
         derived["known_on"] = F.greatest("loan_known_on", "holder_known_on")
 
-    loans = lookup_table(
-        ledger.table("loans").where(is_reported_product(ledger)),
-        [*LOAN_KEY, *loan_columns],
-        F.count("*").alias("loan_count"),
-        F.sum("amount").alias("loan_amount"),
+    loans = (
+        ledger.table("loans")
+        .where(is_reported_product(ledger))
+        .groupBy(*LOAN_KEY, *loan_columns)
+        .agg(
+            F.count("*").alias("loan_count"),
+            F.sum("amount").alias("loan_amount"),
+            F.max("amount").alias("largest_amount"),
+        )
     )
     holders = (
         grant_month_rows(ledger.table("balances"))
@@ -134,17 +136,20 @@ def disbursement_subtotals(ledger: Ledger) -> DataFrame:
     """Disbursements and distinct borrowers for every subset of period, branch and product.
 
     ``rolled_up`` adds 4, 2 and 1 for each of the three that is summed over, which tells a subtotal
-    from a null branch.
+    from a null branch. A cube with a distinct count would shuffle every row eight times. Here an
+    account's few rows are brought together once and rolled up in place.
     """
-    dimensions = ["period", "branch_id", "product_type"]
+    bits = {"period": 4, "branch_id": 2, "product_type": 1}
+    cell = ["rolled_up", *bits]
+    sums = [F.sum("loan_count").alias("loan_count"), total("loan_amount").alias("loan_amount")]
+    kept = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
     return (
-        disbursement_totals(ledger, [*dimensions, "account_id"])
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("loan_count").alias("loan_count"),
-            total("loan_amount").alias("loan_amount"),
-            F.count_distinct("account_id").alias("borrowers"),
-        )
-        .select("rolled_up", *dimensions, "loan_count", "loan_amount", "borrowers")
+        disbursement_totals(ledger, [*bits, "account_id"])
+        .repartition("account_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
+        .withColumns(kept)
+        .groupBy("account_id", *cell)
+        .agg(*sums)
+        .groupBy(cell)
+        .agg(*sums, F.count("*").alias("borrowers"))
     )

@@ -37,28 +37,21 @@ def loan_assignment_history(ledger: Ledger) -> DataFrame:
     holders = keep_greatest(held, [*LOAN_KEY, "period"], ["recorded_at", "assignment_id"])
 
     months = Window.partitionBy(*LOAN_KEY).orderBy("period")
-    so_far = months.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     holder = F.col("assignment_id")
-    return (
-        holders.withColumns(
-            {
-                "starts": ~holder.eqNullSafe(F.lag(holder).over(months)),
-                "next_holder": F.lead(holder).over(months),
-            }
-        )
-        .withColumns(
-            {
-                "spell_no": F.count_if("starts").over(so_far).cast("int"),
-                "from_period": F.max(F.when(F.col("starts"), F.col("period"))).over(so_far),
-            }
-        )
-        .where(~holder.eqNullSafe(F.col("next_holder")))
-        .select(
-            *LOAN_KEY,
-            "spell_no",
-            "assignment_id",
-            "from_period",
-            F.col("period").alias("to_period"),
-            F.col("next_holder").isNull().alias("is_latest"),
-        )
+    borders = holders.withColumns(
+        {
+            "starts": ~holder.eqNullSafe(F.lag(holder).over(months)),
+            "ends": ~holder.eqNullSafe(F.lead(holder).over(months)),
+        }
+    ).where("starts OR ends")
+    first_period = F.when(F.col("starts"), F.col("period")).otherwise(F.lag("period").over(months))
+    spells = borders.select(
+        *LOAN_KEY,
+        F.count_if("starts").over(months).cast("int").alias("spell_no"),
+        "assignment_id",
+        first_period.alias("from_period"),
+        F.col("period").alias("to_period"),
+        F.lead("period").over(months).isNull().alias("is_latest"),
+        "ends",
     )
+    return spells.where("ends").drop("ends")

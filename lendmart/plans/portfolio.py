@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.money import or_zero, ratio, total
 from lendmart.functions.periods import is_period, month_to_period, period_to_month
+from lendmart.operators.ordering import window_by
 from lendmart.plans.advisors import advisor_weights, attribute_to_advisors, eligible_advisors
 from lendmart.policy import Policy
 from lendmart.schemas import LOAN_KEY, SHARE
@@ -123,19 +124,20 @@ def _loan_paths(ledger: Ledger) -> DataFrame:
         .groupBy(*LOAN_KEY, "branch_id", period_to_month("period").alias("month"))
         .agg(F.sum(F.col("balance") * F.col("weight")).alias("balance"))
     )
-    anywhere = Window.partitionBy(*LOAN_KEY).orderBy("month")
-    in_branch = Window.partitionBy(*LOAN_KEY, "branch_id").orderBy("month")
+    path = window_by(LOAN_KEY).orderBy("branch_id", "month")
+    whole_path = path.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     steps = {"before": -1, "after": 1}
-    return positions.withColumns(
-        {name: F.count("*").over(anywhere.rangeBetween(step, step)) for name, step in steps.items()}
-    ).withColumns(
-        {
-            name: F.when(F.lead("month", step).over(in_branch) == F.col("month") + step, "here")
-            .when(F.col(name) > 0, "elsewhere")
-            .otherwise("nowhere")
-            for name, step in steps.items()
-        }
-    )
+    neighbours = {
+        side: F.lead(F.struct("branch_id", "month"), step).over(path) for side, step in steps.items()
+    }
+    places = {
+        side: F.when(F.col(side) == F.struct("branch_id", F.col("month") + step), "here")
+        .when(F.array_contains("months", F.col("month") + step), "elsewhere")
+        .otherwise("nowhere")
+        for side, step in steps.items()
+    }
+    months = F.collect_list("month").over(whole_path)
+    return positions.withColumns({"months": months, **neighbours}).withColumns(places)
 
 
 def portfolio_movement(ledger: Ledger) -> DataFrame:

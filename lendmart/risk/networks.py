@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lendmart.operators.components import connected_components
 from lendmart.operators.joins import lookup_table
-from lendmart.plans.portfolio import weighted_balances
+from lendmart.plans.advisors import advisor_weights
+from lendmart.plans.portfolio import outstanding
 from lendmart.schemas import LOAN_KEY
 from lendmart.session import materialise
 from lendmart.sources.ledger import Ledger
@@ -19,8 +20,9 @@ def handover_networks(ledger: Ledger) -> DataFrame:
     Passing a bad loan on flatters one advisor's arrears at another's expense, so a network is best
     judged as a whole. A loan's holders are each linked to the least of them, not to one another.
     """
-    holders = weighted_balances(ledger, ["advisor_id"]).select(*LOAN_KEY, "advisor_id")
-    holders = materialise(holders.distinct())
+    books = outstanding(ledger.table("balances")).select(*LOAN_KEY, "assignment_id").distinct()
+    advisors = advisor_weights(ledger, ["advisor_id"], staffed=True)
+    holders = materialise(books.join(advisors, "assignment_id").select(*LOAN_KEY, "advisor_id"))
     handed_over = lookup_table(
         holders, LOAN_KEY, F.min("advisor_id").alias("least"), F.count("*").alias("holders")
     ).where(F.col("holders") > 1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lendmart.functions.arrears import CLOSED, CURRENT, LATE9, LATE31, STATES, severity, state_name
 from lendmart.functions.money import ratio
 from lendmart.functions.periods import month_to_period, period_to_month
+from lendmart.operators.ordering import window_by
 from lendmart.plans.loans import traceable
 from lendmart.schemas import LOAN_KEY
 from lendmart.sources.ledger import Ledger
@@ -22,7 +23,7 @@ def loan_states(ledger: Ledger) -> DataFrame:
     ``next_state`` is null if the loan has no row in the following calendar month. Repeated rows are
     merged before the window, which therefore is never longer than the calendar.
     """
-    months = Window.partitionBy(*LOAN_KEY).orderBy("month")
+    months = window_by(LOAN_KEY).orderBy("month")
     adjacent = F.lead("month").over(months) == F.col("month") + 1
     return (
         traceable(ledger.table("balances"))

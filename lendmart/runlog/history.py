@@ -13,35 +13,36 @@ from lendmart.sources.parquet import ParquetTable
 
 UNFINISHED = "unfinished"
 
-# The format in which loads write their lines, and the pattern that reads back the lines that start
-# or end a load. Its groups are the stamp, the target of a start, and the message of an end.
+# The format in which loads write their lines, and the pattern of those that start or end a load.
 LOG_FORMAT = "%(asctime)s - %(levelname)s - %(message)s"
 _EVENT = (
-    r"(?s)\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3})"
-    r" - (?:INFO|WARNING|ERROR) - (?:START (.*)|(LOADED [0-9]{1,9}|EMPTY|FAILED.*))\z"
+    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}"
+    r" - (INFO|WARNING|ERROR) - (START |LOADED [0-9]{1,9}\z|EMPTY\z|FAILED)"
 )
 _MINUTE_MS = 60_000
 
 
 def _events(lines: DataFrame) -> DataFrame:
     """The starts and ends of loads. A start has no ``status``. Torn and trace lines drop out."""
-    stamp, target, ending = (F.regexp_extract("line", _EVENT, group) for group in (1, 2, 3))
-    parsed = lines.select(
-        "log_name",
-        "line_id",
-        F.translate(stamp, ",", ".").try_cast("timestamp_ntz").alias("at"),
-        target.alias("target"),
-        ending.alias("ending"),
+    stamp = F.replace(F.substring_index("line", " - ", 1), F.lit(","), F.lit("."))
+    message = F.col("message")
+    detail = F.substr(message, F.instr(message, " ") + 1)
+    status = (
+        F.when(message.startswith("LOADED"), LOADED)
+        .when(message == "EMPTY", SKIPPED)
+        .when(message.startswith("FAILED"), FAILED)
     )
-    ending = F.col("ending")
-    loaded = ending.startswith("LOADED")
-    status = F.when(loaded, LOADED).when(ending == "EMPTY", SKIPPED).when(ending != "", FAILED)
-    rows = F.when(loaded, F.substring_index(ending, " ", -1).try_cast("long"))
-    return parsed.dropna(subset=["at"]).select(
-        "log_name",
-        "line_id",
-        "target",
-        F.struct("at", status.alias("status"), rows.alias("rows")).alias("event"),
+    rows = F.when(message.startswith("LOADED"), detail.try_cast("long"))
+    return (
+        lines.where(F.col("line").rlike(_EVENT))
+        .withColumns({"at": stamp.try_cast("timestamp_ntz"), "message": F.split("line", " - ", 3)[2]})
+        .dropna(subset=["at"])
+        .select(
+            "log_name",
+            "line_id",
+            F.when(message.startswith("START"), detail).alias("target"),
+            F.struct("at", status.alias("status"), rows.alias("rows")).alias("event"),
+        )
     )
 
 

@@ -17,9 +17,11 @@ from pyspark.sql import SparkSession
 from lendmart.functions.periods import check_period
 from lendmart.loads.journal import Journal
 from lendmart.policy import BranchRule, Policy
+from lendmart.session import scratch_folder
 from lendmart.sources.jdbc import Database
 from lendmart.sources.ledger import Ledger, StoredAs
 from lendmart.sources.marts import Marts
+from lendmart.sources.parquet import read_table
 
 Section = Mapping[str, Any]
 
@@ -52,11 +54,32 @@ class Settings:
             _ledger(spark, values["source"], _policy(values.get("policy", {}))),
             _marts(spark, values["marts"]),
             Journal(spark, values["journal"]["folder"]),
-            check_period(values["period"]) if "period" in values else None,
+            values.get("period") and check_period(values["period"]),
             values.get("time_zone"),
         )
 
 
+def dry_run(spark: SparkSession, folder: str, *copied: str, period: str | None = None) -> Settings:
+    """Settings that read the tables in ``folder`` and write to private marts in the shared folder.
+
+    The marts named in ``copied`` start with the rows that ``folder`` holds for them, others empty.
+    """
+    scratch = scratch_folder(spark, "dry-run")
+    settings = Settings.from_mapping(
+        spark,
+        {
+            "period": period,
+            "source": {"folder": folder, "verify": False},
+            "marts": {"folder": scratch},
+            "journal": {"folder": f"{scratch}/journal"},
+        },
+    )
+    for mart in settings.marts:
+        if mart.name in copied:
+            mart.append(read_table(spark, folder, mart.name))
+    return settings
+
+
 def _policy(section: Section) -> Policy:
     values = {key: tuple(v) if isinstance(v, list) else v for key, v in section.items()}
     if "branch_rules" in values:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,8 +17,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
@@ -41,3 +41,11 @@ class Folder:
         self._system.mkdirs(made._location)
         yield made
         self._system.delete(made._location, True)
+
+    @cached_property
+    def _location(self) -> JavaObject:
+        return self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._location.getFileSystem(self._spark._jsc.hadoopConfiguration())

@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -107,23 +109,35 @@ class Database:
         writer = rows.write.options(batchsize=10_000, numPartitions=self.max_connections)
         writer.jdbc(self.url, quote_table(name), "append", dict(self.properties))
 
-    def transact(self, statements: Sequence[str]) -> None:
-        """Run the statements in one transaction: all of them take effect, or none."""
+    @contextmanager
+    def transaction(self) -> Iterator[Callable[..., None]]:
+        """Yield ``execute(sql, *values)``. All statements take effect after the block, or none."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
+
+        def execute(sql: str, *values: object) -> None:
+            with closing(connection.prepareStatement(sql)) as statement:
+                for place, value in enumerate(values, start=1):
+                    bound = java.sql.Date.valueOf(str(value)) if isinstance(value, date) else value
+                    statement.setObject(place, bound)
+                statement.executeUpdate()
+
+        with closing(connection):
             connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
-            connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
+            try:
+                yield execute
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def execute(self, sql: str, *values: object) -> None:
+        """Run one statement in a transaction of its own."""
+        with self.transaction() as execute:
+            execute(sql, *values)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(
@@ -190,29 +204,26 @@ class JdbcTable:
         return self._load(conform(rows, self.schema), replace=True)
 
     def _load(self, rows: DataFrame, replace: bool) -> int:
+        slice_column = self._stored(self.slice_column)
         renamed = map_columns(rows, {name: self._stored(name) for name in self.schema.names})
         numbered = materialise(renamed.withColumn(_ROW_ID, F.monotonically_increasing_id()))
-        size = numbered.count()
+        slice_sizes = dict(numbered.groupBy(numbered[slice_column]).count().collect()) if replace else {}
+        size = sum(slice_sizes.values()) if replace else numbered.count()
         if size == 0:
             return 0
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         self.database.create_table(staging, numbered.schema)
         try:
             self.database.insert_rows(staging, numbered)
-            delete = [self._delete_statement(staging)] if replace else []
             doubled = self.database.count_rows(staging) > size
-            self.database.transact([*delete, self._insert_statement(staging, doubled)])
+            with self.database.transaction() as execute:
+                for value in slice_sizes:
+                    execute(f"DELETE FROM {quote_table(self.name)} WHERE {quote(slice_column)} = ?", value)
+                execute(self._insert_statement(staging, doubled))
         finally:
-            self.database.transact([f"DROP TABLE {quote_table(staging)}"])
+            self.database.execute(f"DROP TABLE {quote_table(staging)}")
         return size
 
-    def _delete_statement(self, staging: str) -> str:
-        return (
-            f"DELETE FROM {quote_table(self.name)} WHERE {quote(self._stored(self.slice_column))} IN "
-            f"(SELECT DISTINCT {self._staged(self.schema[self.slice_column])} "
-            f"FROM {quote_table(staging)})"
-        )
-
     def _insert_statement(self, staging: str, doubled: bool) -> str:
         """A task that is repeated after its commit stages rows twice; their ids tell them apart."""
         names = ", ".join(quote(self._stored(name)) for name in self.schema.names)

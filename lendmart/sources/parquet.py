@@ -41,12 +41,14 @@ class Layout:
         derive: Computes the partition column, unless it is one of the table's own.
         stands_for: The table's column that a derived partition column mirrors.
         small: Whether a partition is always small enough for one task.
+        subfolders: Columns that divide each partition further, into the units that writes replace.
     """
 
     folder: str
     derive: Callable[[], Column] | None = None
     stands_for: str | None = None
     small: bool = False
+    subfolders: tuple[str, ...] = ()
 
 
 ONE_PARTITION = Layout("part", lambda: F.lit("all"))
@@ -189,7 +191,7 @@ class ParquetTable:
             filed.observe(written, F.count("*").alias("rows"))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.layout.folder)
+            .partitionBy(self.layout.folder, *self.layout.subfolders)
             .parquet(path)
         )
         return written.get["rows"]

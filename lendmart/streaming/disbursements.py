@@ -1,15 +1,16 @@
 """Daily disbursements and goal attainment, kept current from a stream of loans.
 
-A batch's loans are stored, and the days on which they were granted are then recomputed from all
-stored loans. A stream-static join would be cheaper per row, but it would scan every balance in
-every batch and lose for good each loan whose balance row arrives after it. Here both scans are
-pruned to the touched days, no loan is too late, and one that lacks its balance counts the next time
-its day is touched.
+A batch's loans are stored, and the days on which they were granted are then recomputed from the
+stored loans. A stream-static join would scan every balance in every batch, and lose for good each
+loan whose balance row arrives after it. Here both scans are pruned to what the batch touches, no
+loan is too late, and one that lacks its balance counts the next time its day is touched.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,73 +18,81 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendmart.functions.branches import branch_number
-from lendmart.functions.periods import period_of
-from lendmart.goals.intake import goals_by_branch_number
+from lendmart.functions.periods import periods_of
 from lendmart.goals.progress import goals_reached
 from lendmart.plans.disbursements import daily_disbursements, disbursement_detail, granted_on
 from lendmart.schemas import DAILY_MART, DATE, INT, LOAN, LOANS, LONG, MONEY, TEXT, declare, extend
 from lendmart.session import materialise
 from lendmart.sources.ledger import Ledger
-from lendmart.sources.parquet import BY_DAY, BY_MONTH, Layout, ParquetTable
+from lendmart.sources.parquet import BY_DAY, BY_GRANT_MONTH, BY_MONTH, Layout, ParquetTable
+from lendmart.sources.table import SlicedTable
 from lendmart.streaming.feeds import start_stream
 
 UNPLACED_LOANS = extend(LOAN, amount=MONEY, advisor_id=TEXT, branch_id=TEXT, business_date=DATE)
 REACHED_GOALS = declare(period=TEXT, branch_id=INT, target_loans=LONG, reached_on=DATE, loan_count=LONG)
 
 # A replayed batch overwrites its own partitions, and a month can be read without the others.
-_BY_MONTH_AND_BATCH = Layout("delivery", lambda: F.concat_ws("-", period_of("granted_at"), "batch_id"))
+_BY_MONTH_AND_BATCH = replace(BY_GRANT_MONTH, subfolders=("batch_id",))
 
 
-class DisbursementStream:
-    """Keeps tables under ``folder`` current. All tables but the loans come from ``ledger``.
-
-    Attributes:
-        daily: The figures of the daily mart.
-        quarantine: The loans left out of them because their branch is not a number.
-    """
+class LoanStream(ABC):
+    """Stores streamed loans under ``folder``. All other source tables come from ``ledger``."""
 
     def __init__(self, spark: SparkSession, ledger: Ledger, folder: str) -> None:
         self.ledger = ledger
         self.folder = folder
-        self.daily = ParquetTable(spark, f"{folder}/daily_mart", DAILY_MART, BY_DAY)
-        self.quarantine = ParquetTable(
-            spark, f"{folder}/unplaced_loans", UNPLACED_LOANS, Layout("business_date")
-        )
-        self._loans = ParquetTable(
-            spark, f"{folder}/loans", extend(LOANS, batch_id=LONG), _BY_MONTH_AND_BATCH
-        )
+        schema = extend(LOANS, batch_id=LONG)
+        self._loans = ParquetTable(spark, f"{folder}/loans", schema, _BY_MONTH_AND_BATCH)
 
     def start(self, loans: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, on a stream of loans."""
         return start_stream(loans, self.folder, self.apply_batch, interval)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> list[date]:
-        """Bring the tables up to date with one batch, and return the days that it touched."""
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch and refresh what it touches."""
         arrived = Observation()
         grant_days = F.collect_set(F.col("granted_at").cast("date").cast("string")).alias("days")
         dated = batch.dropna(subset=["granted_at"]).withColumn("batch_id", F.lit(batch_id))
-        if not self._loans.replace_slices(dated.observe(arrived, grant_days)):
-            return []
-        days = sorted(map(date.fromisoformat, arrived.get["days"]))
-        self._recompute(days)
-        return days
+        if self._loans.replace_slices(dated.observe(arrived, grant_days)):
+            days = sorted(map(date.fromisoformat, arrived.get["days"]))
+            self.refresh(self.ledger.with_table("loans", self._loans.read(periods_of(days))), days)
+
+    @abstractmethod
+    def refresh(self, ledger: Ledger, days: Sequence[date]) -> None:
+        """Bring the outputs up to date for ``days``. The ledger holds their months' loans so far."""
+
 
-    def _recompute(self, days: Sequence[date]) -> None:
-        months = {f"{day:%Y%m}" for day in days}
-        deliveries = [name for name in self._loans.partitions() if name.partition("-")[0] in months]
-        ledger = self.ledger.with_table("loans", self._loans.read(deliveries))
+class DisbursementStream(LoanStream):
+    """Keeps the daily figures current.
+
+    Attributes:
+        daily: The mart to keep current; by default a new one under ``folder``.
+        quarantine: The loans left out of the figures because their branch is not a number.
+    """
+
+    def __init__(
+        self, spark: SparkSession, ledger: Ledger, folder: str, daily: SlicedTable | None = None
+    ) -> None:
+        super().__init__(spark, ledger, folder)
+        self.daily = daily or ParquetTable(spark, f"{folder}/daily_mart", DAILY_MART, BY_DAY)
+        self.quarantine = ParquetTable(
+            spark, f"{folder}/unplaced_loans", UNPLACED_LOANS, Layout("business_date")
+        )
 
+    def refresh(self, ledger: Ledger, days: Sequence[date]) -> None:
         totals = materialise(daily_disbursements(ledger, days))
         placed = F.col("branch_id").isNotNull()
-        self.daily.replace_all(totals.where(placed), days)
+        self.daily.replace_slices(totals.where(placed))
 
-        troubled = [day for (day,) in totals.where(~placed).select("business_date").collect()]
-        detail = disbursement_detail(granted_on(ledger, troubled))
-        self.quarantine.replace_all(detail.where(branch_number("branch_id").isNull()), days)
+        troubled = {day for (day,) in totals.where(~placed).select("business_date").collect()}
+        if troubled:
+            detail = disbursement_detail(granted_on(ledger, troubled))
+            self.quarantine.replace_slices(detail.where(branch_number("branch_id").isNull()))
+        self.quarantine.clear(set(days) - troubled)
 
 
-class GoalStream(DisbursementStream):
-    """A :class:`DisbursementStream` that also tells when each monthly goal for loans is reached.
+class GoalStream(LoanStream):
+    """Tells when each branch reaches its monthly goal for the number of loans.
 
     Attributes:
         reached: One row per goal reached. A late loan can move its ``reached_on`` earlier.
@@ -93,10 +102,6 @@ class GoalStream(DisbursementStream):
         super().__init__(spark, ledger, folder)
         self.reached = ParquetTable(spark, f"{folder}/reached_goals", REACHED_GOALS, BY_MONTH)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> list[date]:
-        days = super().apply_batch(batch, batch_id)
-        months = {f"{day:%Y%m}" for day in days}
-        month_days = [day for day in self.daily.partitions() if day.replace("-", "")[:6] in months]
-        goals = goals_by_branch_number(self.ledger)
-        self.reached.replace_all(goals_reached(self.daily.read(month_days), goals), months)
-        return days
+    def refresh(self, ledger: Ledger, days: Sequence[date]) -> None:
+        periods = periods_of(days)
+        self.reached.replace_all(goals_reached(ledger.in_periods(periods)), periods)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +15,18 @@ from pyspark.sql.types import StructType
 
 from lendmart.functions.periods import local_time
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # State is kept on disk, since it grows with the number of loans.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_ON_DISK = {
+    _STATE_STORE: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition for both sides of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -65,21 +72,28 @@ def start_stream(
     With an ``interval`` such as '5 minutes' the stream runs until it is stopped. Without one it
     works off what has been delivered and ends.
     """
-    spark = rows.sparkSession
-    # State partitions are not coalesced at run time, so their number follows the cores.
-    wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     writer = (
         rows.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    # A stream copies the session's settings when it starts.
-    try:
-        for key, value in unset.items():
-            spark.conf.set(key, value)
+    with _STARTING, _state_settings(rows.sparkSession):
         return writer.start()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset, for as long as a starting stream needs to copy it."""
+    # State partitions are not coalesced at run time, so their number follows the cores.
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if spark.conf.get(_STATE_STORE, None) in (None, _ROCKSDB):
+        defaults |= _STATE_ON_DISK
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
     finally:
         for key in unset:
             spark.conf.unset(key)

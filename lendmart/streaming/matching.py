@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,12 +28,20 @@ MATCHES = extend(
 )
 # The batch_id of loans that are unmatched so far, but whose balance may still come in time.
 WAITING = -1
+# Local times decide a match. The range on zoned times only tells Spark when to drop state, and is
+# wider because Spark adds whole days to those by the calendar of the session's zone.
+_SLACK_HOURS = 1
 
 
 def _loan_side(loans: DataFrame) -> DataFrame:
     return trim_padding(loans).select(*LOAN_KEY, "amount", F.col("recorded_at").alias("loan_recorded_at"))
 
 
+def _within(moment: str, centre: str, hours: int) -> Column:
+    span = F.expr(f"INTERVAL {int(hours)} HOURS")
+    return F.col(moment).between(F.col(centre) - span, F.col(centre) + span)
+
+
 class MatchStream:
     """Keeps ``matches`` under ``folder``: each loan with its grant month's balances, or with nulls.
 
@@ -79,7 +87,7 @@ class MatchStream:
         undecided = all_filled(LOAN_KEY)
         if progress and "watermark" in progress[-1].eventTime:
             watermark = datetime.fromisoformat(progress[-1].eventTime["watermark"]).replace(tzinfo=None)
-            decided_until = watermark - timedelta(hours=self.window_hours, seconds=1)
+            decided_until = watermark - timedelta(hours=self.window_hours + _SLACK_HOURS, seconds=1)
             undecided &= F.col("loan_recorded_at") >= local_time(decided_until)
         waiting = (
             _loan_side(loans.delivered())
@@ -98,18 +106,17 @@ class MatchStream:
             "assignment_id",
             F.explode(F.lit(list(range(self.lanes)))).alias("balance_lane"),
         )
-        window = F.expr(f"INTERVAL {int(self.window_hours)} HOURS")
         is_match = [
             *[F.col(name) == F.col(f"balance_{name}") for name in (*LOAN_KEY, "lane")],
-            F.col("balance_time") >= F.col("loan_time") - window,
-            F.col("balance_time") <= F.col("loan_time") + window,
+            _within("balance_recorded_at", "loan_recorded_at", self.window_hours),
+            _within("balance_time", "loan_time", self.window_hours + _SLACK_HOURS),
         ]
         joined = self._timed(named, "loan").join(self._timed(firsts, "balance"), is_match, "left")
         # A loan with a null in its key can match nothing, so it need not wait in the state.
         return stack([joined.drop("loan_time", "balance_time"), loans.where(~all_filled(LOAN_KEY))])
 
     def _timed(self, rows: DataFrame, side: str) -> DataFrame:
-        """Watermarks need zoned times. Reading local times as UTC keeps every day 24 hours long."""
+        """Watermarks need zoned times. Reading local times as UTC neither skips nor repeats an hour."""
         moment = F.timestamp_seconds(epoch_seconds(f"{side}_recorded_at"))
         return rows.withColumn(f"{side}_time", moment).withWatermark(f"{side}_time", self.disorder)
 

@@ -46,10 +46,10 @@ class PortfolioStream:
         """Start, or resume, on a stream of balances."""
         owed = outstanding(trim_padding(balances))
         sums = owed.groupBy(_BOOK_KEY).agg(F.sum("balance").alias("portfolio"))
-        return start_stream(sums, self.folder, self._apply_batch, interval, "update")
+        return start_stream(sums, self.folder, self.apply_batch, interval, "update")
 
-    def _apply_batch(self, changed: DataFrame, batch_id: int) -> None:
-        # Only positive balances are added, so the greatest sum is the newest.
+    def apply_batch(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the changed sums. Only positive balances are added, so the greatest is the newest."""
         months = merge_latest(self._books, materialise(changed), _BOOK_KEY, ["portfolio"])
         grain = ["period", "advisor_id", "branch_id"]
         books = self._books.read(months)

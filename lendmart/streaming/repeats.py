@@ -52,7 +52,8 @@ class RepeatStream:
 
     def start(self, loans: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, on a stream of loans."""
-        return start_stream(repeated_loans(loans), self.folder, self._apply_batch, interval, "update")
+        return start_stream(repeated_loans(loans), self.folder, self.apply_batch, interval, "update")
 
-    def _apply_batch(self, changed: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the loans that have gained a copy. The row with the most copies is the newest."""
         merge_latest(self.repeats, materialise(changed), LOAN_KEY, ["copies"])
