@@ -1,32 +1,85 @@
-"""Helpers for joins in which one key may hold a large share of the rows.
+"""Joins in which one key may hold a large share of the rows.
 
-No join in this library carries a broadcast hint: every joined table grows with the lender, so the
-choice is left to Spark, which broadcasts a side only after checking its size and otherwise shuffles
-both sides and splits the partitions of hot keys.
+Every joined table may grow with the lender, so no side is broadcast unless its size has been checked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lendmart.operators.frequent import frequent_values
+from lendmart.session import materialise
+
+MAX_BROADCAST_BYTES = 64 << 20
+# Bounds the list of hot keys at 2,000 entries. Rarer keys are left to adaptive execution.
+_MIN_HOT_SHARE = 0.001
+
+
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_sample: DataFrame | None = None,
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Inner or left join of many facts to a flat, computed dimension.
+
+    Spark cannot estimate the result of joins. By the time that it sees how small one is, it has begun
+    to shuffle the facts. So the dimension is computed and measured first, and broadcast if it has at
+    most ``max_bytes``. If it has more, or the session forbids broadcasts, this is a :func:`salted_join`.
+    """
+    if not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        texts = [name for name, kind in dimension.dtypes if kind == "string"]
+        row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (1 + len(dimension.columns) + len(texts))
+        size = Observation()
+        dimension = materialise(dimension.observe(size, F.sum(row_bytes).alias("bytes")))
+        if (size.get["bytes"] or 0) <= max_bytes:
+            return facts.join(F.broadcast(dimension), list(keys), how)
+    return salted_join(facts, dimension, keys, how, key_sample)
+
+
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_sample: DataFrame | None = None,
+) -> DataFrame:
+    """Inner or left join that spreads each hot key of ``rows`` over all shuffle partitions.
+
+    Only the hot keys' rows of ``other`` are copied. They are found in one pass over ``rows``, or over
+    ``key_sample``, a cheaper table with similar keys. A poor sample costs time but no rows.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
+    share = max(0.5 / partitions, _MIN_HOT_SHARE)
+    hot = frequent_values(rows if key_sample is None else key_sample, key, share).collect()
+    if not hot:
+        return rows.join(other, list(keys), how)
+    salts = F.when(key.isin([row.value for row in hot]), 4 * partitions).otherwise(1)
+    # The partition's number parts exact copies. Unlike a random salt, it is the same in a retried task.
+    spread = F.xxhash64(*rows.columns, F.spark_partition_id())
+    salted = rows.withColumn("_salt", F.pmod(spread, salts).cast("int"))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
 
 def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate to one row per key, for joining to rows in which a key may be hot.
+    """Aggregate to one row per key, in a form that lets adaptive execution split a later join.
 
     Spark splits a skewed join only when both sides come straight out of a shuffle. A plain
     ``groupBy(keys)`` is already partitioned for the join, gets no shuffle of its own and thereby
     pins the other side's hot key to one task. Grouping by the key's hash as well forms the same
-    groups under a different partitioning, which keeps the join splittable.
+    groups under a different partitioning.
     """
     return rows.groupBy(*keys, F.hash(*keys).alias("_hash")).agg(*aggregates).drop("_hash")
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null is a key like any other. The result has the left key columns."""
     right_names = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in right_names.items()]

@@ -1,4 +1,4 @@
-"""The reports as lazy DataFrame plans over a ledger: advisors, disbursements and portfolio.
+"""The reports as DataFrame plans over a ledger: advisors, disbursements and portfolio.
 
 Source keys may repeat, and a repeated row counts as often as it matches. The ``*_detail`` plans
 list every match. The ``*_totals`` plans give the same sums without forming the matches: they count

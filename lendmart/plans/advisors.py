@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.branches import branch_number, reporting_branch
-from lendmart.operators.joins import lookup_table
+from lendmart.operators.joins import join_dimension, lookup_table
 from lendmart.sources.ledger import Ledger
 
 # What an assignment tells about the balances that it holds.
@@ -88,6 +88,11 @@ def advisor_weights(ledger: Ledger, by: Sequence[str], *, staffed: bool = False)
     return lookup_table(matches, ["assignment_id", *by], F.sum("weight").alias("weight"))
 
 
+def join_holders(facts: DataFrame, advisors: DataFrame, ledger: Ledger, how: str = "inner") -> DataFrame:
+    """Join loan-level facts to a table of assignments. The ledger's balances tell which are busy."""
+    return join_dimension(facts, advisors, ["assignment_id"], how, key_sample=ledger.raw("balances"))
+
+
 def attribute_to_advisors(
     facts: DataFrame,
     ledger: Ledger,
@@ -99,12 +104,14 @@ def attribute_to_advisors(
     """Sum the ``measures`` of facts joined to :func:`eligible_advisors`, per ``by``.
 
     ``by`` may mix columns of the facts with :data:`ADVISOR_COLUMNS`. Facts are summed per
-    assignment before the join, so even the busiest assignment reaches it as a few rows. Only sums
-    per account gain nothing from that, and leave a busy assignment for the join to split.
+    assignment before the join, so even the busiest assignment reaches it as a few rows. Sums per
+    account would gain nothing from that, and are joined as they are.
     """
     own = [name for name in by if name not in ADVISOR_COLUMNS]
-    if "account_id" not in own:
-        facts = facts.groupBy("assignment_id", *own).agg(*[F.sum(m).alias(m) for m in measures])
     weights = advisor_weights(ledger, [name for name in by if name not in own], staffed=staffed)
-    weighted = [F.sum(F.col(name) * F.col("weight")).alias(name) for name in measures]
-    return facts.join(weights, "assignment_id").groupBy(*by).agg(*weighted)
+    if "account_id" in own:
+        matches = join_holders(facts.select("assignment_id", *own, *measures), weights, ledger)
+    else:
+        books = facts.groupBy("assignment_id", *own).agg(*[F.sum(name).alias(name) for name in measures])
+        matches = books.join(weights, "assignment_id")
+    return matches.groupBy(*by).agg(*[F.sum(F.col(name) * F.col("weight")).alias(name) for name in measures])

@@ -12,7 +12,7 @@ from lendmart.functions.money import or_zero, total
 from lendmart.functions.periods import local_time, period_of, periods_of
 from lendmart.operators.columns import stack
 from lendmart.operators.ordering import keep_greatest
-from lendmart.plans.advisors import attribute_to_advisors, eligible_advisors
+from lendmart.plans.advisors import attribute_to_advisors, eligible_advisors, join_holders
 from lendmart.schemas import LOAN_KEY
 from lendmart.sources.ledger import Ledger
 
@@ -38,6 +38,16 @@ def is_reported_product(ledger: Ledger) -> Column:
     return F.col("product_type") != ledger.policy.excluded_product
 
 
+def reported_loans(ledger: Ledger) -> DataFrame:
+    """The loans whose product counts."""
+    return ledger.table("loans").where(is_reported_product(ledger))
+
+
+def count_and_amount() -> list[Column]:
+    """Aggregates over loans rows: ``loan_count`` and ``loan_amount``."""
+    return [F.count("*").alias("loan_count"), F.sum("amount").alias("loan_amount")]
+
+
 def grant_month_rows(balances: DataFrame) -> DataFrame:
     """The balances rows of each loan's first month, which tell who made the loan."""
     return balances.where(F.col("period") == period_of("granted_at"))
@@ -45,57 +55,38 @@ def grant_month_rows(balances: DataFrame) -> DataFrame:
 
 def disbursement_detail(ledger: Ledger) -> DataFrame:
     """The single loans behind the daily figures. ``known_at`` tells when both rows had arrived."""
-    loans = ledger.table("loans").where(is_reported_product(ledger))
+    loans = reported_loans(ledger)
     holders = grant_month_rows(ledger.table("balances")).select(
         *LOAN_KEY, "assignment_id", F.col("recorded_at").alias("balance_recorded_at")
     )
-    return (
-        loans.join(holders, LOAN_KEY)
-        .join(eligible_advisors(ledger), "assignment_id")
-        .select(
-            F.col("granted_at").cast("date").alias("business_date"),
-            period_of("granted_at").alias("period"),
-            "branch_id",
-            "advisor_id",
-            *LOAN_KEY,
-            "product_type",
-            "amount",
-            F.greatest("recorded_at", "balance_recorded_at").alias("known_at"),
-        )
+    advisors = eligible_advisors(ledger).select("assignment_id", "branch_id", "advisor_id")
+    return join_holders(loans.join(holders, LOAN_KEY), advisors, ledger).select(
+        F.col("granted_at").cast("date").alias("business_date"),
+        period_of("granted_at").alias("period"),
+        "branch_id",
+        "advisor_id",
+        *LOAN_KEY,
+        "product_type",
+        "amount",
+        F.greatest("recorded_at", "balance_recorded_at").alias("known_at"),
     )
 
 
 def disbursement_totals(ledger: Ledger, by: Sequence[str]) -> DataFrame:
     """``loan_count`` and ``loan_amount`` of :func:`disbursement_detail` per ``by``.
 
-    ``by`` takes the columns of the detail, but ``known_on``, the day, in place of ``known_at``, and
-    ``largest_amount``, the greatest among a loan's copies, in place of ``amount``.
+    ``by`` takes the detail's columns up to ``product_type``, and also ``branch_number`` and
+    ``largest_amount``, the greatest amount among a loan's copies.
     """
-    loan_columns = ["product_type"] if "product_type" in by else []
-    holder_columns = ["assignment_id"]
-    derived = {"business_date": F.col("granted_at").cast("date"), "period": period_of("granted_at")}
-    if "known_on" in by:
-        loan_columns.append(F.col("recorded_at").cast("date").alias("loan_known_on"))
-        holder_columns.append(F.col("recorded_at").cast("date").alias("holder_known_on"))
-        derived["known_on"] = F.greatest("loan_known_on", "holder_known_on")
-
     loans = (
-        ledger.table("loans")
-        .where(is_reported_product(ledger))
-        .groupBy(*LOAN_KEY, *loan_columns)
-        .agg(
-            F.count("*").alias("loan_count"),
-            F.sum("amount").alias("loan_amount"),
-            F.max("amount").alias("largest_amount"),
-        )
-    )
-    holders = (
-        grant_month_rows(ledger.table("balances"))
-        .groupBy(*LOAN_KEY, *holder_columns)
-        .agg(F.count("*").alias("copies"))
+        reported_loans(ledger)
+        .groupBy(*LOAN_KEY, *({"product_type"} & set(by)))
+        .agg(*count_and_amount(), F.max("amount").alias("largest_amount"))
     )
-    measures = {name: F.col(name) * F.col("copies") for name in ("loan_count", "loan_amount")}
-    held = loans.join(holders, LOAN_KEY).withColumns(derived | measures)
+    holders = grant_month_rows(ledger.table("balances")).groupBy(*LOAN_KEY, "assignment_id").count()
+    dates = {"business_date": F.col("granted_at").cast("date"), "period": period_of("granted_at")}
+    measures = {name: F.col(name) * F.col("count") for name in ("loan_count", "loan_amount")}
+    held = loans.join(holders, LOAN_KEY).withColumns(dates | measures)
     totals = attribute_to_advisors(held, ledger, by, list(measures))
     return totals.withColumn("loan_amount", or_zero("loan_amount"))
 

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendmart.operators.frequent import frequent_values
 from lendmart.plans.disbursements import disbursement_detail
-from lendmart.plans.portfolio import weighted_balances
+from lendmart.plans.portfolio import balances_by_branch
 from lendmart.sources.ledger import Ledger
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
-# Task sketches are merged in this many groups before the final merge.
-_MERGE_GROUPS = 256
 
 
 def active_borrowers(ledger: Ledger) -> DataFrame:
@@ -27,7 +24,7 @@ def active_borrowers(ledger: Ledger) -> DataFrame:
     account = F.when(F.col("account_id").isNotNull(), F.xxhash64("account_id"))
     year_so_far = Window.partitionBy("branch_id", F.substring("period", 1, 4)).orderBy("period")
     return (
-        weighted_balances(ledger, ["branch_id"])
+        balances_by_branch(ledger, ["period", "account_id"])
         .groupBy("period", "branch_id")
         .agg(
             F.sum("weight").alias("balance_rows"),
@@ -60,25 +57,6 @@ def loan_size_quantiles(ledger: Ledger) -> DataFrame:
 
 
 def heavy_assignments(ledger: Ledger, share: float = 0.001) -> DataFrame:
-    """The assignments on at least ``share`` of all balances rows, and none on less than half that.
-
-    One pass with a frequent-items sketch shuffles sketches instead of ids. With m counters its
-    counts are off by at most 3.5 / m of all rows, in any row order; m is chosen to make that less
-    than a quarter of ``share``, and ids are reported from three quarters of ``share`` on.
-    """
-    counters, most_reported = math.ceil(16 / share), math.ceil(2 / share)
-    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_reported})"
-    return (
-        ledger.raw("balances")
-        .where(F.col("assignment_id").isNotNull())
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k_accumulate(assignment_id, {counters})").alias("sketch"),
-        )
-        # Unlike a global aggregate, a constant group yields no row when there is no sketch to merge.
-        .groupBy(F.lit(True))
-        .agg(F.sum("rows").alias("total_rows"), F.expr(merged).alias("frequent"))
-        .select(F.inline("frequent").alias("assignment_id", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
-    )
+    """The assignments on at least ``share`` of all balances rows, and none on less than half that."""
+    heavy = frequent_values(ledger.raw("balances"), F.col("assignment_id"), share)
+    return heavy.withColumnRenamed("value", "assignment_id")

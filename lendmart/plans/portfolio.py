@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendmart.functions.money import or_zero, ratio, total
 from lendmart.functions.periods import is_period, month_to_period, period_to_month
 from lendmart.operators.ordering import window_by
-from lendmart.plans.advisors import advisor_weights, attribute_to_advisors, eligible_advisors
+from lendmart.plans.advisors import advisor_weights, attribute_to_advisors, eligible_advisors, join_holders
 from lendmart.policy import Policy
 from lendmart.schemas import LOAN_KEY, SHARE
 from lendmart.sources.ledger import Ledger
@@ -23,19 +23,17 @@ def outstanding(balances: DataFrame) -> DataFrame:
 
 def portfolio_detail(ledger: Ledger) -> DataFrame:
     """The single balances behind the portfolio figures, with their advisor and branch."""
-    return (
-        outstanding(ledger.table("balances"))
-        .join(eligible_advisors(ledger, staffed=True), "assignment_id")
-        .select(
-            "period", "branch_id", "branch_code", "advisor_id", *LOAN_KEY, "balance", "days_overdue"
-        )
-    )
+    whose = ["branch_id", "branch_code", "advisor_id"]
+    advisors = eligible_advisors(ledger, staffed=True).select("assignment_id", *whose)
+    own = [*LOAN_KEY, "balance", "days_overdue"]
+    balances = outstanding(ledger.table("balances")).select("assignment_id", "period", *own)
+    return join_holders(balances, advisors, ledger).select("period", *whose, *own)
 
 
-def weighted_balances(ledger: Ledger, advisor_columns: Sequence[str]) -> DataFrame:
-    """The detail for loan-level work: a balance that matches k times is one row of ``weight`` k."""
-    weights = advisor_weights(ledger, advisor_columns, staffed=True)
-    return outstanding(ledger.table("balances")).join(weights, "assignment_id")
+def balances_by_branch(ledger: Ledger, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the detail. A balance that counts k times in a branch is one row of ``weight`` k."""
+    balances = outstanding(ledger.table("balances")).select("assignment_id", *columns)
+    return join_holders(balances, advisor_weights(ledger, ["branch_id"], staffed=True), ledger)
 
 
 def portfolio_totals(
@@ -120,7 +118,7 @@ def _loan_paths(ledger: Ledger) -> DataFrame:
     loan, however often its rows repeat.
     """
     positions = (
-        weighted_balances(ledger, ["branch_id"])
+        balances_by_branch(ledger, [*LOAN_KEY, "period", "balance"])
         .groupBy(*LOAN_KEY, "branch_id", period_to_month("period").alias("month"))
         .agg(F.sum(F.col("balance") * F.col("weight")).alias("balance"))
     )

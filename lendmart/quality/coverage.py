@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +12,18 @@ from lendmart.operators.joins import lookup_table
 from lendmart.plans.advisors import (
     active_assignments,
     advisor_weights,
+    attribute_to_advisors,
     credit_groups,
+    join_holders,
     user_accounts,
     without_blocked,
 )
-from lendmart.plans.disbursements import disbursement_totals, grant_month_rows, is_reported_product
+from lendmart.plans.disbursements import (
+    count_and_amount,
+    grant_month_rows,
+    is_reported_product,
+    reported_loans,
+)
 from lendmart.schemas import LOAN_KEY
 from lendmart.sources.ledger import Ledger
 
@@ -34,11 +39,10 @@ STAGES = (
 )
 
 
-def _follow(rows: DataFrame, matches: DataFrame, key: Sequence[str], unmatched: str) -> DataFrame:
-    """Add ``stage``: the furthest that any of a row's matches gets, or ``unmatched`` without one."""
-    furthest = lookup_table(matches, key, F.max("stage").alias("stage"))
+def _furthest(matches: DataFrame, key: list[str], unmatched: str) -> DataFrame:
+    """Per key, the furthest ``stage`` of its rows. A row that has none stopped at ``unmatched``."""
     stage = F.coalesce("stage", F.lit(STAGES.index(unmatched)))
-    return rows.join(furthest, list(key), "left").withColumn("stage", stage)
+    return lookup_table(matches, key, F.max(stage).alias("stage"))
 
 
 def disbursement_exclusions(ledger: Ledger) -> DataFrame:
@@ -49,23 +53,25 @@ def disbursement_exclusions(ledger: Ledger) -> DataFrame:
     """
     users = user_accounts(ledger)
     in_credit = users.join(credit_groups(ledger), "group_id", "left_semi")
-    reached = {
-        "not_credit_group": users,
-        "blocked": in_credit,
-        "counted": without_blocked(in_credit, ledger),
-    }
-    by_user = stack(
-        rows.select("advisor_id", F.lit(STAGES.index(stage)).alias("stage"))
-        for stage, rows in reached.items()
+    reached = [
+        users,
+        in_credit.withColumn("stage", F.lit(STAGES.index("blocked"))),
+        without_blocked(in_credit, ledger).withColumn("stage", F.lit(STAGES.index("counted"))),
+    ]
+    by_user = _furthest(stack(reached), ["advisor_id"], "not_credit_group")
+    assignments = active_assignments(ledger).join(by_user, "advisor_id", "left")
+    by_assignment = _furthest(assignments, ["assignment_id"], "no_user")
+    holders = grant_month_rows(ledger.table("balances")).select(*LOAN_KEY, "assignment_id")
+    by_loan = _furthest(join_holders(holders, by_assignment, ledger, "left"), LOAN_KEY, "no_active_assignment")
+
+    stopped_at = F.coalesce(F.get(F.lit(list(STAGES)), "stage"), F.lit("no_balance"))
+    reason = F.when(is_reported_product(ledger), stopped_at).otherwise("product")
+    return (
+        ledger.table("loans")
+        .join(by_loan, LOAN_KEY, "left")
+        .select(*LOAN_KEY, "amount", reason.alias("reason"))
+        .where(F.col("reason") != "counted")
     )
-    by_assignment = _follow(active_assignments(ledger), by_user, ["advisor_id"], "no_user")
-    holders = grant_month_rows(ledger.table("balances"))
-    by_holder = _follow(holders, by_assignment, ["assignment_id"], "no_active_assignment")
-    loans = _follow(ledger.table("loans"), by_holder, LOAN_KEY, "no_balance")
-
-    reason = F.when(is_reported_product(ledger), F.get(F.lit(list(STAGES)), "stage"))
-    explained = loans.select(*LOAN_KEY, "amount", reason.otherwise("product").alias("reason"))
-    return explained.where(F.col("reason") != "counted")
 
 
 def portfolio_bridge(ledger: Ledger) -> DataFrame:
@@ -97,15 +103,28 @@ def portfolio_bridge(ledger: Ledger) -> DataFrame:
 
 
 def late_disbursements(ledger: Ledger) -> DataFrame:
-    """Per day and branch, the loans that no run on the day itself could have seen."""
-    delay = F.greatest(F.datediff("known_on", "business_date"), F.lit(0))
+    """Per day and branch, the loans that no run on the day itself could have seen.
+
+    A loan is known once both its row and its balance have arrived. Each side is first reduced to one
+    row per loan and delay in days, and for balances per branch, which bounds what the join can pair.
+    """
+    days_after_grant = F.greatest(F.datediff("recorded_at", "granted_at"), F.lit(0))
+    loans = reported_loans(ledger).groupBy(*LOAN_KEY, days_after_grant.alias("loan_delay"))
+    balances = grant_month_rows(ledger.table("balances")).withColumns(
+        {"balance_delay": days_after_grant, "copies": F.lit(1)}
+    )
+    holders = attribute_to_advisors(balances, ledger, [*LOAN_KEY, "balance_delay", "branch_id"], ["copies"])
+
+    delay = F.greatest("loan_delay", "balance_delay")
+    count, amount = (F.col(name) * F.col("copies") for name in ("loan_count", "loan_amount"))
     return (
-        disbursement_totals(ledger, ["business_date", "branch_id", "known_on"])
-        .groupBy("business_date", "branch_id")
+        loans.agg(*count_and_amount())
+        .join(holders, LOAN_KEY)
+        .groupBy(F.col("granted_at").cast("date").alias("business_date"), "branch_id")
         .agg(
-            F.sum("loan_count").alias("loan_count"),
-            F.sum(F.when(delay > 0, F.col("loan_count")).otherwise(0)).alias("late_count"),
-            total("loan_amount", delay > 0).alias("late_amount"),
+            F.sum(count).alias("loan_count"),
+            F.sum(F.when(delay > 0, count).otherwise(0)).alias("late_count"),
+            total(amount, delay > 0).alias("late_amount"),
             F.max(delay).alias("max_delay_days"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendmart.operators.components import connected_components
 from lendmart.operators.joins import lookup_table
-from lendmart.plans.advisors import advisor_weights
+from lendmart.plans.advisors import advisor_weights, join_holders
 from lendmart.plans.portfolio import outstanding
 from lendmart.schemas import LOAN_KEY
 from lendmart.session import materialise
@@ -22,7 +22,7 @@ def handover_networks(ledger: Ledger) -> DataFrame:
     """
     books = outstanding(ledger.table("balances")).select(*LOAN_KEY, "assignment_id").distinct()
     advisors = advisor_weights(ledger, ["advisor_id"], staffed=True)
-    holders = materialise(books.join(advisors, "assignment_id").select(*LOAN_KEY, "advisor_id"))
+    holders = materialise(join_holders(books, advisors, ledger).select(*LOAN_KEY, "advisor_id"))
     handed_over = lookup_table(
         holders, LOAN_KEY, F.min("advisor_id").alias("least"), F.count("*").alias("holders")
     ).where(F.col("holders") > 1)

@@ -38,7 +38,15 @@ def build_session(
     builder = SparkSession.builder.appName("lendmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if runs_in_one_process(spark):
+        # One machine needs no more partitions than cores, and lists folders faster without a job.
+        for key, value in (
+            ("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism),
+            ("spark.sql.sources.parallelPartitionDiscovery.threshold", 1024),
+        ):
+            spark.conf.set(key, spark.conf.get(key, str(value)))
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

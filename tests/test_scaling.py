@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendmart import Ledger
 from lendmart.loads.monthly import ADVISOR_MAPPING, sync_database_month
-from lendmart.operators.joins import lookup_table
+from lendmart.operators.joins import join_dimension, lookup_table, salted_join
 from lendmart.operators.ordering import keep_greatest
 from lendmart.plans.disbursements import daily_disbursements, disbursement_detail, disbursement_subtotals
 from lendmart.plans.loans import loan_assignment_history
@@ -18,9 +18,9 @@ from lendmart.quality.coverage import disbursement_exclusions, late_disbursement
 from lendmart.quality.keys import snapshot_gaps
 from lendmart.risk.transitions import loan_states
 from lendmart.schemas import ADVISOR_MART
-from lendmart.session import materialise, shared_folder
+from lendmart.session import shared_folder
 from lendmart.sources.jdbc import Database
-from tests.support import session_settings, tuples
+from tests.support import bag, session_settings, tuples
 from tests.worked_example import DAY, PERIOD
 
 
@@ -96,19 +96,43 @@ def test_a_hot_key_is_split_against_a_lookup_table_but_not_a_plain_aggregate(spa
         assert ("skew=true" in plan_of(joined, capsys)) is is_split
 
 
+@pytest.mark.parametrize("payload", ["id", "0"], ids=["different rows", "exact copies"])
+def test_salting_spreads_a_key_with_a_third_of_the_rows(spark, as_if_large, payload):
+    rows = spark.range(0, 60_000, 1, 64).selectExpr("if(id % 3 = 0, 0, id) AS key", f"{payload} AS payload")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = salted_join(rows, spark.range(60_000).toDF("key"), ["key"])
+        task_sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(task_sizes) == 60_000 and max(task_sizes) < 5000
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_dimension_is_broadcast_only_if_it_measures_small(spark, capsys, how):
+    facts = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    dimension = spark.range(600).selectExpr("nullif(id % 300, 1) AS key", "repeat('x', 100) AS text")
+    for max_bytes, is_small in ((100_000, True), (50_000, False)):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+            joined = join_dimension(facts, dimension, ["key"], how, max_bytes=max_bytes)
+            plan = plan_of(joined, capsys)
+        assert ("Broadcast" in plan, "_salt" in plan) == (is_small, not is_small)
+        assert bag(joined) == bag(facts.join(dimension, "key", how))
+
+
+def test_balances_are_not_shuffled_to_meet_a_small_advisor_table(example, capsys):
+    assert "hashpartitioning" not in plan_of(portfolio_detail(example), capsys)
+
+
 @pytest.mark.parametrize(
-    "report", [portfolio_detail, disbursement_detail, disbursement_exclusions, portfolio_movement]
+    "report",
+    [portfolio_detail, disbursement_detail, disbursement_exclusions, late_disbursements, portfolio_movement],
 )
-def test_an_assignment_with_a_third_of_all_balances_is_split(spark, sample_folder, as_if_large, capsys, report):
+def test_reports_salt_a_busy_assignment_when_nothing_can_be_broadcast(spark, sample_folder, capsys, report):
     ledger = Ledger.from_folder(spark, sample_folder)
-    balances = ledger.raw("balances")
-    busiest = balances.agg(F.mode("assignment_id")).first()[0]
-    holder = F.when(F.pmod(F.hash("note_id"), F.lit(3)) == 0, busiest).otherwise(F.col("assignment_id"))
-    hot = materialise(balances.withColumn("assignment_id", holder).repartition(8))
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        rows = report(ledger.with_table("balances", hot))
-        rows.collect()
-    assert re.search(r"Join\(skew=true\) \[assignment_id", plan_of(rows, capsys))
+    expected = bag(report(ledger))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        rows = report(ledger)
+        assert bag(rows) == expected
+        plan = plan_of(rows, capsys)
+    assert "_salt" in plan and "Broadcast" not in plan
 
 
 def test_copies_on_every_side_are_multiplied_not_paired(example):
