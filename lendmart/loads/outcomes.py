@@ -17,7 +17,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.operators.columns import first_failed
+from lendmart.operators.columns import UNUSABLE, first_failed
 from lendmart.session import materialise
 from lendmart.sources.table import SlicedTable
 
@@ -49,9 +49,13 @@ class LoadFailed(RuntimeError):
         self.outcomes = list(outcomes)
 
 
-def require_success(outcomes: Sequence[Outcome]) -> None:
-    """Raise :class:`LoadFailed` if any of the loads failed. A skipped load is no failure."""
-    if any(outcome.status == FAILED for outcome in outcomes):
+def require_success(outcomes: Sequence[Outcome], *, allow_unusable_rows: bool = False) -> None:
+    """Raise :class:`LoadFailed` if any of the loads failed. A skipped load is no failure.
+
+    ``allow_unusable_rows`` lets pass the slices that were refused for what their rows contain.
+    """
+    errors = [outcome.error for outcome in outcomes if outcome.status == FAILED]
+    if any(not (allow_unusable_rows and UNUSABLE in error) for error in errors):
         raise LoadFailed(outcomes)
 
 
@@ -106,7 +110,7 @@ def load_slices(
 def _inspect(rows: DataFrame, target: SlicedTable) -> tuple[dict, dict]:
     """Each slice's number of rows, and why a slice cannot be loaded. Slices are days or months."""
     filled = {
-        f"a row has no usable {column.name}": F.col(column.name).isNotNull()
+        f"{UNUSABLE} {column.name}": F.col(column.name).isNotNull()
         for column in target.schema
         if not column.nullable or column.name == target.slice_column
     }

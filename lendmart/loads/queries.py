@@ -2,6 +2,8 @@
 
 Each takes a session and the folder's path, performs a real load on private copies of its targets in
 the cluster's shared folder, and returns what the load left behind. The folder itself is only read.
+A day with an unusable branch is logged and keeps its old rows. Any other failure is raised, unless
+the result is a list of outcomes that shows it.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from lendmart.sources.parquet import BY_DAY, BY_GRANT_MONTH, BY_MONTH, ParquetTa
 def sync_daily_disbursements(spark: SparkSession, folder: str, day: date = REPORT_DAY) -> DataFrame:
     """The daily mart after one day has been recomputed and replaced."""
     run = dry_run(spark, folder, "daily_mart")
-    daily.sync_day(run.ledger, run.marts.daily, day)
+    require_success([daily.sync_day(run.ledger, run.marts.daily, day)], allow_unusable_rows=True)
     return run.marts.daily.read()
 
 
@@ -46,7 +48,8 @@ def intraday_reruns(
     mart = ParquetTable.scratch(spark, "daily_mart", DAILY_MART, BY_DAY)
     states = []
     for run_no, hour in enumerate(hours, start=1):
-        daily.sync_day(ledger.as_of(datetime.combine(day, time()) + timedelta(hours=hour)), mart, day)
+        arrived = ledger.as_of(datetime.combine(day, time()) + timedelta(hours=hour))
+        require_success([daily.sync_day(arrived, mart, day)], allow_unusable_rows=True)
         states.append(materialise(mart.read().select(F.lit(run_no).alias("run_no"), "*")))
     return stack(states)
 
@@ -56,14 +59,16 @@ def audit_daily_loads(spark: SparkSession, folder: str, period: str = REPORT_PER
     run = dry_run(spark, folder, "daily_mart")
     first, end = period_start(period), period_start(period, 1)
     days = [first + timedelta(days=offset) for offset in range((end - first).days)]
-    run.journal.record(period, daily.sync_days(run.ledger, run.marts.daily, days))
+    outcomes = daily.sync_days(run.ledger, run.marts.daily, days)
+    run.journal.record(period, outcomes)
+    require_success(outcomes, allow_unusable_rows=True)
     return run.journal.audit.read().select("target", "slice", "status", "rows_written", "error")
 
 
 def backfill_daily_disbursements(spark: SparkSession, folder: str) -> DataFrame:
     """The daily mart after every loadable day of the loan history has been rebuilt."""
     run = dry_run(spark, folder, "daily_mart")
-    daily.sync_days(run.ledger, run.marts.daily)
+    require_success(daily.sync_days(run.ledger, run.marts.daily), allow_unusable_rows=True)
     return run.marts.daily.read()
 
 
@@ -71,7 +76,8 @@ def reload_late_days(spark: SparkSession, folder: str, last_run: datetime = PERI
     """The daily mart after reloading only the days that have had arrivals since the last run."""
     run = dry_run(spark, folder, "daily_mart")
     run.journal.save_bookmark(Bookmark(last_run))
-    daily.reload_late_days(run.ledger, run.marts.daily, run.journal)
+    outcomes = daily.reload_late_days(run.ledger, run.marts.daily, run.journal)
+    require_success(outcomes, allow_unusable_rows=True)
     return run.marts.daily.read()
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+# Begins the error for a null in a required column. The column's name follows.
+UNUSABLE = "a row has no usable"
+
 
 class MissingColumns(ValueError):
     """A mapping or a declared schema names columns that the data does not have."""
@@ -55,7 +58,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """As :func:`cast_to`, but a null in a required column fails the job that computes the rows."""
     return cast_to(rows, schema).withColumns(
         {
-            f.name: F.coalesce(_named(f.name), F.raise_error(f"a row has no usable {f.name}"))
+            f.name: F.coalesce(_named(f.name), F.raise_error(f"{UNUSABLE} {f.name}"))
             for f in schema
             if not f.nullable
         }

@@ -26,7 +26,7 @@ def window_by(keys: Sequence[Column | str]) -> WindowSpec:
     Spark sorts on the first eight bytes of the first column, which zero-padded codes have in common.
     Use the window in a single ``select``: each further one would hash, and shuffle, anew.
     """
-    return Window.partitionBy(F.hash(*keys), *keys) if keys else Window.partitionBy()
+    return Window.partitionBy(F.hash(*keys), *keys)
 
 
 def keep_greatest(

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.functions.branches import branch_number
 from lendmart.functions.money import or_zero, total
 from lendmart.functions.periods import local_time, period_of, periods_of
 from lendmart.operators.columns import stack
@@ -72,6 +73,11 @@ def disbursement_detail(ledger: Ledger) -> DataFrame:
     )
 
 
+def unplaced_disbursements(ledger: Ledger) -> DataFrame:
+    """The rows of :func:`disbursement_detail` whose branch is not a number. Each fails its day's load."""
+    return disbursement_detail(ledger).where(branch_number("branch_id").isNull())
+
+
 def disbursement_totals(ledger: Ledger, by: Sequence[str]) -> DataFrame:
     """``loan_count`` and ``loan_amount`` of :func:`disbursement_detail` per ``by``.
 
@@ -115,7 +121,13 @@ def latest_disbursements(ledger: Ledger, n: int = 10) -> DataFrame:
     detail = disbursement_detail(ledger).select(newest_first)
     per_branch = keep_greatest(detail, ["branch_id"], newest_first, n, rank="row_no")
     # The newest of all are among the newest of their branches.
-    overall = keep_greatest(per_branch.drop("row_no"), [], newest_first, n, rank="row_no")
+    overall = (
+        per_branch.orderBy(*map(F.desc, newest_first))
+        .limit(n)
+        .agg(F.sort_array(F.collect_list(F.struct(newest_first)), asc=False).alias("newest"))
+        .select(F.posexplode("newest"))
+        .select("col.*", (F.col("pos") + 1).alias("row_no"))
+    )
     scopes = [
         per_branch.withColumn("scope", F.lit("branch")),
         overall.withColumn("scope", F.lit("all")),

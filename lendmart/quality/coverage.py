@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.money import total
+from lendmart.functions.money import or_zero, total
 from lendmart.functions.periods import is_period
-from lendmart.operators.columns import stack
+from lendmart.operators.columns import all_filled, stack
 from lendmart.operators.joins import lookup_table
+from lendmart.operators.ordering import keep_greatest
 from lendmart.plans.advisors import (
     active_assignments,
     advisor_weights,
@@ -24,6 +25,7 @@ from lendmart.plans.disbursements import (
     is_reported_product,
     reported_loans,
 )
+from lendmart.plans.portfolio import portfolio_totals
 from lendmart.schemas import LOAN_KEY
 from lendmart.sources.ledger import Ledger
 
@@ -102,6 +104,28 @@ def portfolio_bridge(ledger: Ledger) -> DataFrame:
     )
 
 
+def superseded_balances(ledger: Ledger) -> DataFrame:
+    """Per period and branch, how far resent and corrected balances inflate the portfolio.
+
+    The reports add up all rows of a loan and month. ``corrected`` counts only the last to arrive.
+    """
+    by = ["period", "branch_id"]
+    balances = ledger.table("balances")
+    named = all_filled(LOAN_KEY)
+    last = keep_greatest(balances.where(named), [*LOAN_KEY, "period"], ["recorded_at", "balance", "assignment_id"])
+    cleaned = ledger.with_table("balances", last.union(balances.where(~named)))
+    sides = [
+        portfolio_totals(source, by).withColumnRenamed("portfolio", name)
+        for name, source in (("reported", ledger), ("corrected", cleaned))
+    ]
+    return (
+        stack(sides)
+        .groupBy(by)
+        .agg(total("reported").alias("reported"), total("corrected").alias("corrected"))
+        .withColumn("overstated", or_zero(F.col("reported") - F.col("corrected")))
+    )
+
+
 def late_disbursements(ledger: Ledger) -> DataFrame:
     """Per day and branch, the loans that no run on the day itself could have seen.
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.money import total
-from lendmart.operators.columns import first_failed, stack
+from lendmart.operators.columns import first_failed, stack, trim_padding
 from lendmart.plans.disbursements import totals_by_branch_number
 from lendmart.plans.portfolio import portfolio_totals
 from lendmart.schemas import MONEY_TOTAL
+from lendmart.session import materialise
 from lendmart.sources.ledger import Ledger
 
 
@@ -39,6 +40,31 @@ def daily_mart_drift(ledger: Ledger, daily_mart: DataFrame) -> DataFrame:
     return compared.dropna(subset=["finding"])
 
 
+def advisor_mart_drift(ledger: Ledger, advisor_mart: DataFrame) -> DataFrame:
+    """The advisors whose stored portfolio a reload of the month would change, with both figures.
+
+    Months for which the source has no portfolio are left out, since a load skips them.
+    """
+    key = ["period", "advisor_id"]
+    sides = [
+        portfolio_totals(ledger, key).withColumnRenamed("portfolio", "source_portfolio"),
+        trim_padding(advisor_mart).select(*key, F.col("opening_portfolio").alias("stored_portfolio")),
+    ]
+    figures = ["source_portfolio", "stored_portfolio"]
+    sums = [F.sum(name).cast(MONEY_TOTAL).alias(name) for name in figures]
+    compared = materialise(stack(sides).groupBy(key).agg(*sums))
+    source, stored = map(F.col, figures)
+    finding = first_failed(
+        {"missing": stored.isNotNull(), "extra": source.isNotNull(), "differs": source == stored}
+    )
+    periods = [period for (period,) in compared.where(source.isNotNull()).select("period").distinct().collect()]
+    return (
+        compared.where(F.col("period").isin(periods))
+        .select(*key, finding.alias("finding"), *figures)
+        .dropna(subset=["finding"])
+    )
+
+
 def mart_totals_check(ledger: Ledger, branch_mart: DataFrame, advisor_mart: DataFrame) -> DataFrame:
     """Each month's total in the branch mart, the advisor mart and the source, and their gaps."""
     sides = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendmart.plans import disbursements
 from lendmart.quality import coverage, drift, keys
 from lendmart.sources.ledger import Ledger
 from lendmart.sources.parquet import read_table
@@ -34,6 +35,16 @@ def portfolio_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.portfolio_bridge(Ledger.from_folder(spark, folder))
 
 
+def superseded_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """How far resent and corrected balance rows inflate each branch's monthly portfolio."""
+    return coverage.superseded_balances(Ledger.from_folder(spark, folder))
+
+
+def unplaced_disbursements(spark: SparkSession, folder: str) -> DataFrame:
+    """The loans that keep a day from loading, with the advisor whose branch code needs repair."""
+    return disbursements.unplaced_disbursements(Ledger.from_folder(spark, folder))
+
+
 def late_disbursements(spark: SparkSession, folder: str) -> DataFrame:
     """What same-day runs miss because a loan or its balance arrives after midnight."""
     return coverage.late_disbursements(Ledger.from_folder(spark, folder))
@@ -45,6 +56,12 @@ def daily_mart_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift.daily_mart_drift(Ledger.from_folder(spark, folder), stored)
 
 
+def advisor_mart_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The advisors and months whose stored portfolio a reload would change."""
+    stored = read_table(spark, folder, "advisor_mart")
+    return drift.advisor_mart_drift(Ledger.from_folder(spark, folder), stored)
+
+
 def mart_totals_check(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly totals of the two portfolio marts against each other and the source."""
     stored = [read_table(spark, folder, name) for name in ("branch_mart", "advisor_mart")]

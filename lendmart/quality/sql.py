@@ -88,6 +88,23 @@ SELECT period, sum(balance)::DECIMAL(28, 2) AS raw_total,
 FROM matched GROUP BY period
 """
 
+SUPERSEDED_BALANCES = f"""WITH {SHARED_RELATIONS},
+marked AS (SELECT *, account_id IS NULL OR granted_at IS NULL OR note_id IS NULL
+                     OR row_number() OVER (PARTITION BY account_id, granted_at, note_id, period
+                                           ORDER BY recorded_at DESC, balance DESC NULLS LAST,
+                                                    assignment_id DESC NULLS LAST) = 1 AS stands
+           FROM dated)
+SELECT period, branch_id, sum(balance)::DECIMAL(28, 2) AS reported,
+       sum(if(stands, balance, 0))::DECIMAL(28, 2) AS corrected,
+       sum(if(stands, 0, balance))::DECIMAL(28, 2) AS overstated
+FROM marked JOIN advisors USING (assignment_id) JOIN s USING (person_id)
+WHERE balance > 0 GROUP BY period, branch_id
+"""
+
+UNPLACED_DISBURSEMENTS = f"""WITH {SHARED_RELATIONS}
+SELECT * EXCLUDE (branch_number) FROM disbursed WHERE branch_number IS NULL
+"""
+
 LATE_DISBURSEMENTS = f"""WITH {SHARED_RELATIONS},
 delayed AS (SELECT *, greatest(known_at::DATE - business_date, 0) AS delay FROM disbursed)
 SELECT business_date, branch_id, count(*) AS loan_count, count(*) FILTER (delay > 0) AS late_count,
@@ -110,6 +127,20 @@ FROM (FROM day_totals WHERE branch_id IS NOT NULL) FULL JOIN stored USING (busin
 WHERE finding IS NOT NULL
 """
 
+ADVISOR_MART_DRIFT = f"""WITH {SHARED_RELATIONS},
+recomputed AS (SELECT period, advisor_id, sum(balance)::DECIMAL(28, 2) AS source_portfolio
+               FROM owed GROUP BY period, advisor_id),
+stored AS (SELECT rtrim(period, ' ') AS period, rtrim(advisor_id, ' ') AS advisor_id,
+                  sum(opening_portfolio)::DECIMAL(28, 2) AS stored_portfolio
+           FROM advisor_mart GROUP BY 1, 2)
+SELECT period, advisor_id,
+       CASE WHEN stored_portfolio IS NULL THEN 'missing' WHEN source_portfolio IS NULL THEN 'extra'
+            ELSE 'differs' END AS finding,
+       source_portfolio, stored_portfolio
+FROM recomputed FULL JOIN stored USING (period, advisor_id)
+WHERE source_portfolio IS DISTINCT FROM stored_portfolio AND period IN (SELECT period FROM owed)
+"""
+
 MART_TOTALS = f"""WITH {SHARED_RELATIONS},
 by_branch AS (SELECT rtrim(period, ' ') AS period, sum(opening_portfolio) AS x FROM branch_mart
               GROUP BY 1),

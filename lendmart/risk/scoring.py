@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.arrears import CURRENT, LATE9
 from lendmart.functions.periods import month_number
-from lendmart.operators.joins import lookup_table
+from lendmart.operators.joins import join_dimension
 from lendmart.risk.transitions import loan_states
 from lendmart.schemas import LOAN_KEY
 from lendmart.session import materialise
@@ -106,9 +106,9 @@ def _with_holder_record(cases: DataFrame, base_rate: float) -> DataFrame:
     )
     observed = F.sum("late").over(earlier) + _PRIOR_LATE_LOANS
     expected = F.sum("seen").over(earlier) * base_rate + _PRIOR_LATE_LOANS
-    records = lookup_table(cases, key, F.sum("label").alias("late"), F.count("label").alias("seen"))
+    records = cases.groupBy(key).agg(F.sum("label").alias("late"), F.count("label").alias("seen"))
     bands = records.select(*key, F.round(F.log(observed / expected), 1).alias("record_band"))
-    return cases.join(bands, key, "left").fillna({"record_band": 0.0})
+    return join_dimension(cases, bands, key, "left").fillna({"record_band": 0.0})
 
 
 def _fit(history: DataFrame) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -84,13 +83,12 @@ class Database:
         if not borders:
             return rows
         column, kind = rows[split_column], rows.schema[split_column].dataType
-        limits = [F.lit(border).cast(kind) for border in borders]
-        ranges = [
-            column.isNull() | (column < limits[0]),
-            *[(column >= low) & (column < high) for low, high in itertools.pairwise(limits)],
-            column >= limits[-1],
-        ]
-        return stack(rows.where(inside) for inside in ranges)
+        ranges = []
+        for border in borders:
+            limit = F.lit(border).cast(kind)
+            ranges.append(rows.where(column.isNull() | (column < limit)))
+            rows = rows.where(column >= limit)
+        return stack([*ranges, rows])
 
     def count_rows(self, name: str) -> int:
         return int(self.read_query(f"SELECT COUNT(*) AS n FROM {quote_table(name)}").first()[0])

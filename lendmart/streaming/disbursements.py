@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendmart.functions.branches import branch_number
 from lendmart.functions.periods import periods_of
 from lendmart.goals.progress import goals_reached
-from lendmart.plans.disbursements import daily_disbursements, disbursement_detail, granted_on
+from lendmart.plans.disbursements import daily_disbursements, granted_on, unplaced_disbursements
 from lendmart.schemas import DAILY_MART, DATE, INT, LOAN, LOANS, LONG, MONEY, TEXT, declare, extend
 from lendmart.session import materialise
 from lendmart.sources.ledger import Ledger
@@ -86,8 +85,7 @@ class DisbursementStream(LoanStream):
 
         troubled = {day for (day,) in totals.where(~placed).select("business_date").collect()}
         if troubled:
-            detail = disbursement_detail(granted_on(ledger, troubled))
-            self.quarantine.replace_slices(detail.where(branch_number("branch_id").isNull()))
+            self.quarantine.replace_slices(unplaced_disbursements(granted_on(ledger, troubled)))
         self.quarantine.clear(set(days) - troubled)
 
 

@@ -12,7 +12,7 @@ from lendmart.loads.monthly import ADVISOR_MAPPING, sync_database_month
 from lendmart.operators.joins import join_dimension, lookup_table, salted_join
 from lendmart.operators.ordering import keep_greatest
 from lendmart.plans.disbursements import daily_disbursements, disbursement_detail, disbursement_subtotals
-from lendmart.plans.loans import loan_assignment_history
+from lendmart.plans.loans import loan_assignment_history, loan_month_snapshot
 from lendmart.plans.portfolio import branch_portfolio, portfolio_detail, portfolio_movement
 from lendmart.quality.coverage import disbursement_exclusions, late_disbursements
 from lendmart.quality.keys import snapshot_gaps
@@ -96,6 +96,17 @@ def test_a_hot_key_is_split_against_a_lookup_table_but_not_a_plain_aggregate(spa
         assert ("skew=true" in plan_of(joined, capsys)) is is_split
 
 
+def test_a_loan_with_a_third_of_all_rows_is_split(spark, sample_folder, as_if_large, capsys):
+    ledger = Ledger.from_folder(spark, sample_folder)
+    copies = spark.range(0, 4000, 1, 8).selectExpr(
+        "'A'", "timestamp_ntz '2026-07-08'", "'N'", "decimal(hash(id))", "'10'", "timestamp_ntz '2026-07-08'"
+    )
+    hot = ledger.with_table("loans", ledger.raw("loans").union(copies))
+    for rows in (disbursement_detail(hot), disbursement_exclusions(hot), loan_month_snapshot(hot, PERIOD)):
+        rows.collect()
+        assert "Join(skew=true) [account_id" in plan_of(rows, capsys)
+
+
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["different rows", "exact copies"])
 def test_salting_spreads_a_key_with_a_third_of_the_rows(spark, as_if_large, payload):
     rows = spark.range(0, 60_000, 1, 64).selectExpr("if(id % 3 = 0, 0, id) AS key", f"{payload} AS payload")

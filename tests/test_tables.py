@@ -5,6 +5,7 @@ from dataclasses import replace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lendmart.loads.outcomes import FAILED, LOADED, SKIPPED, load_slice
@@ -80,6 +81,17 @@ def test_failed_loads_keep_the_old_rows_and_leave_the_table_ready(spark, table):
     assert bag(table.read()) == bag(JUNE + NEW_JULY)
 
 
+def test_tasks_that_are_lost_halfway_are_neither_missed_nor_counted_twice(spark, table):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    outcome = load_july(table, frame(spark, SCHEMA, NEW_JULY).mapInArrow(lose_first_attempt, SCHEMA))
+    assert (outcome.status, outcome.rows_written) == (LOADED, 3)
+    assert bag(table.read()) == bag(JUNE + NEW_JULY)
+
+
 def test_other_partitions_keep_their_very_files(spark, parquet_table):
     june = data_files(f"{parquet_table.path}/month=202606")
     load_july(parquet_table, frame(spark, SCHEMA, NEW_JULY))
