@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmart.forecasting.rhythm import OUTLIER_SURPRISE, fill_calendar, with_rhythm
+from lendmart.forecasting.rhythm import OUTLIER_SURPRISE, fill_calendar, poisson_residual, with_rhythm
 from lendmart.functions.money import or_zero, total
 from lendmart.plans.disbursements import disbursement_totals
 from lendmart.schemas import LOAN_KEY
@@ -23,10 +23,14 @@ _MIN_LOG_SPREAD = 0.25
 def unusual_branch_days(ledger: Ledger) -> DataFrame:
     """One row per branch, day and ``finding``, with what was ``observed`` and what was ``expected``.
 
-    - 'stalled_feed': far fewer loans than the branch's rhythm expects. Holidays look the same.
+    - 'stalled_feed': far fewer loans than the branch's rhythm expects.
     - 'doubled_load': most of the day's loans are counted twice.
     - 'volume_spike': far more loans than expected, and they are different loans.
     - 'mistyped_amount': the day's largest loan is out of all proportion for the branch.
+
+    ``lender_idle`` marks the days on which no branch lent although many loans were expected: either
+    the whole feed stalled or it was a holiday. Such a day is listed even for a branch that is too
+    small for its silence to stand out alone.
     """
     daily = materialise(_daily_statistics(ledger))
     days = with_rhythm(fill_calendar(daily, daily.agg(F.max("business_date")).first()[0]), F.lit(True))
@@ -42,6 +46,8 @@ def unusual_branch_days(ledger: Ledger) -> DataFrame:
     days = days.withColumns(
         {"usual_amount": F.exp(mean_log), "mistyped": F.log("largest") > mean_log + bar * spread}
     )
+    lent, due = (F.sum(name).over(Window.partitionBy("business_date")) for name in ("loan_count", "expected"))
+    days = days.withColumn("lender_idle", (lent == 0) & (poisson_residual(lent, due) <= -OUTLIER_SURPRISE))
 
     loans, distinct, surprise = F.col("loan_count"), F.col("distinct_loans"), F.col("surprise")
     doubled = (
@@ -49,8 +55,9 @@ def unusual_branch_days(ledger: Ledger) -> DataFrame:
         & (F.col("repeated_loans") * 2 > distinct)
         & (loans >= _DOUBLED_RATIO * distinct)
     )
+    stalled = (surprise <= -OUTLIER_SURPRISE) | (F.col("lender_idle") & (F.col("expected") >= 1))
     findings = F.array(
-        _finding("stalled_feed", surprise <= -OUTLIER_SURPRISE, "loan_count", "expected"),
+        _finding("stalled_feed", stalled, "loan_count", "expected"),
         _finding("doubled_load", doubled, "loan_count", "distinct_loans"),
         _finding("volume_spike", (surprise >= OUTLIER_SURPRISE) & ~doubled, "loan_count", "expected"),
         _finding("mistyped_amount", F.col("mistyped"), "largest", "usual_amount"),
@@ -61,6 +68,7 @@ def unusual_branch_days(ledger: Ledger) -> DataFrame:
         "loan_count",
         or_zero("loan_amount").alias("loan_amount"),
         F.inline(F.array_compact(findings)),
+        "lender_idle",
     )
 
 

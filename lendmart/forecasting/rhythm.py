@@ -87,14 +87,13 @@ def _fit(days: DataFrame) -> DataFrame:
 
     # A busy branch varies by more than chance alone, so its own spread is the yardstick.
     spread = F.median(learned(F.abs("surprise"))).over(branch) * _MEDIAN_TO_SIGMA
-    return days.withColumn("surprise", _poisson_residual()).withColumn(
-        "surprise", F.col("surprise") / F.greatest(spread, F.lit(1.0))
-    )
+    days = days.withColumn("surprise", poisson_residual(F.col("loan_count"), F.col("expected")))
+    return days.withColumn("surprise", F.col("surprise") / F.greatest(spread, F.lit(1.0)))
 
 
-def _poisson_residual() -> Column:
-    """The signed deviance of ``loan_count`` from ``expected``, which is close to standard normal."""
-    actual, expected = F.col("loan_count"), F.greatest("expected", F.lit(1e-3))
+def poisson_residual(actual: Column, expected: Column) -> Column:
+    """The signed deviance of a count from its expectation, which is close to standard normal."""
+    expected = F.greatest(expected, F.lit(1e-3))
     deviance = F.when(actual > 0, actual * F.log(actual / expected)).otherwise(0) - actual + expected
     return F.signum(actual - expected) * F.sqrt(2 * F.abs(deviance))
 

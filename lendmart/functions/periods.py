@@ -83,3 +83,14 @@ def epoch_seconds(moment: str) -> Column:
 def epoch_millis(moment: str) -> Column:
     """Whole milliseconds on the clock of :func:`epoch_seconds`."""
     return (epoch_seconds(moment) * 1000).cast("long")
+
+
+def to_instant(moment: str, zone: str) -> Column:
+    """The zoned timestamp at which the clocks of ``zone`` show a local time."""
+    return F.to_utc_timestamp(F.timestamp_seconds(epoch_seconds(moment)), zone)
+
+
+def to_local_time(instant: str, zone: str) -> Column:
+    """What the clocks of ``zone`` show at a zoned timestamp."""
+    micros = F.unix_micros(F.from_utc_timestamp(instant, zone))
+    return local_time(date(1970, 1, 1)) + micros * F.expr("INTERVAL 1 MICROSECOND")

@@ -19,7 +19,7 @@ from lendmart.defaults import PERIOD_START, PREVIOUS_PERIOD, REPORT_DAY, REPORT_
 from lendmart.functions.money import total
 from lendmart.functions.periods import local_time, period_start
 from lendmart.loads import daily, landing, monthly, refresh
-from lendmart.loads.journal import AUDIT, Bookmark, Journal
+from lendmart.loads.journal import AUDIT, Bookmark
 from lendmart.loads.outcomes import LOADED, LoadFailed, Outcome, require_success
 from lendmart.operators.columns import map_columns, stack
 from lendmart.schemas import BALANCES, DAILY_MART, MONEY, TEXT, declare

@@ -64,7 +64,8 @@ def disbursement_exclusions(ledger: Ledger) -> DataFrame:
     assignments = active_assignments(ledger).join(by_user, "advisor_id", "left")
     by_assignment = _furthest(assignments, ["assignment_id"], "no_user")
     holders = grant_month_rows(ledger.table("balances")).select(*LOAN_KEY, "assignment_id")
-    by_loan = _furthest(join_holders(holders, by_assignment, ledger, "left"), LOAN_KEY, "no_active_assignment")
+    holders = join_holders(holders, by_assignment, ledger, "left")
+    by_loan = _furthest(holders, LOAN_KEY, "no_active_assignment")
 
     stopped_at = F.coalesce(F.get(F.lit(list(STAGES)), "stage"), F.lit("no_balance"))
     reason = F.when(is_reported_product(ledger), stopped_at).otherwise("product")
@@ -112,7 +113,8 @@ def superseded_balances(ledger: Ledger) -> DataFrame:
     by = ["period", "branch_id"]
     balances = ledger.table("balances")
     named = all_filled(LOAN_KEY)
-    last = keep_greatest(balances.where(named), [*LOAN_KEY, "period"], ["recorded_at", "balance", "assignment_id"])
+    latest = ["recorded_at", "balance", "assignment_id"]
+    last = keep_greatest(balances.where(named), [*LOAN_KEY, "period"], latest)
     cleaned = ledger.with_table("balances", last.union(balances.where(~named)))
     sides = [
         portfolio_totals(source, by).withColumnRenamed("portfolio", name)

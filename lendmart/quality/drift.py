@@ -57,9 +57,9 @@ def advisor_mart_drift(ledger: Ledger, advisor_mart: DataFrame) -> DataFrame:
     finding = first_failed(
         {"missing": stored.isNotNull(), "extra": source.isNotNull(), "differs": source == stored}
     )
-    periods = [period for (period,) in compared.where(source.isNotNull()).select("period").distinct().collect()]
+    months = compared.where(source.isNotNull()).select("period").distinct().collect()
     return (
-        compared.where(F.col("period").isin(periods))
+        compared.where(F.col("period").isin([month.period for month in months]))
         .select(*key, finding.alias("finding"), *figures)
         .dropna(subset=["finding"])
     )

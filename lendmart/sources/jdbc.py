@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lendmart.functions.periods import to_instant, to_local_time
 from lendmart.operators.columns import cast_to, conform, map_columns, require_value, stack
 from lendmart.session import local_frame, materialise, runs_in_one_process, scratch_folder
 from lendmart.sources.folders import Folder
@@ -68,8 +69,8 @@ class Database:
 
         ``prefix`` takes a leading ``WITH`` clause for databases that refuse one in a subquery.
         """
-        reader = self._reader().option("query", sql)
-        result = (reader.option("prepareQuery", prefix) if prefix else reader).load()
+        reader = self.spark.read.option("query", sql)
+        result = self._load(reader.option("prepareQuery", prefix) if prefix else reader)
         return result if schema is None else cast_to(result, schema)
 
     def read_table(self, name: str, split_column: str | None = None) -> DataFrame:
@@ -78,7 +79,7 @@ class Database:
         With ``split_column``, a large table is read over several connections, each of which takes
         a range of that column with about the same number of rows.
         """
-        rows = self._reader().option("dbtable", quote_table(name)).load()
+        rows = self._load(self.spark.read.option("dbtable", quote_table(name)))
         borders = self._range_borders(name, split_column) if split_column else []
         if not borders:
             return rows
@@ -104,6 +105,9 @@ class Database:
 
     def insert_rows(self, name: str, rows: DataFrame) -> None:
         """Insert by column name. Each task commits its share alone, so a retry may repeat it."""
+        if zone := self._shifting_zone():
+            times = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
+            rows = rows.withColumns({column: to_instant(column, zone) for column in times})
         writer = rows.write.options(batchsize=10_000, numPartitions=self.max_connections)
         writer.jdbc(self.url, quote_table(name), "append", dict(self.properties))
 
@@ -137,23 +141,38 @@ class Database:
         with self.transaction() as execute:
             execute(sql, *values)
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(
-            url=self.url, fetchsize=10_000, preferTimestampNTZ=True, **self.properties
-        )
+    def _load(self, reader: DataFrameReader) -> DataFrame:
+        zone = self._shifting_zone()
+        options = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": not zone, **self.properties}
+        rows = reader.format("jdbc").options(**options).load()
+        if zone:
+            times = [column for column, kind in rows.dtypes if kind == "timestamp"]
+            rows = rows.withColumns({column: to_local_time(column, zone) for column in times})
+        return rows
+
+    def _shifting_zone(self) -> str | None:
+        """The JVM's zone, unless it is UTC.
+
+        For most databases Spark shifts local times by that zone's offset. They then travel as zoned
+        times instead, which is exact but keeps filters on them from reaching the database.
+        """
+        zone = self.spark._jvm.java.time.ZoneId.systemDefault().normalized().getId()
+        return None if zone == "Z" else zone
 
     def _range_borders(self, name: str, column: str) -> list[str]:
         """Values, in the database's own order, that cut the table into even parts."""
         size = self.count_rows(name)
         parts = min(self.max_connections, math.ceil(size / self.rows_per_connection))
-        borders = []
-        for part in range(1, parts):
-            border = self.read_query(
+        if parts < 2:
+            return []
+        borders = stack(
+            self.read_query(
                 f"SELECT {quote(column)} AS border FROM {quote_table(name)} ORDER BY 1 "
                 f"OFFSET {size * part // parts} ROWS FETCH NEXT 1 ROWS ONLY"
-            )
-            borders += border.select(F.col("border").cast("string")).dropna().collect()
-        return [value for (value,) in borders]
+            ).select(F.lit(part).alias("part"), F.col("border").cast("string"))
+            for part in range(1, parts)
+        )
+        return [border for _, border in sorted(borders.collect()) if border is not None]
 
 
 @dataclass(frozen=True)

@@ -31,16 +31,23 @@ _STARTING = threading.Lock()
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder of delivered files that share a declared schema."""
+    """A folder of delivered files that share a declared schema.
+
+    Attributes:
+        max_bytes_per_batch: Cuts a backlog into batches, also within a delivery. ``None`` does not.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType
+    max_bytes_per_batch: int | None = 64 << 30
 
-    def stream(self, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The deliveries as a stream, oldest first."""
         reader = self.spark.readStream.schema(self.schema)
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(self.folder)
+        if self.max_bytes_per_batch is not None:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
+        return reader.parquet(self.folder)
 
     def delivered(self) -> DataFrame:
         """All rows delivered so far."""

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import logging
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendmart.functions.periods import epoch_seconds, local_time
+from lendmart.functions.periods import local_time, to_instant
 from lendmart.operators.columns import all_filled, stack, trim_padding
 from lendmart.plans.disbursements import grant_month_rows
 from lendmart.schemas import LOAN, LOAN_KEY, LOCAL_TIME, LONG, MONEY, extend
 from lendmart.sources.parquet import Layout, ParquetTable
 from lendmart.streaming.feeds import Feed, start_stream
 
-log = logging.getLogger(__name__)
-
 MATCHES = extend(
     LOAN,
     amount=MONEY,
@@ -51,6 +49,7 @@ class MatchStream:
             state once they are older than the window plus this.
         lanes: The number of tasks over which the copies of one loan are spread. Every lane keeps
             its own copy of the balances, so raise it only for a feed that repeats loans massively.
+            It must stay the same for as long as ``folder`` is used.
     """
 
     def __init__(
@@ -77,12 +76,15 @@ class MatchStream:
 
         Only later rows can tell that a loan's time is up, so the last unmatched loans are still in
         the join's state when the feeds end. They are stored as :data:`WAITING` until the next start.
+
+        Raises:
+            RuntimeError: If rows came too far out of order to be matched. The feeds still hold them,
+                so a job with a new folder and a larger ``disorder`` gives the whole result.
         """
-        query = self.start(loans.stream(), balances.stream())
+        # The files of a delivery are in no order, so the watermark must not move between them.
+        query = self.start(*[replace(feed, max_bytes_per_batch=None).stream() for feed in (loans, balances)])
         query.awaitTermination()
         progress = query.recentProgress
-        if dropped := sum(s.numRowsDroppedByWatermark for p in progress for s in p.stateOperators):
-            log.warning("%d rows came more than %s out of order and were missed", dropped, self.disorder)
 
         undecided = all_filled(LOAN_KEY)
         if progress and "watermark" in progress[-1].eventTime:
@@ -96,10 +98,12 @@ class MatchStream:
             .withColumns({"assignment_id": F.lit(None), "balance_recorded_at": F.lit(None)})
         )
         self._store(waiting, WAITING)
+        if missed := sum(s.numRowsDroppedByWatermark for p in progress for s in p.stateOperators):
+            raise RuntimeError(f"{missed} rows came more than {self.disorder} out of order")
 
     def _join(self, loans: DataFrame, balances: DataFrame) -> DataFrame:
         loans = _loan_side(loans)
-        lane = F.pmod(F.hash("amount", "loan_recorded_at"), F.lit(self.lanes))
+        lane = F.pmod(F.hash("amount", "loan_recorded_at", F.spark_partition_id()), F.lit(self.lanes))
         named = loans.where(all_filled(LOAN_KEY)).withColumn("lane", lane)
         firsts = grant_month_rows(trim_padding(balances)).select(
             *[F.col(name).alias(f"balance_{name}") for name in (*LOAN_KEY, "recorded_at")],
@@ -117,7 +121,7 @@ class MatchStream:
 
     def _timed(self, rows: DataFrame, side: str) -> DataFrame:
         """Watermarks need zoned times. Reading local times as UTC neither skips nor repeats an hour."""
-        moment = F.timestamp_seconds(epoch_seconds(f"{side}_recorded_at"))
+        moment = to_instant(f"{side}_recorded_at", "UTC")
         return rows.withColumn(f"{side}_time", moment).withWatermark(f"{side}_time", self.disorder)
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:

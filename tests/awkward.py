@@ -21,7 +21,8 @@ CODES = ["98", "98", "98", "01", "01", "02", "03", "3", "000000003"]
 BAD_CODES = [None, "", "S/N", " 3", "+3", "3\n", "３", "1234567890"]
 USERS = [f"U{number}" for number in (1, 6, 7, 9, 10, 11, 12, 13, 16, 19, 20)]
 USERS += ["u10", " U10", "U9\t", "Ñ7", "\U0001f600", "Ｕ", "", "BLOCKED6"]
-MESSAGES = ["START daily_mart"] * 6 + ["START daily_mart ", "START ", "START a - INFO - b", "START", "start x"]
+MESSAGES = ["START daily_mart"] * 6
+MESSAGES += ["START daily_mart ", "START ", "START a - INFO - b", "START", "start x"]
 MESSAGES += ["LOADED 5"] * 8 + ["LOADED 007", "LOADED 1234567890", "LOADED 5 ", "LOADED 5\n", "LOADED ５"]
 MESSAGES += ["EMPTY", "EMPTY ", "FAILED", "FAILEDx", "FAILED sin conexión - ERROR - LOADED 3", ""]
 STAMPS = [f"2026-03-08 0{hour}:30:0{second},{second}05" for hour in (1, 2, 3) for second in range(5)]

@@ -60,7 +60,8 @@ def assert_matches_sql(result, folder: str, sql: str) -> None:
     """Same names, types and rows, in any order. Only floating-point values may differ slightly."""
     expected = run_sql(folder, sql)
     assert result.columns == expected.columns
-    assert [DUCKDB_TYPES.get(kind, kind.upper()) for _, kind in result.dtypes] == list(map(str, expected.types))
+    types = [DUCKDB_TYPES.get(kind, kind.upper()) for _, kind in result.dtypes]
+    assert types == list(map(str, expected.types))
 
     inexact = [kind == "double" for _, kind in result.dtypes]
 
@@ -123,9 +124,8 @@ class Lender:
         self.tables["balances"].append((*loan, period, holder, Decimal(balance), days_overdue, recorded))
 
     def set_goal(self, period: str, branch: str, loans: int) -> None:
-        number = len(self.tables["branch_targets"])
-        received = datetime(2026, 1, 1) + timedelta(minutes=number)
-        self.tables["branch_targets"].append((number, period, branch, loans, Decimal(1000), 1, received, None))
+        goals = self.tables["branch_targets"]
+        goals.append((len(goals), period, branch, loans, Decimal(1000), 1, datetime(2026, 1, 1), None))
 
     def ledger(self, spark, folder: Path) -> Ledger:
         return Ledger.from_folder(spark, write_tables(folder, self.tables))

@@ -4,6 +4,7 @@ import bisect
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendmart import Ledger
 from lendmart.plans import estimates, queries, sql
@@ -26,8 +27,14 @@ def test_borrowers_are_within_five_percent(spark, folder):
     for period, branch, balance_rows, borrowers, borrowers_ytd in rows:
         months = [ids for (p, b), ids in accounts.items() if b == branch and period[:4] <= p <= period]
         assert balance_rows == len(accounts[period, branch])
-        for estimate, ids in ((borrowers, set(accounts[period, branch])), (borrowers_ytd, set().union(*months))):
-            assert estimate == pytest.approx(len(ids - {None}), rel=0.05, abs=2)
+        for estimate, ids in ((borrowers, [accounts[period, branch]]), (borrowers_ytd, months)):
+            assert estimate == pytest.approx(len(set().union(*ids) - {None}), rel=0.05, abs=2)
+
+
+def test_a_branch_without_a_known_account_has_no_borrowers(example):
+    nameless = example.raw("balances").withColumn("account_id", F.lit(None).cast("string"))
+    rows = estimates.active_borrowers(example.with_table("balances", nameless))
+    assert set(tuples(rows.select("borrowers", "borrowers_ytd"))) == {(0, 0)}
 
 
 def test_quantiles_are_real_amounts_within_one_percent_of_their_rank(spark, folder):
@@ -57,7 +64,7 @@ def assert_heavy_hitters(rows, counts):
 
 
 def test_heavy_assignments(spark, folder):
-    counts = run_sql(folder, "SELECT assignment_id, count(*) FROM balances WHERE assignment_id NOTNULL GROUP BY 1")
+    counts = run_sql(folder, "SELECT assignment_id AS id, count(*) FROM balances WHERE id NOTNULL GROUP BY 1")
     assert_heavy_hitters(tuples(queries.approx_heavy_assignments(spark, folder)), dict(counts.fetchall()))
 
 

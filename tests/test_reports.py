@@ -58,8 +58,8 @@ def test_the_policy_governs_the_reports(example):
         blocked_users=("UA10 ", "UD19"),
         arrears9_target=Decimal("0.25"),
     )
-    ledger = replace(example, policy=policy)
-    portfolio = bag(branch_portfolio(ledger.in_periods([PERIOD])), "branch_id", "opening_portfolio", "cpp_target")
+    ledger = replace(example, policy=policy).in_periods([PERIOD])
+    portfolio = bag(branch_portfolio(ledger), "branch_id", "opening_portfolio", "cpp_target")
     owed = {"98": 1250, "03": 300, "02": 300, "77": 900}
     assert portfolio == bag([(branch, money, Decimal("0.25")) for branch, money in owed.items()])
     assert tuples(daily_disbursements(ledger, [DAY])) == [(DAY, PERIOD, 3, 1, 300)]

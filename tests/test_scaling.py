@@ -89,8 +89,8 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(example, capsys):
 
 def test_a_hot_key_is_split_against_a_lookup_table_but_not_a_plain_aggregate(spark, as_if_large, capsys):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
-    count = F.count("*").alias("n")
-    for counts, is_split in ((lookup_table(rows, ["key"], count), True), (rows.groupBy("key").agg(count), False)):
+    sides = {True: lookup_table(rows, ["key"], F.count("*")), False: rows.groupBy("key").count()}
+    for is_split, counts in sides.items():
         joined = rows.join(counts, "key")
         joined.collect()
         assert ("skew=true" in plan_of(joined, capsys)) is is_split

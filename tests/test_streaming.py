@@ -1,5 +1,6 @@
 """The streams between batches: totals so far, late rows, and restarts after a crash."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -123,22 +124,50 @@ def test_a_replayed_batch_is_no_repeat_but_a_copy_years_later_is(spark, tmp_path
     assert tuples(job.repeats.read()) == [("A", JULY[0], "N", 2, JULY[0], datetime(2030, 1, 1), True)]
 
 
+def loans_recorded(spark, moments):
+    return frame(spark, LOANS, [("A", JULY[0], note, Decimal(1), "10", at) for note, at in moments.items()])
+
+
+def balances_recorded(spark, moments):
+    rows = [("A", JULY[0], note, "202607", 7, Decimal(1), 0, at) for note, at in moments.items()]
+    return frame(spark, BALANCES, rows)
+
+
+def verdicts(job):
+    verdict = f"if(batch_id = {WAITING}, 'waiting', nvl2(assignment_id, 'matched', 'flagged'))"
+    rows = tuples(job.matches.read().selectExpr("note_id", verdict))
+    assert len(dict(rows)) == len(rows)
+    return dict(rows)
+
+
 def test_a_waiting_loan_is_matched_or_flagged_by_a_later_run(spark, tmp_path, loan_feed, balance_feed):
     def deliver(loans, balances):
-        loan_feed.deliver(frame(spark, LOANS, [("A", JULY[0], n, Decimal(1), "10", at) for n, at in loans]))
-        rows = [("A", JULY[0], note, "202607", 7, Decimal(1), 0, at) for note, at in balances]
-        balance_feed.deliver(frame(spark, BALANCES, rows))
+        loan_feed.deliver(loans_recorded(spark, loans))
+        balance_feed.deliver(balances_recorded(spark, balances))
         job = MatchStream(spark, str(tmp_path / "job"), lanes=3)
         job.catch_up(loan_feed, balance_feed)
-        return bag(job.matches.read().selectExpr("note_id", "assignment_id", f"batch_id = {WAITING}"))
+        return verdicts(job)
+
+    first = deliver(dict.fromkeys(["prompt", "in time", "too late"], JULY[0]), {"prompt": JULY[0]})
+    assert first == {"prompt": "matched", "in time": "waiting", "too late": "waiting"}
+
+    balances = {"in time": JULY[1], "too late": JULY[1] + timedelta(microseconds=1), "last": JULY[5]}
+    settled = {"prompt": "matched", "in time": "matched", "too late": "flagged", "last": "matched"}
+    assert deliver({"last": JULY[5]}, balances) == settled
+    assert deliver({}, {}) == settled
 
-    first = deliver([(note, JULY[0]) for note in ("prompt", "just in time", "too late")], [("prompt", JULY[0])])
-    assert first == bag([("prompt", 7, False), ("just in time", None, True), ("too late", None, True)])
 
-    balances = [("just in time", JULY[1]), ("too late", JULY[1] + timedelta(microseconds=1)), ("last", JULY[5])]
-    settled = [("prompt", 7, False), ("just in time", 7, False), ("too late", None, False), ("last", 7, False)]
-    assert deliver([("last", JULY[5])], balances) == bag(settled)
-    assert deliver([], []) == bag(settled)
+def test_a_backlog_needs_no_order_but_a_row_behind_it_is_reported(spark, tmp_path, loan_feed, balance_feed):
+    for day in (9, 7, 5, 1):
+        loan_feed.deliver(loans_recorded(spark, {str(day): JULY[day - 1]}))
+        balance_feed.deliver(balances_recorded(spark, {str(day): JULY[day - 1]}))
+    job = MatchStream(spark, str(tmp_path / "job"))
+    job.catch_up(*[replace(feed, max_bytes_per_batch=1) for feed in (loan_feed, balance_feed)])
+    assert verdicts(job) == dict.fromkeys("9751", "matched")
+
+    loan_feed.deliver(loans_recorded(spark, {"after its time": JULY[0]}))
+    with pytest.raises(RuntimeError, match="out of order"):
+        job.catch_up(loan_feed, balance_feed)
 
 
 def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path, loan_feed):

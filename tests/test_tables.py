@@ -1,6 +1,7 @@
 """Replacing slices of Parquet and database tables, also when something goes wrong."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendmart.loads.outcomes import FAILED, LOADED, SKIPPED, load_slice
 from lendmart.operators.columns import MissingColumns
-from lendmart.schemas import LONG, TEXT, declare
+from lendmart.schemas import LOCAL_TIME, LONG, TEXT, declare
 from lendmart.sources.jdbc import Database, JdbcTable
 from lendmart.sources.parquet import BY_MONTH, ParquetTable, read_table
 from tests.support import bag, data_files, frame, tuples
@@ -30,7 +31,8 @@ def parquet_table(spark, tmp_path):
 
 @pytest.fixture
 def database_table(spark):
-    table = JdbcTable(Database.embedded(spark), 'odd "mart"', SCHEMA, "period", stored_names={"unit": "Order"})
+    database = Database.embedded(spark)
+    table = JdbcTable(database, 'odd "mart"', SCHEMA, "period", stored_names={"unit": "Order"})
     table.create(text_length=8)
     table.append(frame(spark, SCHEMA, JUNE + JULY))
     return table
@@ -167,6 +169,26 @@ def test_a_split_read_returns_every_row_once(database_table, column):
     assert bag(rows) == bag(JUNE + JULY)
 
 
+@pytest.fixture(params=["UTC", "America/Lima"])
+def machine_zone(spark, request):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(request.param))
+    yield
+    zones.setDefault(before)
+
+
+def test_local_times_reach_and_leave_a_database_unchanged(spark, machine_zone):
+    database, schema = Database.embedded(spark), declare(at=LOCAL_TIME)
+    moments = [(datetime(2026, 7, 8, 23, 59, 59, 999999),), (None,)]
+    database.create_table("times", schema)
+    database.insert_rows("times", frame(spark, schema, moments))
+    as_text = database.read_query('SELECT CAST("at" AS VARCHAR(26)) AS shown FROM "times"')
+    assert bag(as_text) == bag([("2026-07-08 23:59:59.999999",), (None,)])
+    assert bag(database.read_table("times")) == bag(moments)
+    assert bag(database.read_query('SELECT * FROM "times"', schema)) == bag(moments)
+
+
 def test_a_database_does_not_show_its_secrets(spark):
     # The password is made up for the test.
     assert "made-up" not in repr(Database(spark, "jdbc:none:;password=made-up", {"password": "made-up"}))
