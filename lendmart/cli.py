@@ -57,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     load_command("daily", "replace one day of the daily mart", day=True)
     load_command("monthly", "replace one month of both portfolio marts", period=True)
+    load_command("copy-month", "copy one month of each configured view into its mart", period=True)
     load_command("refresh", "load all marts; repeat a --run-id to resume", day=True, period=True)
     load_command("reload-late", "reload the days that have had arrivals since the last such run")
     load_command("backfill", "rebuild every day and month of all marts")
@@ -89,6 +90,8 @@ def run_loads(settings: Settings, options: argparse.Namespace) -> list[Outcome]:
             outcomes = [daily.sync_day(ledger, marts.daily, day)]
         case "monthly":
             outcomes = monthly.sync_portfolios(ledger, marts, period)
+        case "copy-month":
+            outcomes = [load.sync(period) for load in settings.copies]
         case "reload-late":
             outcomes = daily.reload_late_days(ledger, marts.daily, journal)
         case "backfill":

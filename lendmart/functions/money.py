@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from lendmart.schemas import MONEY_TOTAL
 
+# Amounts are put in order within ranges of this width, each of at most a million distinct values.
+AMOUNT_RANGE = 10_000
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmart.functions.money import or_zero, ratio, total
+from lendmart.functions.money import AMOUNT_RANGE, or_zero, ratio, total
 from lendmart.functions.periods import days_of
 from lendmart.goals.intake import FIGURES, GOAL_KEY, current_goals, goals_by_branch_number
 from lendmart.operators.columns import stack
@@ -20,9 +20,6 @@ from lendmart.plans.portfolio import portfolio_totals
 from lendmart.session import materialise
 from lendmart.sources.ledger import Ledger
 
-# Advisors are ranked within ranges of this much money, and then across the ranges.
-_RANK_RANGE = 10_000
-
 
 def _summed_loans() -> list[Column]:
     return [
@@ -113,7 +110,7 @@ def advisor_productivity(ledger: Ledger) -> DataFrame:
     )
     figures = materialise(stack([lending, roster]).groupBy(grain).agg(*_summed_loans()))
     return (
-        with_rank(figures, GOAL_KEY, "loan_amount", "branch_rank", _RANK_RANGE)
+        with_rank(figures, GOAL_KEY, "loan_amount", "branch_rank", AMOUNT_RANGE)
         .join(current_goals(ledger), GOAL_KEY, "left")
         .select(
             *grain,

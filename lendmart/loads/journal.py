@@ -76,4 +76,4 @@ class Journal:
 
 
 def _append(table: ParquetTable, records: list[dict]) -> None:
-    table.append(local_frame(table.spark, records, table.schema))
+    table.append(local_frame(table.spark, records, table.schema).hint("rebalance"))

@@ -63,7 +63,9 @@ def land_balances(
     """Replace both tables by the usable and the unusable rows of ``raw``, and count each kind."""
     checked = trim_padding(cast_to(raw, BALANCES)).withColumn("reject_reason", reject_reason())
     usable = F.col("reject_reason").isNull()
-    return accepted.replace_all(checked.where(usable)), quarantine.replace_all(checked.where(~usable))
+    # Every task finds a few rejects; gathered, they fill a few files instead of one per task.
+    rejected = checked.where(~usable).hint("rebalance")
+    return accepted.replace_all(checked.where(usable)), quarantine.replace_all(rejected)
 
 
 def merge_latest(

@@ -39,13 +39,7 @@ ADVISOR_MAPPING = {
 Source = DataFrame | Callable[[], DataFrame]
 
 
-def sync_month(
-    source: Source,
-    target: SlicedTable,
-    period: str,
-    mapping: Mapping[str, str],
-    period_column: str = "period",
-) -> Outcome:
+def sync_month(source: Source, target: SlicedTable, period: str, mapping: Mapping[str, str]) -> Outcome:
     """Copy one month of ``source`` through an ordered column mapping and replace it in ``target``.
 
     Values are copied as they are. A mapping that names a missing column fails the load before the
@@ -56,6 +50,9 @@ def sync_month(
 
     def extract() -> DataFrame:
         rows = source if isinstance(source, DataFrame) else source()
+        period_column = next((old for old, new in mapping.items() if new == target.slice_column), None)
+        if period_column is None:
+            raise ValueError(f"no column is mapped to {target.slice_column}")
         month = rows.where(F.col(period_column) == period)
         try:
             return map_columns(month, mapping)
@@ -73,13 +70,10 @@ def sync_database_month(
     target: SlicedTable,
     period: str,
     mapping: Mapping[str, str],
-    period_column: str = "period",
     split_column: str | None = None,
 ) -> Outcome:
     """:func:`sync_month` from a database view, of which only that month's mapped columns are fetched."""
-    return sync_month(
-        lambda: source.read_table(view, split_column), target, period, mapping, period_column
-    )
+    return sync_month(lambda: source.read_table(view, split_column), target, period, mapping)
 
 
 def sync_branch_portfolio(

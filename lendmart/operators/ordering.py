@@ -6,13 +6,14 @@ sees only a bounded piece of a group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendmart.operators.columns import stack
 from lendmart.operators.joins import join_null_safe
+from lendmart.session import materialise
 
 _SALTS = 1024
 
@@ -73,17 +74,20 @@ def with_next(
     return stack([*settled, pending.withColumn(name, F.coalesce(name, F.lead(value).over(edges)))])
 
 
-def value_positions(rows: DataFrame, keys: Sequence[str], value: str, block_width: int) -> DataFrame:
+def value_positions(
+    rows: DataFrame, keys: Sequence[str], value: str, block_width: int, weight: str | None = None
+) -> DataFrame:
     """Where each distinct non-null ``value`` stands among the rows of its key.
 
     One row per key and value, with the number of rows ``below``, ``equal`` to and ``above`` it.
     Rows are counted per value first. The counts are then added up within ranges of ``block_width``
     and across those ranges, so no task sorts more than one range's values or one key's ranges.
+    With ``weight``, that column tells how many times a row counts.
     """
-    histogram = (
+    histogram = materialise(
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count("*").alias("equal"))
+        .agg(F.sum(weight or F.lit(1)).alias("equal"))
         .withColumn("_block", F.floor(F.col(value) / block_width))
     )
     group = Window.partitionBy(*keys)
@@ -121,6 +125,22 @@ def with_rank(
     return join_null_safe(rows, ranks, [*keys, value], "left")
 
 
+def weighted_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: str,
+    quantiles: Mapping[str, float],
+    block_width: int,
+) -> DataFrame:
+    """Per key, the total ``weight`` and, for each named share, the least value that reaches it."""
+    through = F.col("below") + F.col("equal")
+    reached = through / (through + F.col("above"))
+    picks = [F.min(F.when(reached >= share, F.col(value))).alias(name) for name, share in quantiles.items()]
+    positions = value_positions(rows, keys, value, block_width, weight)
+    return positions.groupBy(*keys).agg(F.sum("equal").alias(weight), *picks)
+
+
 def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, name: str, block_width: int
 ) -> DataFrame:

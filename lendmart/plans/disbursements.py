@@ -12,9 +12,11 @@ from lendmart.functions.branches import branch_number
 from lendmart.functions.money import or_zero, total
 from lendmart.functions.periods import local_time, period_of, periods_of
 from lendmart.operators.columns import stack
+from lendmart.operators.joins import join_dimension
 from lendmart.operators.ordering import keep_greatest
-from lendmart.plans.advisors import attribute_to_advisors, eligible_advisors, join_holders
+from lendmart.plans.advisors import advisor_weights, attribute_to_advisors, eligible_advisors, join_holders
 from lendmart.schemas import LOAN_KEY
+from lendmart.session import materialise
 from lendmart.sources.ledger import Ledger
 
 
@@ -78,6 +80,15 @@ def unplaced_disbursements(ledger: Ledger) -> DataFrame:
     return disbursement_detail(ledger).where(branch_number("branch_id").isNull())
 
 
+def times_counted(ledger: Ledger, by: Sequence[str], **from_balance: Column) -> DataFrame:
+    """How many ``times`` each row of a loan counts, per loan and advisor columns ``by``.
+
+    ``from_balance`` names expressions over the loan's first balances row to tell apart as well.
+    """
+    balances = grant_month_rows(ledger.table("balances")).withColumns({"times": F.lit(1), **from_balance})
+    return attribute_to_advisors(balances, ledger, [*LOAN_KEY, *by, *from_balance], ["times"])
+
+
 def disbursement_totals(ledger: Ledger, by: Sequence[str]) -> DataFrame:
     """``loan_count`` and ``loan_amount`` of :func:`disbursement_detail` per ``by``.
 
@@ -116,10 +127,21 @@ def daily_disbursements(ledger: Ledger, days: Collection[date] | None = None) ->
 
 
 def latest_disbursements(ledger: Ledger, n: int = 10) -> DataFrame:
-    """The ``n`` newest disbursements of each branch (scope 'branch') and overall (scope 'all')."""
+    """The ``n`` newest disbursements of each branch (scope 'branch') and overall (scope 'all').
+
+    Balances settle the order up to the amount. So each branch's newest are picked among them, and
+    only those few are paired with the rows of their loans.
+    """
     newest_first = ["granted_at", "account_id", "note_id", "advisor_id", "branch_id", "amount"]
-    detail = disbursement_detail(ledger).select(newest_first)
-    per_branch = keep_greatest(detail, ["branch_id"], newest_first, n, rank="row_no")
+    advisors = advisor_weights(ledger, ["advisor_id", "branch_id"])
+    balances = grant_month_rows(ledger.table("balances")).select(*LOAN_KEY, "assignment_id")
+    holders = join_holders(balances.join(reported_loans(ledger), LOAN_KEY, "left_semi"), advisors, ledger)
+    newest = materialise(keep_greatest(holders, ["branch_id"], newest_first[:-1], n))
+    # On either side, a loan's rows beyond the n-th could not be among the first n.
+    copies = newest.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("weight", F.lit(n)))))
+    loans = join_dimension(reported_loans(ledger), newest.select(LOAN_KEY).distinct(), LOAN_KEY)
+    pairs = keep_greatest(loans, LOAN_KEY, ["amount"], n).join(copies, LOAN_KEY).select(newest_first)
+    per_branch = keep_greatest(pairs, ["branch_id"], newest_first, n, rank="row_no")
     # The newest of all are among the newest of their branches.
     overall = (
         per_branch.orderBy(*map(F.desc, newest_first))

@@ -1,19 +1,21 @@
-"""Approximate statistics from mergeable sketches, whose size does not grow with a group."""
+"""Statistics from sketches and histograms, which never hold a whole group in one place."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendmart.functions.money import AMOUNT_RANGE
+from lendmart.functions.periods import period_of
 from lendmart.operators.frequent import frequent_values
-from lendmart.plans.disbursements import disbursement_detail
+from lendmart.operators.ordering import weighted_quantiles
+from lendmart.plans.disbursements import reported_loans, times_counted
 from lendmart.plans.portfolio import balances_by_branch
+from lendmart.schemas import LOAN_KEY
 from lendmart.sources.ledger import Ledger
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 1000
 
 
 def active_borrowers(ledger: Ledger) -> DataFrame:
@@ -41,19 +43,16 @@ def active_borrowers(ledger: Ledger) -> DataFrame:
 
 
 def loan_size_quantiles(ledger: Ledger) -> DataFrame:
-    """Each branch's estimated median, 90th and 99th percentile of loan amounts per month."""
+    """Each branch's median, 90th and 99th percentile of loan amounts per month.
+
+    Spark's quantile sketch cannot count a row several times without being fed each copy. Counts per
+    distinct amount can, and happen to make the figures exact.
+    """
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    return (
-        disbursement_detail(ledger)
-        .where(F.col("amount").isNotNull())
-        .groupBy("period", "branch_id")
-        .agg(
-            F.count("*").alias("amount_count"),
-            F.percentile_approx("amount", list(quantiles.values()), _QUANTILE_ACCURACY).alias("sizes"),
-        )
-        .withColumns({name: F.col("sizes")[place] for place, name in enumerate(quantiles)})
-        .drop("sizes")
-    )
+    counted = times_counted(ledger, ["branch_id"]).withColumnRenamed("times", "amount_count")
+    loans = reported_loans(ledger).dropna(subset=["amount"]).join(counted, LOAN_KEY)
+    dated, group = loans.withColumn("period", period_of("granted_at")), ["period", "branch_id"]
+    return weighted_quantiles(dated, group, "amount", "amount_count", quantiles, AMOUNT_RANGE)
 
 
 def heavy_assignments(ledger: Ledger, share: float = 0.001) -> DataFrame:

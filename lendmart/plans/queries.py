@@ -86,7 +86,7 @@ def approx_active_borrowers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_loan_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimated typical and large loan sizes of each branch and month."""
+    """The typical and the large loan sizes of each branch and month."""
     return estimates.loan_size_quantiles(Ledger.from_folder(spark, folder))
 
 

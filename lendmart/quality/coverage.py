@@ -13,7 +13,6 @@ from lendmart.operators.ordering import keep_greatest
 from lendmart.plans.advisors import (
     active_assignments,
     advisor_weights,
-    attribute_to_advisors,
     credit_groups,
     join_holders,
     user_accounts,
@@ -24,6 +23,7 @@ from lendmart.plans.disbursements import (
     grant_month_rows,
     is_reported_product,
     reported_loans,
+    times_counted,
 )
 from lendmart.plans.portfolio import portfolio_totals
 from lendmart.schemas import LOAN_KEY
@@ -136,13 +136,10 @@ def late_disbursements(ledger: Ledger) -> DataFrame:
     """
     days_after_grant = F.greatest(F.datediff("recorded_at", "granted_at"), F.lit(0))
     loans = reported_loans(ledger).groupBy(*LOAN_KEY, days_after_grant.alias("loan_delay"))
-    balances = grant_month_rows(ledger.table("balances")).withColumns(
-        {"balance_delay": days_after_grant, "copies": F.lit(1)}
-    )
-    holders = attribute_to_advisors(balances, ledger, [*LOAN_KEY, "balance_delay", "branch_id"], ["copies"])
+    holders = times_counted(ledger, ["branch_id"], balance_delay=days_after_grant)
 
     delay = F.greatest("loan_delay", "balance_delay")
-    count, amount = (F.col(name) * F.col("copies") for name in ("loan_count", "loan_amount"))
+    count, amount = (F.col(name) * F.col("times") for name in ("loan_count", "loan_amount"))
     return (
         loans.agg(*count_and_amount())
         .join(holders, LOAN_KEY)

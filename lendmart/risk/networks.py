@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.operators.columns import all_filled, stack
 from lendmart.operators.components import connected_components
 from lendmart.operators.joins import lookup_table
 from lendmart.plans.advisors import advisor_weights, join_holders
@@ -18,20 +19,25 @@ def handover_networks(ledger: Ledger) -> DataFrame:
     """Each advisor's network, named after its least member, and the network's size.
 
     Passing a bad loan on flatters one advisor's arrears at another's expense, so a network is best
-    judged as a whole. A loan's holders are each linked to the least of them, not to one another.
+    judged as a whole. Advisors who share a loan or an assignment are each linked to the least of them,
+    not to one another.
     """
+    advisors = materialise(advisor_weights(ledger, ["advisor_id"], staffed=True).drop("weight"))
+    deputies = lookup_table(advisors, ["assignment_id"], F.min("advisor_id").alias("advisor_id"))
     books = outstanding(ledger.table("balances")).select(*LOAN_KEY, "assignment_id").distinct()
-    advisors = advisor_weights(ledger, ["advisor_id"], staffed=True)
-    holders = materialise(join_holders(books, advisors, ledger).select(*LOAN_KEY, "advisor_id"))
-    handed_over = lookup_table(
-        holders, LOAN_KEY, F.min("advisor_id").alias("least"), F.count("*").alias("holders")
-    ).where(F.col("holders") > 1)
-    roots = connected_components(holders.join(handed_over, LOAN_KEY), "advisor_id", "least")
+    holders = materialise(join_holders(books, deputies, ledger))
+
+    least = F.min("advisor_id").alias("least")
+    handed_over = lookup_table(holders, LOAN_KEY, least, F.count("*").alias("holders")).where("holders > 1")
+    in_use = lookup_table(holders, ["assignment_id"], least, F.max(all_filled(LOAN_KEY)).alias("links"))
+    colleagues = materialise(advisors.join(in_use, "assignment_id"))
+    links = stack([holders.join(handed_over, LOAN_KEY), colleagues.where("links")])
+    roots = connected_components(links, "advisor_id", "least").withColumnRenamed("node", "advisor_id")
 
     members = (
-        holders.select("advisor_id")
+        colleagues.select("advisor_id")
         .distinct()
-        .join(roots.withColumnRenamed("node", "advisor_id"), "advisor_id", "left")
+        .join(roots, "advisor_id", "left")
         .select("advisor_id", F.coalesce("root", "advisor_id").alias("network_id"))
     )
     sizes = lookup_table(members, ["network_id"], F.count("*").alias("network_size"))

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from decimal import Decimal
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.functions.periods import check_period
 from lendmart.loads.journal import Journal
+from lendmart.loads.monthly import MonthlyLoad
 from lendmart.policy import BranchRule, Policy
 from lendmart.session import scratch_folder
 from lendmart.sources.jdbc import Database
@@ -31,6 +32,7 @@ class Settings:
     """Everything that a scheduled run needs.
 
     Attributes:
+        copies: Loads that fill a mart from a ready-made view of the source instead of recomputing it.
         period: The month that monthly loads replace. ``None`` means the current one.
         time_zone: The zone in which "today" is told. ``None`` means this machine's.
     """
@@ -38,6 +40,7 @@ class Settings:
     ledger: Ledger
     marts: Marts
     journal: Journal
+    copies: tuple[MonthlyLoad, ...] = ()
     period: str | None = None
     time_zone: str | None = None
 
@@ -50,10 +53,14 @@ class Settings:
     @classmethod
     def from_mapping(cls, spark: SparkSession, values: Section) -> Settings:
         """Take settings from a mapping that has the shape of the TOML file."""
+        if missing := [name for name in ("source", "marts", "journal") if name not in values]:
+            raise ValueError(f"the settings lack these sections: {', '.join(missing)}")
+        source, marts = values["source"], _marts(spark, values["marts"])
         return cls(
-            _ledger(spark, values["source"], _policy(values.get("policy", {}))),
-            _marts(spark, values["marts"]),
+            _ledger(spark, source, _policy(values.get("policy", {}))),
+            marts,
             Journal(spark, values["journal"]["folder"]),
+            tuple(_copy(spark, source, marts, section) for section in values.get("copies", ())),
             values.get("period") and check_period(values["period"]),
             values.get("time_zone"),
         )
@@ -95,6 +102,18 @@ def _ledger(spark: SparkSession, section: Section, policy: Policy) -> Ledger:
     return Ledger.from_catalog(spark, _tables(section), policy)
 
 
+def _copy(spark: SparkSession, source: Section, marts: Marts, section: Section) -> MonthlyLoad:
+    def read_view() -> DataFrame:
+        if "folder" in source:
+            return spark.read.parquet(f"{source['folder']}/{section['view']}.parquet")
+        if "url" in source:
+            return _database(spark, source).read_table(section["view"], section.get("split_column"))
+        return spark.table(section["view"])
+
+    mart = {"branch_mart": marts.branch, "advisor_mart": marts.advisor}[section["mart"]]
+    return MonthlyLoad(read_view, mart, section["mapping"])
+
+
 def _marts(spark: SparkSession, section: Section) -> Marts:
     if "folder" in section:
         return Marts.in_folder(spark, section["folder"])

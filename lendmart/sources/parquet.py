@@ -108,7 +108,7 @@ class ParquetTable:
     def append(self, rows: DataFrame) -> int:
         """Add the rows and keep all that are stored."""
         self._finish_rewrites()
-        return self._write(self._clustered(rows), self.path, "append")
+        return self._write(self._arranged(rows), self.path, "append")
 
     def replace_slice(self, rows: DataFrame, value: object) -> int:
         """Let the rows replace the slice ``value``. A row of another slice fails the write."""
@@ -119,7 +119,7 @@ class ParquetTable:
     def replace_slices(self, rows: DataFrame) -> int:
         """Replace every partition that occurs in the rows."""
         self._finish_rewrites()
-        return self._write(self._clustered(rows), self.path, "overwrite")
+        return self._write(self._arranged(rows, gather=True), self.path, "overwrite")
 
     def replace_all(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> int:
         """Make the rows the whole content of the table, or of the given partitions.
@@ -130,7 +130,7 @@ class ParquetTable:
         covered = set(self.partitions() if partitions is None else map(str, partitions))
         seen = Observation()
         folders = F.collect_set(F.col(self.layout.folder).cast("string")).alias("folders")
-        written = self._write(self._clustered(rows).observe(seen, folders), self.path, "overwrite")
+        written = self._write(self._arranged(rows).observe(seen, folders), self.path, "overwrite")
         self.clear(covered - set(seen.get["folders"]))
         return written
 
@@ -150,7 +150,7 @@ class ParquetTable:
         copy that was never swapped in and completes it.
         """
         self._finish_rewrites()
-        changed = self._clustered(change(self.read(partitions)))
+        changed = self._arranged(change(self.read(partitions)), gather=True)
         with self._rewrites.working_folder() as saved:
             self._write(changed, saved.path, "append")
             saved.mark("_SAVED")
@@ -176,14 +176,18 @@ class ParquetTable:
         derive = self.layout.derive
         return rows.withColumn(self.layout.folder, derive()) if derive else rows
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Conformed rows, arranged so that a write to many partitions gives few, even files."""
+    def _arranged(self, rows: DataFrame, gather: bool = False) -> DataFrame:
+        """Conformed rows, ready for a write to many partitions.
+
+        Plain copies are written by the tasks that read them. Rows that come out of a shuffle mix all
+        partitions in every task, and would give tiny files; ``gather`` regroups them into even shares.
+        """
         filed = self._filed(conform(rows, self.schema))
-        if self.layout is ONE_PARTITION:
-            return filed.hint("rebalance")
         if self.layout.small:
             return filed.repartition(self.spark.sparkContext.defaultParallelism, self.layout.folder)
-        return filed.hint("rebalance", self.layout.folder)
+        if gather and self.layout is not ONE_PARTITION:
+            return filed.hint("rebalance", self.layout.folder)
+        return filed
 
     def _write(self, filed: DataFrame, path: str, mode: str) -> int:
         written = Observation()

@@ -7,8 +7,9 @@ import pytest
 
 from lendmart import Policy
 from lendmart.cli import folder_queries, main
+from lendmart.schemas import ADVISOR_MART, BRANCH_MART
 from lendmart.settings import Settings
-from tests.support import bag, tuples
+from tests.support import bag, tuples, write_tables
 from tests.worked_example import ADVISOR_ROWS, BRANCH_ROWS, DAILY_ROWS
 
 ROOT = Path(__file__).parents[1]
@@ -49,6 +50,30 @@ def test_each_load_command_audits_its_slices(spark, settings_file, command, slic
     assert Settings.from_file(spark, settings_file).journal.audit.read().count() == slices
 
 
+def test_copy_month_goes_on_after_a_view_that_cannot_be_opened(spark, tmp_path):
+    write_tables(tmp_path, {"advisor_mart": ADVISOR_ROWS})
+    names = ", ".join(f'{old} = "{new}"' for old, new in zip(ADVISOR_MART.names, BRANCH_MART.names))
+    path = tmp_path / "settings.toml"
+    path.write_text(
+        f"""
+        source.folder = "{tmp_path}"
+        marts.folder = "{tmp_path}/marts"
+        journal.folder = "{tmp_path}/journal"
+        copies = [
+            {{ view = "gone", mart = "advisor_mart", mapping = {{ period = "period" }} }},
+            {{ view = "advisor_mart", mart = "branch_mart", mapping = {{ {names} }} }},
+        ]
+        """
+    )
+    assert main(["copy-month", str(path), "--period", "202607"], spark) == 1
+    assert bag(Settings.from_file(spark, path).marts.branch.read()) == bag(ADVISOR_ROWS)
+
+
+def test_incomplete_settings_say_what_they_lack(spark):
+    with pytest.raises(ValueError, match="marts, journal"):
+        Settings.from_mapping(spark, {"source": {}})
+
+
 def test_a_query_writes_its_result(spark, example_folder, tmp_path):
     output = str(tmp_path / "result")
     main(["query", "branch_portfolio_view", example_folder, "--period", "202606", "--output", output], spark)

@@ -1,4 +1,4 @@
-"""The sketches against exact figures."""
+"""The estimates against exact figures."""
 
 import bisect
 from collections import Counter

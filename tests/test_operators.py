@@ -1,6 +1,7 @@
 """The generic operators against brute force."""
 
 import itertools
+import math
 import random
 import statistics
 
@@ -10,8 +11,8 @@ from hypothesis import strategies as st
 
 from lendmart.operators.columns import MissingColumns, cast_to, map_columns, trim_padding
 from lendmart.operators.components import connected_components
-from lendmart.operators.ordering import exact_median, keep_greatest, with_next, with_rank
-from lendmart.schemas import INT, LONG, TEXT, declare
+from lendmart.operators.ordering import exact_median, keep_greatest, weighted_quantiles, with_next, with_rank
+from lendmart.schemas import INT, LONG, TEXT, declare, extend
 from tests.support import bag, frame, session_settings, tuples
 
 PAIRS = declare(key=TEXT, value=LONG)
@@ -90,6 +91,19 @@ def test_rank_and_median(spark, pairs):
     assert medians == {key: statistics.median(values) for key, values in grouped.items()}
 
 
+@FEW_EXAMPLES
+@given(st.lists(st.tuples(KEYS, st.integers(-12, 12), st.integers(1, 50)), min_size=10))
+def test_weighted_quantiles(spark, triples):
+    rows = frame(spark, extend(PAIRS, weight=LONG), triples)
+    found = weighted_quantiles(rows, ["key"], "value", "weight", {"half": 0.5, "most": 0.875}, block_width=5)
+    grouped = values_by_key((key, value) for key, value, weight in triples for _ in range(weight))
+    expected = [
+        (key, len(values), *[sorted(values)[math.ceil(share * len(values)) - 1] for share in (0.5, 0.875)])
+        for key, values in grouped.items()
+    ]
+    assert bag(found) == bag(expected)
+
+
 def test_components_of_long_chains_stars_and_cycles(spark):
     shuffled = random.Random(1).sample(range(1000, 1600), 600)
     components = {

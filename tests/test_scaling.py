@@ -11,11 +11,18 @@ from lendmart import Ledger
 from lendmart.loads.monthly import ADVISOR_MAPPING, sync_database_month
 from lendmart.operators.joins import join_dimension, lookup_table, salted_join
 from lendmart.operators.ordering import keep_greatest
-from lendmart.plans.disbursements import daily_disbursements, disbursement_detail, disbursement_subtotals
+from lendmart.plans.disbursements import (
+    daily_disbursements,
+    disbursement_detail,
+    disbursement_subtotals,
+    latest_disbursements,
+)
+from lendmart.plans.estimates import loan_size_quantiles
 from lendmart.plans.loans import loan_assignment_history, loan_month_snapshot
 from lendmart.plans.portfolio import branch_portfolio, portfolio_detail, portfolio_movement
 from lendmart.quality.coverage import disbursement_exclusions, late_disbursements
 from lendmart.quality.keys import snapshot_gaps
+from lendmart.risk.networks import handover_networks
 from lendmart.risk.transitions import loan_states
 from lendmart.schemas import ADVISOR_MART
 from lendmart.session import shared_folder
@@ -70,7 +77,8 @@ def test_a_portfolio_reads_one_month_and_three_columns(example, capsys):
 def test_only_the_month_is_fetched_from_a_database(spark, capsys):
     source, plans = Database.embedded(spark), []
     source.create_table("portfolio", ADVISOR_MART, text_length=20)
-    target = SimpleNamespace(name="mart", replace_slice=lambda rows, _: plans.append(plan_of(rows, capsys)))
+    target = SimpleNamespace(name="mart", slice_column="period")
+    target.replace_slice = lambda rows, value: plans.append(plan_of(rows, capsys))
     sync_database_month(source, "portfolio", target, PERIOD, ADVISOR_MAPPING)
     assert "*EqualTo(period,202607)" in plans[0]
 
@@ -162,6 +170,10 @@ def test_copies_on_every_side_are_multiplied_not_paired(example):
     assert tuples(disbursement_subtotals(ledger).where("rolled_up = 7").select("loan_count")) == [(loans,)]
     june = branch_portfolio(ledger.in_periods(["202606"]))
     assert tuples(june.select("opening_portfolio")) == [(800 * copies**4,)]
+    sizes = loan_size_quantiles(ledger).where("branch_id = '10'")
+    assert tuples(sizes.select("amount_count", "p90")) == [(2 * copies**4, 1000)]
+    assert bag(latest_disbursements(ledger).where("scope = 'all'"), "note_id") == {("2",): 10}
+    assert handover_networks(ledger).count() == 4
 
 
 def test_a_cluster_must_name_its_shared_folder():
