@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.forecasting.rhythm import OUTLIER_SURPRISE, fill_calendar, poisson_residual, with_rhythm
 from lendmart.functions.money import or_zero, total
+from lendmart.functions.periods import month_of
 from lendmart.plans.disbursements import disbursement_totals
 from lendmart.schemas import LOAN_KEY
 from lendmart.session import materialise
@@ -27,13 +30,18 @@ def unusual_branch_days(ledger: Ledger) -> DataFrame:
     - 'doubled_load': most of the day's loans are counted twice.
     - 'volume_spike': far more loans than expected, and they are different loans.
     - 'mistyped_amount': the day's largest loan is out of all proportion for the branch.
+    - 'mistyped_date': the day lies more than a year away from the bulk of all lending.
 
     ``lender_idle`` marks the days on which no branch lent although many loans were expected: either
     the whole feed stalled or it was a holiday. Such a day is listed even for a branch that is too
     small for its silence to stand out alone.
     """
     daily = materialise(_daily_statistics(ledger))
-    days = with_rhythm(fill_calendar(daily, daily.agg(F.max("business_date")).first()[0]), F.lit(True))
+    first, last = _lending_era(daily)
+    in_era = F.col("business_date").between(first, last)
+    days = with_rhythm(fill_calendar(daily, first, last), in_era)
+    for name in ("expected", "surprise"):
+        days = days.withColumn(name, F.when(in_era, F.col(name)).otherwise(0))
 
     branch = Window.partitionBy("branch_id")
     mean_log, mean_square = (
@@ -61,6 +69,7 @@ def unusual_branch_days(ledger: Ledger) -> DataFrame:
         _finding("doubled_load", doubled, "loan_count", "distinct_loans"),
         _finding("volume_spike", (surprise >= OUTLIER_SURPRISE) & ~doubled, "loan_count", "expected"),
         _finding("mistyped_amount", F.col("mistyped"), "largest", "usual_amount"),
+        _finding("mistyped_date", ~in_era, "loan_count", "expected"),
     )
     return days.select(
         "branch_id",
@@ -72,6 +81,21 @@ def unusual_branch_days(ledger: Ledger) -> DataFrame:
     )
 
 
+def _lending_era(daily: DataFrame) -> tuple[date, date]:
+    """The first and last day of the busiest stretch of months that has no gap of over a year."""
+    months = daily.groupBy(month_of("business_date")).agg(
+        F.sum("loan_count"), F.min("business_date"), F.max("business_date")
+    )
+    eras, previous = [], None
+    for month, loans, first, last in sorted(months.collect()):
+        if previous is not None and month - previous <= 12:
+            earlier_loans, first, _ = eras.pop()
+            loans += earlier_loans
+        eras.append((loans, first, last))
+        previous = month
+    return max(eras)[1:] if eras else (date.today(), date.today())
+
+
 def _finding(name: str, applies: Column, observed: str, expected: str) -> Column:
     return F.when(
         applies,

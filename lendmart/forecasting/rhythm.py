@@ -41,17 +41,15 @@ class ForecastError:
     baseline: float
 
 
-def fill_calendar(daily: DataFrame, last_day: date | None) -> DataFrame:
-    """Give each branch a row for every day from its ``first_day`` on, with no loans if it had none."""
-    last = F.lit(last_day).cast("date")
-    return (
+def fill_calendar(daily: DataFrame, first: date, last: date) -> DataFrame:
+    """Add each branch's days without loans from ``first``, or its own first day, through ``last``."""
+    calendar = (
         daily.groupBy(_BRANCH)
-        .agg(F.min("business_date").alias("first_day"))
-        .where(F.col("first_day") <= last)
-        .withColumn("business_date", F.explode(F.sequence("first_day", last)))
-        .join(daily, [_BRANCH, "business_date"], "left")
-        .fillna({"loan_count": 0})
+        .agg(F.greatest(F.min("business_date"), F.lit(first)).alias("start"))
+        .where(F.col("start") <= last)
+        .select(_BRANCH, F.explode(F.sequence("start", F.lit(last))).alias("business_date"))
     )
+    return calendar.join(daily, [_BRANCH, "business_date"], "full").fillna({"loan_count": 0})
 
 
 def with_rhythm(days: DataFrame, learn_from: Column) -> DataFrame:
@@ -107,14 +105,15 @@ def forecast_month(ledger: Ledger, period: str, history_days: int = 364) -> Data
     previous, first, following = (period_start(period, months) for months in (-1, 0, 1))
     so_far = ledger.where(F.col("granted_at") < local_time(following), "loans", "balances")
     daily = disbursement_totals(so_far, [_BRANCH, "business_date"]).dropna(subset=[_BRANCH])
-    days = fill_calendar(materialise(daily), following - timedelta(days=1))
+    history_start = first - timedelta(days=history_days)
+    days = fill_calendar(materialise(daily), history_start, following - timedelta(days=1))
 
-    day = F.col("business_date")
-    history = (day < first) & (day >= first - timedelta(days=history_days))
+    day, branch = F.col("business_date"), Window.partitionBy(_BRANCH)
+    known = days.withColumn("since", F.min(day).over(branch)).where(F.col("since") < first)
     last_month = F.when((day >= previous) & (day < first), F.col("loan_count")).otherwise(0)
-    baseline = F.sum(last_month).over(Window.partitionBy(_BRANCH)) / (first - previous).days
+    baseline = F.sum(last_month).over(branch) / (first - previous).days
     forecast = materialise(
-        with_rhythm(days.where(F.col("first_day") < first), history)
+        with_rhythm(known, (day >= history_start) & (day < first))
         .select(
             _BRANCH,
             day,

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Collection, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +24,15 @@ from lendmart.sources.ledger import Ledger
 def granted_on(ledger: Ledger, days: Collection[date]) -> Ledger:
     """A ledger with only what the disbursements of ``days`` need.
 
-    The grant time is part of the loan's key, so one range prunes the scans of both large tables.
+    The grant time is part of the loan's key, so ranges of it prune the scans of both large tables.
+    Each month gets its own range, lest one stray day drag in all the time between.
     """
-    if not days:
-        return ledger.where(F.lit(False), "loans", "balances")
-    granted = F.col("granted_at")
-    first, end = min(days), max(days) + timedelta(days=1)
-    wanted = (granted >= local_time(first)) & (granted < local_time(end))
-    if len(set(days)) < (end - first).days:
+    granted, wanted = F.col("granted_at"), F.lit(False)
+    for _, of_month in itertools.groupby(sorted(days), lambda day: (day.year, day.month)):
+        month = list(of_month)
+        end = local_time(month[-1]) + F.expr("INTERVAL 1 DAY")
+        wanted |= (granted >= local_time(month[0])) & (granted < end)
+    if len(days) > 1:
         listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
         wanted &= F.expr(f"CAST(granted_at AS DATE) IN ({listed})")
     return ledger.in_periods(periods_of(days)).where(wanted, "loans", "balances")

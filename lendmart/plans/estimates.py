@@ -49,10 +49,12 @@ def loan_size_quantiles(ledger: Ledger) -> DataFrame:
     distinct amount can, and happen to make the figures exact.
     """
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    counted = times_counted(ledger, ["branch_id"]).withColumnRenamed("times", "amount_count")
-    loans = reported_loans(ledger).dropna(subset=["amount"]).join(counted, LOAN_KEY)
-    dated, group = loans.withColumn("period", period_of("granted_at")), ["period", "branch_id"]
-    return weighted_quantiles(dated, group, "amount", "amount_count", quantiles, AMOUNT_RANGE)
+    amounts = reported_loans(ledger).groupBy(*LOAN_KEY, "amount").count()
+    counted = amounts.join(times_counted(ledger, ["branch_id"]), LOAN_KEY).withColumns(
+        {"period": period_of("granted_at"), "amount_count": F.col("count") * F.col("times")}
+    )
+    group = ["period", "branch_id"]
+    return weighted_quantiles(counted, group, "amount", "amount_count", quantiles, AMOUNT_RANGE)
 
 
 def heavy_assignments(ledger: Ledger, share: float = 0.001) -> DataFrame:

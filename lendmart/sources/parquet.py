@@ -150,7 +150,12 @@ class ParquetTable:
         copy that was never swapped in and completes it.
         """
         self._finish_rewrites()
-        changed = self._arranged(change(self.read(partitions)), gather=True)
+        stored = set(self.partitions())
+        if partitions is not None:
+            stored &= set(map(str, partitions))
+        changed = self._arranged(change(self.read(stored)), gather=True)
+        if not stored:
+            return self._write(changed, self.path, "overwrite")
         with self._rewrites.working_folder() as saved:
             self._write(changed, saved.path, "append")
             saved.mark("_SAVED")

@@ -13,6 +13,7 @@ REPORT_DAY = date(2026, 7, 8)
 # Daylight saving in New York ends on 2 November 2025 and begins on 8 March 2026.
 DAYS = [date(2025, 8, 1), date(2025, 11, 1), date(2025, 12, 31), date(2026, 3, 7), date(2026, 3, 8)]
 DAYS += [date(2026, 5, 31), date(2026, 6, 15), date(2026, 6, 30), date(2026, 7, 1), date(2026, 7, 21)]
+MISTYPED_TIMES = [datetime(1900, 1, 1), datetime(9999, 12, 31, 23)]
 TIMES = [timedelta(hours=hours) for hours in (0, 2.5, 10, 11, 14, 18)] + [timedelta(1, microseconds=-1)]
 DELAYS = [timedelta(0)] * 4 + [timedelta(hours=hours) for hours in (-24, -1, 2, 24, 500)]
 DELAYS += [timedelta(1, microseconds=1), timedelta(-1, microseconds=-1)]
@@ -105,6 +106,10 @@ def _lending(dice):
                         due + dice.choice(DELAYS),
                     )
                 )
+    for granted in MISTYPED_TIMES:
+        key, recorded = ("A", granted, "1"), datetime(2026, 7, 2)
+        loans.append((*key, Decimal(10), "10", recorded))
+        balances += [(*key, f"{granted:%Y%m}", holder, Decimal(10), 0, recorded) for holder in range(6)]
     return {"loans": loans, "balances": balances}
 
 
