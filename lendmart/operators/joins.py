@@ -6,6 +6,7 @@ Every joined table may grow with the lender, so no side is broadcast unless its
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,6 +17,39 @@ from lendmart.session import materialise
 MAX_BROADCAST_BYTES = 64 << 20
 # Bounds the list of hot keys at 2,000 entries. Rarer keys are left to adaptive execution.
 _MIN_HOT_SHARE = 0.001
+SALT = "_salt"
+
+
+@dataclass(frozen=True)
+class Salting:
+    """Which keys of a join are hot, by their hash, and into how many ``ways`` each is split.
+
+    Both sides must store the ``keys`` in the same types.
+    """
+
+    keys: tuple[str, ...]
+    hot: tuple[int, ...] = ()
+    ways: int = 1
+
+    @classmethod
+    def detect(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
+        """Find, in one pass, the keys that would fill half a shuffle partition or more."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot = frequent_values(rows, F.xxhash64(*keys), max(0.5 / partitions, _MIN_HOT_SHARE))
+        return cls(tuple(keys), tuple(row.value for row in hot.collect()), 4 * partitions)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts."""
+        # The partition's number parts exact copies. Unlike a random salt, it survives a retried task.
+        mixed = F.xxhash64(*rows.columns, F.spark_partition_id())
+        return rows.withColumn(SALT, F.pmod(mixed, self._salts()).cast("int"))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row with every salt of its key."""
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
+
+    def _salts(self) -> Column:
+        return F.when(F.xxhash64(*self.keys).isin(list(self.hot)), self.ways).otherwise(1)
 
 
 def join_dimension(
@@ -54,18 +88,12 @@ def salted_join(
     Only the hot keys' rows of ``other`` are copied. They are found in one pass over ``rows``, or over
     ``key_sample``, a cheaper table with similar keys. A poor sample costs time but no rows.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
-    share = max(0.5 / partitions, _MIN_HOT_SHARE)
-    hot = frequent_values(rows if key_sample is None else key_sample, key, share).collect()
-    if not hot:
+    if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
+        raise ValueError(f"both sides must have the same types for {', '.join(keys)}")
+    salting = Salting.detect(rows if key_sample is None else key_sample, keys)
+    if not salting.hot:
         return rows.join(other, list(keys), how)
-    salts = F.when(key.isin([row.value for row in hot]), 4 * partitions).otherwise(1)
-    # The partition's number parts exact copies. Unlike a random salt, it is the same in a retried task.
-    spread = F.xxhash64(*rows.columns, F.spark_partition_id())
-    salted = rows.withColumn("_salt", F.pmod(spread, salts).cast("int"))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salting.spread(rows).join(salting.copy(other), [*keys, SALT], how).drop(SALT)
 
 
 def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendmart.functions.periods import local_time, to_instant
 from lendmart.operators.columns import all_filled, stack, trim_padding
+from lendmart.operators.joins import SALT, Salting
 from lendmart.plans.disbursements import grant_month_rows
 from lendmart.schemas import LOAN, LOAN_KEY, LOCAL_TIME, LONG, MONEY, extend
 from lendmart.sources.parquet import Layout, ParquetTable
@@ -47,9 +48,9 @@ class MatchStream:
         window_hours: How long before or after its loan a balance may be recorded.
         disorder: How far out of ``recorded_at`` order a feed may deliver. Rows leave the join's
             state once they are older than the window plus this.
-        lanes: The number of tasks over which the copies of one loan are spread. Every lane keeps
-            its own copy of the balances, so raise it only for a feed that repeats loans massively.
-            It must stay the same for as long as ``folder`` is used.
+        salting: The loans that the feed repeats so often that their copies must be spread over many
+            tasks; ``Salting.detect`` finds them in past loans. It must stay the same for as long as
+            ``folder`` is used.
     """
 
     def __init__(
@@ -58,12 +59,12 @@ class MatchStream:
         folder: str,
         window_hours: int = 24,
         disorder: str = "1 hour",
-        lanes: int = 1,
+        salting: Salting | None = None,
     ) -> None:
         self.folder = folder
         self.window_hours = window_hours
         self.disorder = disorder
-        self.lanes = lanes
+        self.salting = salting or Salting(tuple(LOAN_KEY))
         self.matches = ParquetTable(spark, f"{folder}/matches", MATCHES, Layout("batch_id"))
 
     def start(self, loans: DataFrame, balances: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -103,15 +104,13 @@ class MatchStream:
 
     def _join(self, loans: DataFrame, balances: DataFrame) -> DataFrame:
         loans = _loan_side(loans)
-        lane = F.pmod(F.hash("amount", "loan_recorded_at", F.spark_partition_id()), F.lit(self.lanes))
-        named = loans.where(all_filled(LOAN_KEY)).withColumn("lane", lane)
-        firsts = grant_month_rows(trim_padding(balances)).select(
-            *[F.col(name).alias(f"balance_{name}") for name in (*LOAN_KEY, "recorded_at")],
+        named = self.salting.spread(loans.where(all_filled(LOAN_KEY)))
+        firsts = self.salting.copy(grant_month_rows(trim_padding(balances))).select(
+            *[F.col(name).alias(f"balance_{name}") for name in (*LOAN_KEY, SALT, "recorded_at")],
             "assignment_id",
-            F.explode(F.lit(list(range(self.lanes)))).alias("balance_lane"),
         )
         is_match = [
-            *[F.col(name) == F.col(f"balance_{name}") for name in (*LOAN_KEY, "lane")],
+            *[F.col(name) == F.col(f"balance_{name}") for name in (*LOAN_KEY, SALT)],
             _within("balance_recorded_at", "loan_recorded_at", self.window_hours),
             _within("balance_time", "loan_time", self.window_hours + _SLACK_HOURS),
         ]

@@ -124,6 +124,11 @@ def test_salting_spreads_a_key_with_a_third_of_the_rows(spark, as_if_large, payl
     assert sum(task_sizes) == 60_000 and max(task_sizes) < 5000
 
 
+def test_salting_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(ValueError, match="same types"):
+        salted_join(spark.range(9), spark.range(9).selectExpr("int(id) AS id"), ["id"])
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_dimension_is_broadcast_only_if_it_measures_small(spark, capsys, how):
     facts = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")

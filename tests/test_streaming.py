@@ -7,13 +7,14 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lendmart.schemas import BALANCES, LOANS
+from lendmart.operators.joins import Salting
+from lendmart.schemas import BALANCES, LOAN_KEY, LOANS
 from lendmart.streaming.disbursements import DisbursementStream, GoalStream
 from lendmart.streaming.feeds import Feed
 from lendmart.streaming.matching import WAITING, MatchStream
 from lendmart.streaming.portfolio import PortfolioStream
 from lendmart.streaming.repeats import RepeatStream
-from tests.support import Lender, bag, frame, session_settings, tuples
+from tests.support import Lender, bag, data_files, frame, session_settings, tuples
 
 JULY = [datetime(2026, 7, day, 9) for day in range(1, 10)]
 
@@ -144,7 +145,7 @@ def test_a_waiting_loan_is_matched_or_flagged_by_a_later_run(spark, tmp_path, lo
     def deliver(loans, balances):
         loan_feed.deliver(loans_recorded(spark, loans))
         balance_feed.deliver(balances_recorded(spark, balances))
-        job = MatchStream(spark, str(tmp_path / "job"), lanes=3)
+        job = MatchStream(spark, str(tmp_path / "job"))
         job.catch_up(loan_feed, balance_feed)
         return verdicts(job)
 
@@ -157,6 +158,16 @@ def test_a_waiting_loan_is_matched_or_flagged_by_a_later_run(spark, tmp_path, lo
     assert deliver({}, {}) == settled
 
 
+def test_the_copies_of_a_hot_loan_are_matched_by_several_tasks(spark, tmp_path, loan_feed, balance_feed):
+    copies = [("A", JULY[0], "hot", Decimal(amount), "10", JULY[0]) for amount in range(200)]
+    loan_feed.deliver(frame(spark, LOANS, copies))
+    balance_feed.deliver(balances_recorded(spark, {"hot": JULY[0]}))
+    job = MatchStream(spark, str(tmp_path / "job"), salting=Salting.detect(loan_feed.delivered(), LOAN_KEY))
+    job.catch_up(loan_feed, balance_feed)
+    assert bag(job.matches.read(), "amount", "assignment_id") == bag([(amount, 7) for amount in range(200)])
+    assert len(data_files(job.matches.path)) > 1
+
+
 def test_a_backlog_needs_no_order_but_a_row_behind_it_is_reported(spark, tmp_path, loan_feed, balance_feed):
     for day in (9, 7, 5, 1):
         loan_feed.deliver(loans_recorded(spark, {str(day): JULY[day - 1]}))
