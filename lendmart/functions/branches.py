@@ -13,10 +13,11 @@ from lendmart.policy import BranchRule
 def reporting_branch(code: str, user: str, rules: Sequence[BranchRule]) -> Column:
     """The branch of the first matching rule, else the stored code. Expects trimmed columns."""
     stored, user_id = F.col(code), F.col(user)
-    matches = [
-        F.when((stored == rule.code) & user_id.endswith(rule.suffix), rule.branch) for rule in rules
-    ]
-    return F.coalesce(*matches, stored)
+    pooled = []
+    for pool in dict.fromkeys(rule.code for rule in rules):
+        endings = [F.when(user_id.endswith(rule.suffix), rule.branch) for rule in rules if rule.code == pool]
+        pooled.append(F.when(stored == pool, F.coalesce(*endings)))
+    return F.coalesce(*pooled, stored)
 
 
 def branch_number(branch: str) -> Column:

@@ -1,4 +1,7 @@
-"""Reshaping columns on the way from a source to a target."""
+"""Reshaping columns on the way from a source to a target.
+
+Projections of whole tables are SQL text, which reaches the JVM in far fewer calls than ``Column``s.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 # Begins the error for a null in a required column. The column's name follows.
 UNUSABLE = "a row has no usable"
@@ -18,9 +21,13 @@ class MissingColumns(ValueError):
     """A mapping or a declared schema names columns that the data does not have."""
 
 
+def _quoted(name: str) -> str:
+    """Exactly this column name in SQL text, even if it contains dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _named(name: str) -> Column:
-    """The column of exactly this name, even if it contains dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_quoted(name))
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -33,8 +40,8 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
 
 def trim_padding(rows: DataFrame) -> DataFrame:
     """Strip trailing spaces from every string. Tabs and leading spaces are data and stay."""
-    strings = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: F.rtrim(_named(name)) for name in strings})
+    columns = [(_quoted(name), kind) for name, kind in rows.dtypes]
+    return rows.selectExpr([f"rtrim({c}) AS {c}" if kind == "string" else c for c, kind in columns])
 
 
 def map_columns(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -45,13 +52,14 @@ def map_columns(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     require_columns(rows, mapping)
     if len(set(mapping.values())) < len(mapping):
         raise ValueError(f"two columns are mapped to the same name in {dict(mapping)}")
-    return rows.select([_named(old).alias(new) for old, new in mapping.items()])
+    return rows.selectExpr([f"{_quoted(old)} AS {_quoted(new)}" for old, new in mapping.items()])
 
 
 def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
     """Pick the schema's columns by name and convert them to its types."""
     require_columns(rows, schema.names)
-    return rows.select([_named(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    columns = [(_quoted(field.name), field.dataType.simpleString()) for field in schema]
+    return rows.selectExpr([f"CAST({c} AS {kind}) AS {c}" for c, kind in columns])
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
