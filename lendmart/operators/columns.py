@@ -21,13 +21,13 @@ class MissingColumns(ValueError):
     """A mapping or a declared schema names columns that the data does not have."""
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
     """Exactly this column name in SQL text, even if it contains dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def _named(name: str) -> Column:
-    return F.col(_quoted(name))
+    return F.col(quoted(name))
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -40,7 +40,7 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
 
 def trim_padding(rows: DataFrame) -> DataFrame:
     """Strip trailing spaces from every string. Tabs and leading spaces are data and stay."""
-    columns = [(_quoted(name), kind) for name, kind in rows.dtypes]
+    columns = [(quoted(name), kind) for name, kind in rows.dtypes]
     return rows.selectExpr([f"rtrim({c}) AS {c}" if kind == "string" else c for c, kind in columns])
 
 
@@ -52,13 +52,13 @@ def map_columns(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     require_columns(rows, mapping)
     if len(set(mapping.values())) < len(mapping):
         raise ValueError(f"two columns are mapped to the same name in {dict(mapping)}")
-    return rows.selectExpr([f"{_quoted(old)} AS {_quoted(new)}" for old, new in mapping.items()])
+    return rows.selectExpr([f"{quoted(old)} AS {quoted(new)}" for old, new in mapping.items()])
 
 
 def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
     """Pick the schema's columns by name and convert them to its types."""
     require_columns(rows, schema.names)
-    columns = [(_quoted(field.name), field.dataType.simpleString()) for field in schema]
+    columns = [(quoted(field.name), field.dataType.simpleString()) for field in schema]
     return rows.selectExpr([f"CAST({c} AS {kind}) AS {c}" for c, kind in columns])
 
 

@@ -5,19 +5,22 @@ Every joined table may grow with the lender, so no side is broadcast unless its
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from lendmart.operators.columns import quoted
 from lendmart.operators.frequent import frequent_values
 from lendmart.session import materialise
 
 MAX_BROADCAST_BYTES = 64 << 20
 # Bounds the list of hot keys at 2,000 entries. Rarer keys are left to adaptive execution.
 _MIN_HOT_SHARE = 0.001
-SALT = "_salt"
+SALT = "_lendmart_join_salt"
 
 
 @dataclass(frozen=True)
@@ -40,8 +43,9 @@ class Salting:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts."""
+        hashable = [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
         # The partition's number parts exact copies. Unlike a random salt, it survives a retried task.
-        mixed = F.xxhash64(*rows.columns, F.spark_partition_id())
+        mixed = F.xxhash64(*hashable, F.spark_partition_id())
         return rows.withColumn(SALT, F.pmod(mixed, self._salts()).cast("int"))
 
     def copy(self, rows: DataFrame) -> DataFrame:
@@ -52,6 +56,21 @@ class Salting:
         return F.when(F.xxhash64(*self.keys).isin(list(self.hot)), self.ways).otherwise(1)
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the bytes that the SQL ``value`` takes in a row."""
+    match kind:
+        case StringType() | BinaryType():
+            return f"16L + coalesce(octet_length({value}), 0)"
+        case StructType():
+            return " + ".join(["16L", *(_bytes_of(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)])
+        case ArrayType():
+            return f"coalesce(aggregate({value}, 24L, (n, x) -> n + {_bytes_of('x', kind.elementType)}), 8)"
+        case MapType():
+            sides = ("map_keys", kind.keyType), ("map_values", kind.valueType)
+            return " + ".join(_bytes_of(f"{side}({value})", ArrayType(item)) for side, item in sides)
+    return "8L"
+
+
 def join_dimension(
     facts: DataFrame,
     dimension: DataFrame,
@@ -60,17 +79,16 @@ def join_dimension(
     key_sample: DataFrame | None = None,
     max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner or left join of many facts to a flat, computed dimension.
+    """Inner or left join of many facts to a computed dimension.
 
     Spark cannot estimate the result of joins. By the time that it sees how small one is, it has begun
     to shuffle the facts. So the dimension is computed and measured first, and broadcast if it has at
     most ``max_bytes``. If it has more, or the session forbids broadcasts, this is a :func:`salted_join`.
     """
     if not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        texts = [name for name, kind in dimension.dtypes if kind == "string"]
-        row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (1 + len(dimension.columns) + len(texts))
+        row_bytes = " + ".join(["8", *(_bytes_of(quoted(f.name), f.dataType) for f in dimension.schema)])
         size = Observation()
-        dimension = materialise(dimension.observe(size, F.sum(row_bytes).alias("bytes")))
+        dimension = materialise(dimension.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
         if (size.get["bytes"] or 0) <= max_bytes:
             return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, how, key_sample)
