@@ -91,7 +91,7 @@ def run_loads(settings: Settings, options: argparse.Namespace) -> list[Outcome]:
         case "monthly":
             outcomes = monthly.sync_portfolios(ledger, marts, period)
         case "copy-month":
-            outcomes = [load.sync(period) for load in settings.copies]
+            outcomes = [copy(period) for copy in settings.copies]
         case "reload-late":
             outcomes = daily.reload_late_days(ledger, marts.daily, journal)
         case "backfill":

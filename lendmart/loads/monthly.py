@@ -17,6 +17,7 @@ from lendmart.session import local_frame, materialise
 from lendmart.sources.jdbc import Database
 from lendmart.sources.ledger import Ledger
 from lendmart.sources.marts import Marts
+from lendmart.sources.slices import Months
 from lendmart.sources.table import SlicedTable
 
 # From the columns of each portfolio report to those of its mart. The advisor mart stores no branch,
@@ -39,6 +40,13 @@ ADVISOR_MAPPING = {
 Source = DataFrame | Callable[[], DataFrame]
 
 
+def _period_column(target: SlicedTable, mapping: Mapping[str, str]) -> str:
+    for old, new in mapping.items():
+        if new == target.slice_column:
+            return old
+    raise ValueError(f"no column is mapped to {target.slice_column}")
+
+
 def sync_month(source: Source, target: SlicedTable, period: str, mapping: Mapping[str, str]) -> Outcome:
     """Copy one month of ``source`` through an ordered column mapping and replace it in ``target``.
 
@@ -50,10 +58,7 @@ def sync_month(source: Source, target: SlicedTable, period: str, mapping: Mappin
 
     def extract() -> DataFrame:
         rows = source if isinstance(source, DataFrame) else source()
-        period_column = next((old for old, new in mapping.items() if new == target.slice_column), None)
-        if period_column is None:
-            raise ValueError(f"no column is mapped to {target.slice_column}")
-        month = rows.where(F.col(period_column) == period)
+        month = rows.where(F.col(_period_column(target, mapping)) == period)
         try:
             return map_columns(month, mapping)
         except MissingColumns:
@@ -73,7 +78,11 @@ def sync_database_month(
     split_column: str | None = None,
 ) -> Outcome:
     """:func:`sync_month` from a database view, of which only that month's mapped columns are fetched."""
-    return sync_month(lambda: source.read_table(view, split_column), target, period, mapping)
+
+    def month() -> DataFrame:
+        return source.read_table(view, split_column, [Months(_period_column(target, mapping), [period])])
+
+    return sync_month(month, target, period, mapping)
 
 
 def sync_branch_portfolio(

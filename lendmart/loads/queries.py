@@ -191,7 +191,7 @@ def land_balances(spark: SparkSession, folder: str) -> DataFrame:
     """The balances as landed: usable rows stored by month, and the rest with a reason."""
     accepted = ParquetTable.scratch(spark, "balances", BALANCES, landing.BY_VALID_PERIOD)
     quarantine = ParquetTable.scratch(spark, "rejected_balances", landing.REJECTED_BALANCES)
-    landing.land_balances(read_table(spark, folder, "balances", verify=True), accepted, quarantine)
+    landing.land_balances(read_table(spark, folder, "balances"), accepted, quarantine)
     return stack([accepted.read(), quarantine.read()])
 
 

@@ -6,7 +6,7 @@ Every joined table may grow with the lender, so no side is broadcast unless its
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -76,7 +76,7 @@ def join_dimension(
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    key_sample: DataFrame | None = None,
+    key_sample: Callable[[], DataFrame] | None = None,
     max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Inner or left join of many facts to a computed dimension.
@@ -99,21 +99,28 @@ def salted_join(
     other: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    key_sample: DataFrame | None = None,
+    key_sample: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Inner or left join that spreads each hot key of ``rows`` over all shuffle partitions.
 
     Only the hot keys' rows of ``other`` are copied. They are found in one pass over ``rows``, or over
-    ``key_sample``, a cheaper table with similar keys. A poor sample costs time but no rows.
+    the cheaper table with similar keys that ``key_sample`` opens. A poor sample costs time but no rows.
     """
     if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
         raise ValueError(f"both sides must have the same types for {', '.join(keys)}")
-    salting = Salting.detect(rows if key_sample is None else key_sample, keys)
+    salting = Salting.detect(rows if key_sample is None else key_sample(), keys)
     if not salting.hot:
         return rows.join(other, list(keys), how)
     return salting.spread(rows).join(salting.copy(other), [*keys, SALT], how).drop(SALT)
 
 
+def doubly_salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join that spreads the hot keys of either side, and those hot in both over a grid."""
+    by_left, by_right, first = Salting.detect(left, keys), Salting.detect(right, keys), f"{SALT}_left"
+    left, right = (rows.withColumnRenamed(SALT, first) for rows in (by_left.spread(left), by_left.copy(right)))
+    return by_right.copy(left).join(by_right.spread(right), [*keys, first, SALT]).drop(first, SALT)
+
+
 def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate to one row per key, in a form that lets adaptive execution split a later join.
 

@@ -90,7 +90,7 @@ def advisor_weights(ledger: Ledger, by: Sequence[str], *, staffed: bool = False)
 
 def join_holders(facts: DataFrame, advisors: DataFrame, ledger: Ledger, how: str = "inner") -> DataFrame:
     """Join loan-level facts to a table of assignments. The ledger's balances tell which are busy."""
-    return join_dimension(facts, advisors, ["assignment_id"], how, key_sample=ledger.raw("balances"))
+    return join_dimension(facts, advisors, ["assignment_id"], how, key_sample=lambda: ledger.raw("balances"))
 
 
 def attribute_to_advisors(

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.branches import branch_number
 from lendmart.functions.money import or_zero, total
-from lendmart.functions.periods import local_time, period_of, periods_of
+from lendmart.functions.periods import period_of, periods_of
 from lendmart.operators.columns import stack
 from lendmart.operators.joins import join_dimension
 from lendmart.operators.ordering import keep_greatest
@@ -19,23 +18,20 @@ from lendmart.plans.advisors import advisor_weights, attribute_to_advisors, elig
 from lendmart.schemas import LOAN_KEY
 from lendmart.session import materialise
 from lendmart.sources.ledger import Ledger
+from lendmart.sources.slices import TICK, Days, Span
 
 
 def granted_on(ledger: Ledger, days: Collection[date]) -> Ledger:
     """A ledger with only what the disbursements of ``days`` need.
 
-    The grant time is part of the loan's key, so ranges of it prune the scans of both large tables.
-    Each month gets its own range, lest one stray day drag in all the time between.
+    The grant time is part of the loan's key, so the days are asked of both large tables.
     """
-    granted, wanted = F.col("granted_at"), F.lit(False)
-    for _, of_month in itertools.groupby(sorted(days), lambda day: (day.year, day.month)):
-        month = list(of_month)
-        end = local_time(month[-1]) + F.expr("INTERVAL 1 DAY")
-        wanted |= (granted >= local_time(month[0])) & (granted < end)
-    if len(days) > 1:
-        listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
-        wanted &= F.expr(f"CAST(granted_at AS DATE) IN ({listed})")
-    return ledger.in_periods(periods_of(days)).where(wanted, "loans", "balances")
+    return ledger.in_periods(periods_of(days)).sliced(Days("granted_at", days), "loans", "balances")
+
+
+def granted_before(ledger: Ledger, day: date) -> Ledger:
+    """A ledger with only the loans granted before ``day``, and their balances."""
+    return ledger.sliced(Span("granted_at", last=datetime.combine(day, time()) - TICK), "loans", "balances")
 
 
 def is_reported_product(ledger: Ledger) -> Column:

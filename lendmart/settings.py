@@ -7,16 +7,18 @@ from __future__ import annotations
 
 import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.functions.periods import check_period
 from lendmart.loads.journal import Journal
-from lendmart.loads.monthly import MonthlyLoad
+from lendmart.loads.monthly import sync_database_month, sync_month
+from lendmart.loads.outcomes import Outcome
 from lendmart.policy import BranchRule, Policy
 from lendmart.session import scratch_folder
 from lendmart.sources.jdbc import Database
@@ -40,7 +42,7 @@ class Settings:
     ledger: Ledger
     marts: Marts
     journal: Journal
-    copies: tuple[MonthlyLoad, ...] = ()
+    copies: tuple[Callable[[str], Outcome], ...] = ()
     period: str | None = None
     time_zone: str | None = None
 
@@ -76,7 +78,7 @@ def dry_run(spark: SparkSession, folder: str, *copied: str, period: str | None =
         spark,
         {
             "period": period,
-            "source": {"folder": folder, "verify": False},
+            "source": {"folder": folder},
             "marts": {"folder": scratch},
             "journal": {"folder": f"{scratch}/journal"},
         },
@@ -102,16 +104,16 @@ def _ledger(spark: SparkSession, section: Section, policy: Policy) -> Ledger:
     return Ledger.from_catalog(spark, _tables(section), policy)
 
 
-def _copy(spark: SparkSession, source: Section, marts: Marts, section: Section) -> MonthlyLoad:
-    def read_view() -> DataFrame:
-        if "folder" in source:
-            return spark.read.parquet(f"{source['folder']}/{section['view']}.parquet")
-        if "url" in source:
-            return _database(spark, source).read_table(section["view"], section.get("split_column"))
-        return spark.table(section["view"])
-
+def _copy(spark: SparkSession, source: Section, marts: Marts, section: Section) -> Callable[[str], Outcome]:
+    view, mapping = section["view"], section["mapping"]
     mart = {"branch_mart": marts.branch, "advisor_mart": marts.advisor}[section["mart"]]
-    return MonthlyLoad(read_view, mart, section["mapping"])
+    if "folder" in source:
+        read_view = partial(spark.read.parquet, f"{source['folder']}/{view}.parquet")
+        return partial(sync_month, read_view, mart, mapping=mapping)
+    if "url" in source:
+        options = {"mapping": mapping, "split_column": section.get("split_column")}
+        return partial(sync_database_month, _database(spark, source), view, mart, **options)
+    return partial(sync_month, partial(spark.table, view), mart, mapping=mapping)
 
 
 def _marts(spark: SparkSession, section: Section) -> Marts:

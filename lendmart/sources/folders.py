@@ -5,10 +5,33 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cache, cached_property
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+_HADOOP = "org.apache.hadoop.fs."
+
+
+@cache
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def stored_columns(rows: DataFrame) -> list[str] | None:
+    """The columns in the footer of one Parquet file behind ``rows``, or ``None`` if there is no file.
+
+    Schema inference reads the same footer, but starts a job to do so.
+    """
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if not len(files):
+        return None
+    path = java_class(spark, _HADOOP + "Path")(java_class(spark, "java.net.URI")(files[0]))
+    converter = java_class(spark, "org.apache.parquet.format.converter.ParquetMetadataConverter")
+    reader = java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path, converter.SKIP_ROW_GROUPS)
+    schema = footer.getFileMetaData().getSchema()
+    return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
 
 
 class Folder:
@@ -24,11 +47,17 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the folder's entries, or of those that match a glob pattern."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
+        entries = self._system.listStatus(self._location, java_class(self._spark, _HADOOP + "GlobFilter")(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def copy_to(self, target: Folder) -> None:
+        """Copy a small folder through this process, which is quicker than starting a job for it."""
+        copy = java_class(self._spark, _HADOOP + "FileUtil").copy
+        copy(self._system, self._location, self._system, target._location, False, self._system.getConf())
 
     def mark(self, name: str) -> None:
         """Leave an empty file of this name in the folder."""
@@ -44,7 +73,7 @@ class Folder:
 
     @cached_property
     def _location(self) -> JavaObject:
-        return self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return java_class(self._spark, _HADOOP + "Path")(self.path)
 
     @cached_property
     def _system(self) -> JavaObject:

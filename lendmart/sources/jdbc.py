@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lendmart.functions.periods import to_instant, to_local_time
-from lendmart.operators.columns import cast_to, conform, map_columns, require_value, stack
+from lendmart.operators.columns import cast_to, conform, map_columns, require_columns, require_value, stack
 from lendmart.session import local_frame, materialise, runs_in_one_process, scratch_folder
 from lendmart.sources.folders import Folder
+from lendmart.sources.slices import Slice, jdbc_literal
 
 _ROW_ID = "lendmart_row_id"
 _DERBY_TEXT = "VARCHAR(32672)"
@@ -69,27 +71,24 @@ class Database:
 
         ``prefix`` takes a leading ``WITH`` clause for databases that refuse one in a subquery.
         """
-        reader = self.spark.read.option("query", sql)
-        result = self._load(reader.option("prepareQuery", prefix) if prefix else reader)
+        reader = self._reader().option("query", sql)
+        result = self._with_local_times((reader.option("prepareQuery", prefix) if prefix else reader).load())
         return result if schema is None else cast_to(result, schema)
 
-    def read_table(self, name: str, split_column: str | None = None) -> DataFrame:
+    def read_table(self, name: str, split_column: str | None = None, slices: Collection[Slice] = ()) -> DataFrame:
         """A table or view. Filters and column choices on the result are run by the database.
 
-        With ``split_column``, a large table is read over several connections, each of which takes
-        a range of that column with about the same number of rows.
+        ``slices`` go into every statement as conditions that may admit a few more rows. With
+        ``split_column``, many rows are read over several connections, each taking a range of that column.
         """
-        rows = self._load(self.spark.read.option("dbtable", quote_table(name)))
-        borders = self._range_borders(name, split_column) if split_column else []
-        if not borders:
-            return rows
-        column, kind = rows[split_column], rows.schema[split_column].dataType
-        ranges = []
-        for border in borders:
-            limit = F.lit(border).cast(kind)
-            ranges.append(rows.where(column.isNull() | (column < limit)))
-            rows = rows.where(column >= limit)
-        return stack([*ranges, rows])
+        source = quote_table(name)
+        rows = self._read(source)
+        if slices:
+            require_columns(rows, [part.column for part in slices])
+            conditions = [part.in_database(quote(part.column), rows.schema[part.column].dataType) for part in slices]
+            source = f"(SELECT * FROM {source} WHERE {' AND '.join(conditions)}) sliced"
+            rows = self._read(source)
+        return self._split(rows, source, split_column) if split_column else rows
 
     def count_rows(self, name: str) -> int:
         return int(self.read_query(f"SELECT COUNT(*) AS n FROM {quote_table(name)}").first()[0])
@@ -141,11 +140,15 @@ class Database:
         with self.transaction() as execute:
             execute(sql, *values)
 
-    def _load(self, reader: DataFrameReader) -> DataFrame:
-        zone = self._shifting_zone()
-        options = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": not zone, **self.properties}
-        rows = reader.format("jdbc").options(**options).load()
-        if zone:
+    def _reader(self) -> DataFrameReader:
+        options = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": not self._shifting_zone()}
+        return self.spark.read.format("jdbc").options(**{**options, **self.properties})
+
+    def _read(self, source: str, ranges: list[str] | None = None) -> DataFrame:
+        return self._with_local_times(self._reader().jdbc(self.url, source, predicates=ranges))
+
+    def _with_local_times(self, rows: DataFrame) -> DataFrame:
+        if zone := self._shifting_zone():
             times = [column for column, kind in rows.dtypes if kind == "timestamp"]
             rows = rows.withColumns({column: to_local_time(column, zone) for column in times})
         return rows
@@ -154,25 +157,43 @@ class Database:
         """The JVM's zone, unless it is UTC.
 
         For most databases Spark shifts local times by that zone's offset. They then travel as zoned
-        times instead, which is exact but keeps filters on them from reaching the database.
+        times instead, which is exact. Filters on them then reach the database only as slices.
         """
         zone = self.spark._jvm.java.time.ZoneId.systemDefault().normalized().getId()
         return None if zone == "Z" else zone
 
-    def _range_borders(self, name: str, column: str) -> list[str]:
-        """Values, in the database's own order, that cut the table into even parts."""
-        size = self.count_rows(name)
+    def _split(self, rows: DataFrame, source: str, split_column: str) -> DataFrame:
+        """Numbers and times are cut into equal ranges between their least and greatest, without a sort."""
+        require_columns(rows, [split_column])
+        column = quote(split_column)
+        extent = f"SELECT COUNT(*) AS n, MIN({column}) AS low, MAX({column}) AS high FROM {source}"
+        size, low, high = self.read_query(extent).first()
         parts = min(self.max_connections, math.ceil(size / self.rows_per_connection))
-        if parts < 2:
-            return []
+        if parts < 2 or low == high:
+            return rows
+        if isinstance(low, str):
+            places = [int(size) * part // parts for part in range(1, parts)]
+            return self._split_text(rows, source, split_column, places)
+        borders = [low + (high - low) * part // parts for part in range(1, parts)]
+        limits = [jdbc_literal(border) if isinstance(border, date) else str(border) for border in borders]
+        between = [f"{column} >= {start} AND {column} < {stop}" for start, stop in itertools.pairwise(limits)]
+        ranges = [f"{column} < {limits[0]} OR {column} IS NULL", *between, f"{column} >= {limits[-1]}"]
+        return self._read(source, ranges)
+
+    def _split_text(self, rows: DataFrame, source: str, split_column: str, places: list[int]) -> DataFrame:
+        """Only the database knows its order of texts, so it names the values at these places."""
         borders = stack(
             self.read_query(
-                f"SELECT {quote(column)} AS border FROM {quote_table(name)} ORDER BY 1 "
-                f"OFFSET {size * part // parts} ROWS FETCH NEXT 1 ROWS ONLY"
-            ).select(F.lit(part).alias("part"), F.col("border").cast("string"))
-            for part in range(1, parts)
+                f"SELECT {quote(split_column)} AS border FROM {source} ORDER BY 1 "
+                f"OFFSET {place} ROWS FETCH NEXT 1 ROWS ONLY"
+            ).select(F.lit(place).alias("place"), "border")
+            for place in places
         )
-        return [border for _, border in sorted(borders.collect()) if border is not None]
+        column, ranges = rows[split_column], []
+        for _, border in sorted(borders.dropna().collect()):
+            ranges.append(rows.where(column.isNull() | (column < border)))
+            rows = rows.where(column >= border)
+        return stack([*ranges, rows])
 
 
 @dataclass(frozen=True)

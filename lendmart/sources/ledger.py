@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendmart.functions.periods import check_period, local_time
 from lendmart.operators.columns import cast_to, map_columns, trim_padding
 from lendmart.policy import DEFAULT_POLICY, Policy
 from lendmart.schemas import TABLES
 from lendmart.sources.jdbc import Database
 from lendmart.sources.parquet import read_table
+from lendmart.sources.slices import HELPERS, TICK, Months, Slice, Span, within
+
+# The columns by which a database's growing tables are divided, unless the settings name others.
+_SPLIT_COLUMNS = {
+    "loans": "granted_at",
+    "balances": "granted_at",
+    "assignments": "assignment_id",
+    "users": "user_id",
+    "staff": "person_id",
+}
 
 
 @dataclass(frozen=True)
@@ -27,7 +34,8 @@ class StoredAs:
     Attributes:
         name: The table's qualified name there.
         columns: Stored column name for each declared one. A source table may leave out columns that
-            it lacks, and then serves only the jobs that do not need them.
+            it lacks, and then serves only the jobs that do not need them. It may also name the date
+            or month columns of :data:`~lendmart.sources.slices.HELPERS`.
         split_column: Stored column by which a large database read is divided.
     """
 
@@ -35,12 +43,23 @@ class StoredAs:
     columns: Mapping[str, str] | None = None
     split_column: str | None = None
 
-    def declared(self, rows: DataFrame, schema: StructType) -> DataFrame:
-        """The stored rows under the declared names and types."""
+    def stored_name(self, column: str | None) -> str | None:
+        """What a declared column is called there, or ``None`` if the table lacks it."""
+        return column if self.columns is None else self.columns.get(column)
+
+    def declared(self, rows: DataFrame, schema: StructType, slices: Collection[Slice] = ()) -> DataFrame:
+        """The stored rows of the slices, under the declared names and types."""
+        known = StructType(schema.fields + HELPERS.fields)
         if self.columns is None:
-            return cast_to(rows, schema)
-        renamed = map_columns(rows, {stored: name for name, stored in self.columns.items()})
-        return cast_to(renamed, StructType([schema[name] for name in self.columns]))
+            names = [name for name in known.names if name in schema.names or name in rows.columns]
+        else:
+            names = list(self.columns)
+            rows = map_columns(rows, {stored: name for name, stored in self.columns.items()})
+        return _without_helpers(cast_to(rows, StructType([known[name] for name in names])), slices)
+
+
+def _without_helpers(rows: DataFrame, slices: Collection[Slice]) -> DataFrame:
+    return within(rows, slices).drop(*HELPERS.names)
 
 
 @dataclass(frozen=True)
@@ -48,18 +67,23 @@ class Ledger:
     """The source tables together with the policy by which they are reported.
 
     Attributes:
-        raw: Opens a table by its declared name, values as stored. It is called for each use, so a
-            long-running job sees rows that arrive meanwhile.
+        scan: Takes a table's declared name and any number of slices, and gives those rows as stored.
+            It is called for each use, so a long-running job sees rows that arrive meanwhile.
     """
 
-    raw: Callable[[str], DataFrame]
+    scan: Callable[..., DataFrame]
     policy: Policy = DEFAULT_POLICY
 
+    @classmethod
+    def from_tables(cls, open_table: Callable[[str], DataFrame], policy: Policy = DEFAULT_POLICY) -> Ledger:
+        """Any DataFrames with the declared columns, which ``open_table`` gives by name."""
+        return cls(lambda name, *slices: _without_helpers(open_table(name), slices), policy)
+
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, verify: bool = False
+        cls, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, verify: bool = True
     ) -> Ledger:
-        """Tables stored as ``<folder>/<name>.parquet``. ``verify`` checks their columns."""
+        """Tables stored as ``<folder>/<name>.parquet``. ``verify`` demands all their declared columns."""
         return cls(partial(read_table, spark, folder, verify=verify), policy)
 
     @classmethod
@@ -68,11 +92,11 @@ class Ledger:
     ) -> Ledger:
         """Tables or views of Spark's catalog. Those not in ``tables`` keep their declared name."""
 
-        def read(name: str) -> DataFrame:
+        def scan(name: str, *slices: Slice) -> DataFrame:
             stored = tables.get(name, StoredAs(name))
-            return stored.declared(spark.table(stored.name), TABLES[name])
+            return stored.declared(spark.table(stored.name), TABLES[name], slices)
 
-        return cls(read, policy)
+        return cls(scan, policy)
 
     @classmethod
     def from_database(
@@ -80,11 +104,17 @@ class Ledger:
     ) -> Ledger:
         """Tables or views of a database. Those not in ``tables`` keep their declared name."""
 
-        def read(name: str) -> DataFrame:
+        def scan(name: str, *slices: Slice) -> DataFrame:
             stored = tables.get(name, StoredAs(name))
-            return stored.declared(database.read_table(stored.name, stored.split_column), TABLES[name])
+            split_column = stored.split_column or stored.stored_name(_SPLIT_COLUMNS.get(name))
+            there = [replace(part, column=stored.stored_name(part.column) or part.column) for part in slices]
+            return stored.declared(database.read_table(stored.name, split_column, there), TABLES[name], slices)
 
-        return cls(read, policy)
+        return cls(scan, policy)
+
+    def raw(self, name: str) -> DataFrame:
+        """A table with its values as stored."""
+        return self.scan(name)
 
     def table(self, name: str) -> DataFrame:
         """A table as the reports see it: its strings have lost their padding."""
@@ -92,27 +122,27 @@ class Ledger:
 
     def with_table(self, name: str, rows: DataFrame) -> Ledger:
         """A ledger in which ``rows`` stand in for one table."""
-        return replace(self, raw=lambda table: rows if table == name else self.raw(table))
+        return self._changed([name], lambda _, *slices: _without_helpers(rows, slices))
 
     def where(self, condition: Column, *names: str) -> Ledger:
         """A ledger whose named tables are filtered on their stored values, at the scan."""
+        return self._changed(names, lambda name, *slices: self.scan(name, *slices).where(condition))
 
-        def read(name: str) -> DataFrame:
-            return self.raw(name).where(condition) if name in names else self.raw(name)
-
-        return replace(self, raw=read)
+    def sliced(self, part: Slice, *names: str) -> Ledger:
+        """A ledger that asks its source for only one part of the named tables."""
+        return self._changed(names, lambda name, *slices: self.scan(name, part, *slices))
 
     def in_periods(self, periods: Collection[str]) -> Ledger:
-        """A ledger that holds only the balances of the given months.
-
-        A comparison of trimmed values cannot be pushed to a file or database. The prefix test can,
-        and lets the scan skip the other months.
-        """
-        stored = F.col("period")
-        prefixes = [stored.startswith(check_period(period)) for period in sorted(periods)]
-        may_match = reduce(operator.or_, prefixes, F.lit(False))
-        return self.where(may_match & F.rtrim(stored).isin(sorted(periods)), "balances")
+        """A ledger that holds only the balances of the given months."""
+        return self.sliced(Months("period", periods), "balances")
 
     def as_of(self, moment: datetime) -> Ledger:
         """A ledger that holds only the loans and balances that had arrived before ``moment``."""
-        return self.where(F.col("recorded_at") < local_time(moment), "loans", "balances")
+        return self.sliced(Span("recorded_at", last=moment - TICK), "loans", "balances")
+
+    def since(self, moment: datetime) -> Ledger:
+        """A ledger that holds only the loans and balances that arrived at ``moment`` or later."""
+        return self.sliced(Span("recorded_at", first=moment), "loans", "balances")
+
+    def _changed(self, names: Collection[str], scan: Callable[..., DataFrame]) -> Ledger:
+        return replace(self, scan=lambda name, *slices: (scan if name in names else self.scan)(name, *slices))

@@ -1,11 +1,14 @@
 """Parquet tables that are loaded by replacing whole partitions.
 
 Every replacement is a dynamic partition overwrite: tasks write to a staging area, and Spark swaps
-the finished partitions in only after all of them have succeeded. A table has one writer at a time.
+the finished partitions in only after all of them have succeeded. A process that dies in that swap can
+leave partitions missing. So the rows that must then stand are first saved beside the table, and the next
+write puts them in place. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -14,22 +17,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendmart.functions.periods import is_period, period_of
-from lendmart.operators.columns import conform, require_columns, require_value
+from lendmart.operators.columns import MissingColumns, conform, require_value
 from lendmart.schemas import TABLES
 from lendmart.session import local_frame, scratch_folder
-from lendmart.sources.folders import Folder
+from lendmart.sources.folders import Folder, stored_columns
+from lendmart.sources.slices import HELPERS, Slice, within
 
+log = logging.getLogger(__name__)
 
-def read_table(spark: SparkSession, folder: str, name: str, *, verify: bool = False) -> DataFrame:
-    """The table ``<folder>/<name>.parquet`` under its declared schema, values as stored.
+# Marks in a folder of saved rows: a partition that had none, all rows are saved, and they are no longer needed.
+_ABSENT, _SAVED, _APPLIED = "_ABSENT_", "_SAVED", "_APPLIED"
 
-    Parquet reads a declared column that the files lack as nulls. With ``verify``, which costs one
-    footer read, that raises ``MissingColumns`` instead.
+
+def read_table(spark: SparkSession, folder: str, name: str, *slices: Slice, verify: bool = True) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, or some slices of it, under its declared schema.
+
+    Parquet would read a column that the files lack as nulls. Here that raises ``MissingColumns``.
+    Without ``verify`` the column is left out, so that only the jobs which need it fail.
     """
-    path = f"{folder}/{name}.parquet"
-    if verify:
-        require_columns(spark.read.parquet(path), TABLES[name].names)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    path, declared = f"{folder}/{name}.parquet", TABLES[name]
+    rows = spark.read.schema(declared).parquet(path)
+    stored = stored_columns(rows) or declared.names
+    if not set(declared.names) <= set(stored):
+        # Inference also finds the columns that are partition folders.
+        stored = [column.lower() for column in spark.read.parquet(path).columns]
+    missing = [column for column in declared.names if column not in stored]
+    if missing and verify:
+        raise MissingColumns(f"missing columns: {', '.join(missing)}")
+    if helpers := [helper for helper in HELPERS if helper.name in stored]:
+        rows = spark.read.schema(StructType(declared.fields + helpers)).parquet(path)
+    kept = [column for column in declared.names if column not in missing]
+    return within(rows, slices) if rows.columns == kept else within(rows, slices).selectExpr(kept)
 
 
 @dataclass(frozen=True)
@@ -41,14 +59,12 @@ class Layout:
         derive: Computes the partition column, unless it is one of the table's own.
         stands_for: The table's column that a derived partition column mirrors.
         small: Whether a partition is always small enough for one task.
-        subfolders: Columns that divide each partition further, into the units that writes replace.
     """
 
     folder: str
     derive: Callable[[], Column] | None = None
     stands_for: str | None = None
     small: bool = False
-    subfolders: tuple[str, ...] = ()
 
 
 ONE_PARTITION = Layout("part", lambda: F.lit("all"))
@@ -87,7 +103,7 @@ class ParquetTable:
     def partitions(self) -> list[str]:
         """The values of the stored partitions, as text."""
         prefix = f"{self.layout.folder}="
-        return [name.removeprefix(prefix) for name in self._root.names() if name.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in self._root.names(f"{prefix}*")]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows belong to."""
@@ -107,26 +123,27 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add the rows and keep all that are stored."""
-        self._finish_rewrites()
+        self.recover()
         return self._write(self._arranged(rows), self.path, "append")
 
     def replace_slice(self, rows: DataFrame, value: object) -> int:
         """Let the rows replace the slice ``value``. A row of another slice fails the write."""
-        self._finish_rewrites()
+        self.recover()
         inside = require_value(conform(rows, self.schema), self.slice_column, value)
-        return self._write(self._filed(inside), self.path, "overwrite")
+        return self._replace(self._filed(inside), [str(value)])
 
     def replace_slices(self, rows: DataFrame) -> int:
-        """Replace every partition that occurs in the rows."""
-        self._finish_rewrites()
-        return self._write(self._arranged(rows, gather=True), self.path, "overwrite")
+        """Replace every partition that occurs in the rows, which are computed twice."""
+        self.recover()
+        return self._replace(self._arranged(rows, gather=True), self.partitions_of(conform(rows, self.schema)))
 
     def replace_all(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> int:
         """Make the rows the whole content of the table, or of the given partitions.
 
-        Partitions that get no rows are emptied last, so a failed job leaves the old content.
+        Partitions that get no rows are emptied last, so a failed job leaves the old content. Nothing is
+        saved against a dying process: this is for content that a rerun or a replayed batch computes again.
         """
-        self._finish_rewrites()
+        self.recover()
         covered = set(self.partitions() if partitions is None else map(str, partitions))
         seen = Observation()
         folders = F.collect_set(F.col(self.layout.folder).cast("string")).alias("folders")
@@ -149,10 +166,8 @@ class ParquetTable:
         dies during the swap, so they are first saved beside the table. The next write finds a saved
         copy that was never swapped in and completes it.
         """
-        self._finish_rewrites()
-        stored = set(self.partitions())
-        if partitions is not None:
-            stored &= set(map(str, partitions))
+        self.recover()
+        stored = self.partitions() if partitions is None else self._stored(partitions)
         changed = self._arranged(change(self.read(stored)), gather=True)
         if not stored:
             return self._write(changed, self.path, "overwrite")
@@ -161,21 +176,61 @@ class ParquetTable:
             saved.mark("_SAVED")
             return self._swap_in(saved)
 
-    def _finish_rewrites(self) -> None:
+    def recover(self) -> None:
+        """Undo a replacement, or finish a rewrite, that a dead process left. Every write does this first.
+
+        Saved rows are marked as applied last, so a recovery that dies in turn is simply repeated.
+        """
         for name in self._rewrites.names():
             saved = self._rewrites / name
-            if (saved / "_SAVED").exists() and not (saved / "_APPLIED").exists():
+            if (saved / _SAVED).exists() and not (saved / _APPLIED).exists():
+                log.warning("Recovered %d rows of %s after an unfinished write", self._swap_in(saved), self.name)
+
+    def _replace(self, filed: DataFrame, partitions: list[str]) -> int:
+        """Overwrite the partitions, keeping a copy of their old rows until that is committed."""
+        with self._rewrites.working_folder() as saved:
+            self._save(partitions, saved)
+            try:
+                written = self._write(filed, self.path, "overwrite")
+            except Exception as error:
+                failure = error
                 self._swap_in(saved)
+            else:
+                self._commit(saved)
+                return written
+        raise failure
+
+    def _save(self, partitions: list[str], saved: Folder) -> None:
+        stored = self._stored(partitions)
+        for value in set(partitions) - set(stored):
+            saved.mark(f"{_ABSENT}{value}")
+        if self.layout.small and len(stored) == 1:
+            (self._root / self._folder_name(stored[0])).copy_to(saved / self._folder_name(stored[0]))
+        elif stored:
+            self._write(self._filed(self.read(stored)), saved.path, "append")
+        saved.mark(_SAVED)
+
+    def _commit(self, saved: Folder) -> None:
+        saved.mark(_APPLIED)
 
     def _swap_in(self, saved: Folder) -> int:
         rows = self.spark.read.schema(self.schema).parquet(saved.path).select(self.schema.names)
         written = self._write(self._filed(rows), self.path, "overwrite")
-        saved.mark("_APPLIED")
+        self.clear(mark.removeprefix(_ABSENT) for mark in saved.names(f"{_ABSENT}*"))
+        saved.mark(_APPLIED)
         return written
 
+    def _folder_name(self, partition: str) -> str:
+        return f"{self.layout.folder}={partition}"
+
+    def _stored(self, partitions: Iterable[object]) -> list[str]:
+        """Those of the partitions that exist. Their values are days, months or numbers, so safe in a glob."""
+        wanted = ",".join(sorted(map(str, partitions)))
+        found = self._root.names(self._folder_name(f"{{{wanted}}}")) if wanted else []
+        return [name.partition("=")[2] for name in found]
+
     def _stored_paths(self, partitions: Iterable[object]) -> list[str]:
-        stored = sorted(set(self.partitions()) & set(map(str, partitions)))
-        return [f"{self.path}/{self.layout.folder}={value}" for value in stored]
+        return [f"{self.path}/{self._folder_name(value)}" for value in self._stored(partitions)]
 
     def _filed(self, rows: DataFrame) -> DataFrame:
         derive = self.layout.derive
@@ -200,7 +255,7 @@ class ParquetTable:
             filed.observe(written, F.count("*").alias("rows"))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.layout.folder, *self.layout.subfolders)
+            .partitionBy(self.layout.folder)
             .parquet(path)
         )
         return written.get["rows"]

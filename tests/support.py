@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -48,6 +49,23 @@ def data_files(folder) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def scanned_rows(rows, table: str) -> int:
+    """Compute the rows, and count those that the file scans of ``table`` had to produce for it."""
+
+    def count(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        if node.getClass().getSimpleName() == "FileSourceScanExec":
+            paths = node.relation().location().rootPaths().mkString("/ ") + "/"
+            return node.metrics().apply("numOutputRows").value() * bool(re.search(f"/{table}[./]", paths))
+        return sum(count(node.children().apply(place)) for place in range(node.children().size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
 def run_sql(folder: str, sql: str):
     """The DuckDB relation of a statement over the folder's tables."""
     connection = duckdb.connect()

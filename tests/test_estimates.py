@@ -72,6 +72,6 @@ def test_heavy_assignments_among_far_more_ids_than_the_sketch_holds(spark):
     # Just heavy enough at the start, thinly spread, and just too light at the end.
     holder = "CASE WHEN id < 400 THEN -1 WHEN id % 997 = 0 THEN -2 WHEN id > 399800 THEN -3 ELSE id END"
     balances = spark.range(0, 400_000, 1, 7).selectExpr(f"{holder} AS assignment_id")
-    rows = tuples(estimates.heavy_assignments(Ledger(lambda name: balances)))
+    rows = tuples(estimates.heavy_assignments(Ledger.from_tables(lambda name: balances)))
     assert {row[0] for row in rows} == {-1, -2}
     assert_heavy_hitters(rows, Counter(assignment for (assignment,) in tuples(balances)))

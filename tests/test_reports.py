@@ -70,8 +70,8 @@ def test_padding_every_string_changes_nothing(example):
         rows = example.raw(name)
         return rows.withColumns({c: F.concat(c, F.lit("  ")) for c, kind in rows.dtypes if kind == "string"})
 
-    assert bag(daily_disbursements(Ledger(padded), [DAY])) == bag(DAILY_ROWS)
-    assert bag(branch_portfolio(Ledger(padded).in_periods([PERIOD]))) == bag(BRANCH_ROWS)
+    assert bag(daily_disbursements(Ledger.from_tables(padded), [DAY])) == bag(DAILY_ROWS)
+    assert bag(branch_portfolio(Ledger.from_tables(padded).in_periods([PERIOD]))) == bag(BRANCH_ROWS)
 
 
 def test_catalog_tables_with_other_names_and_fewer_columns(spark, example):

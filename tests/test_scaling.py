@@ -168,7 +168,7 @@ def test_copies_on_every_side_are_multiplied_not_paired(example):
             return rows
         return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("copy")
 
-    ledger = Ledger(repeated)
+    ledger = Ledger.from_tables(repeated)
     loans = 7 * copies**4
     assert tuples(daily_disbursements(ledger, [date(2026, 7, 7)]).select("loan_count")) == [(copies**4,)]
     assert tuples(late_disbursements(ledger).agg(F.sum("loan_count"))) == [(loans,)]
