@@ -84,12 +84,11 @@ def month_to_date_progress(ledger: Ledger) -> DataFrame:
     )
 
 
-def goals_reached(ledger: Ledger) -> DataFrame:
-    """The goals whose number of loans has been reached, with the grant day that reached it."""
+def goals_reached(ledger: Ledger, daily: DataFrame) -> DataFrame:
+    """The goals whose number of loans the ``daily`` figures reach, with the grant day that reaches it."""
     reached_on = F.when(F.col("so_far") >= F.col("target_loans"), F.col("business_date"))
     return (
-        daily_disbursements(ledger)
-        .join(goals_by_branch_number(ledger), GOAL_KEY)
+        daily.join(goals_by_branch_number(ledger), GOAL_KEY)
         .withColumn("so_far", _month_so_far("loan_count"))
         .groupBy(*GOAL_KEY, "target_loans")
         .agg(F.min(reached_on).alias("reached_on"), F.sum("loan_count").alias("loan_count"))

@@ -74,8 +74,18 @@ def disbursement_detail(ledger: Ledger) -> DataFrame:
 
 
 def unplaced_disbursements(ledger: Ledger) -> DataFrame:
-    """The rows of :func:`disbursement_detail` whose branch is not a number. Each fails its day's load."""
-    return disbursement_detail(ledger).where(branch_number("branch_id").isNull())
+    """The loans whose branch is not a number, per advisor, with what they count for. Each fails its day's load.
+
+    The few faulty assignments pick their balances before any loan is shuffled. Copies are counted, not paired.
+    """
+    advisor = ["branch_id", "advisor_id"]
+    faulty = advisor_weights(ledger, advisor).where(branch_number("branch_id").isNull())
+    balances = grant_month_rows(ledger.table("balances")).select(*LOAN_KEY, "assignment_id")
+    holders = join_holders(balances, faulty, ledger).groupBy(*advisor, *LOAN_KEY).agg(F.sum("weight").alias("times"))
+    loans = join_dimension(reported_loans(ledger).select(*LOAN_KEY, "amount"), holders, LOAN_KEY)
+    return loans.groupBy(F.col("granted_at").cast("date").alias("business_date"), *advisor, *LOAN_KEY).agg(
+        F.sum("times").alias("loan_count"), total(F.col("amount") * F.col("times")).alias("loan_amount")
+    )
 
 
 def times_counted(ledger: Ledger, by: Sequence[str], **from_balance: Column) -> DataFrame:
@@ -87,22 +97,22 @@ def times_counted(ledger: Ledger, by: Sequence[str], **from_balance: Column) ->
     return attribute_to_advisors(balances, ledger, [*LOAN_KEY, *by, *from_balance], ["times"])
 
 
-def disbursement_totals(ledger: Ledger, by: Sequence[str]) -> DataFrame:
+def disbursement_totals(ledger: Ledger, by: Sequence[str], **per_loan: Column) -> DataFrame:
     """``loan_count`` and ``loan_amount`` of :func:`disbursement_detail` per ``by``.
 
-    ``by`` takes the detail's columns up to ``product_type``, and also ``branch_number`` and
-    ``largest_amount``, the greatest amount among a loan's copies.
+    ``by`` takes the detail's columns up to ``product_type``, and also ``branch_number``.
+    ``per_loan`` names aggregates over a loan's copies to tell apart as well.
     """
     loans = (
         reported_loans(ledger)
         .groupBy(*LOAN_KEY, *({"product_type"} & set(by)))
-        .agg(*count_and_amount(), F.max("amount").alias("largest_amount"))
+        .agg(*count_and_amount(), *[value.alias(name) for name, value in per_loan.items()])
     )
     holders = grant_month_rows(ledger.table("balances")).groupBy(*LOAN_KEY, "assignment_id").count()
     dates = {"business_date": F.col("granted_at").cast("date"), "period": period_of("granted_at")}
     measures = {name: F.col(name) * F.col("count") for name in ("loan_count", "loan_amount")}
     held = loans.join(holders, LOAN_KEY).withColumns(dates | measures)
-    totals = attribute_to_advisors(held, ledger, by, list(measures))
+    totals = attribute_to_advisors(held, ledger, [*by, *per_loan], list(measures))
     return totals.withColumn("loan_amount", or_zero("loan_amount"))
 
 

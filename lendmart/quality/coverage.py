@@ -13,6 +13,7 @@ from lendmart.operators.ordering import keep_greatest
 from lendmart.plans.advisors import (
     active_assignments,
     advisor_weights,
+    attribute_to_advisors,
     credit_groups,
     join_holders,
     user_accounts,
@@ -25,7 +26,6 @@ from lendmart.plans.disbursements import (
     reported_loans,
     times_counted,
 )
-from lendmart.plans.portfolio import portfolio_totals
 from lendmart.schemas import LOAN_KEY
 from lendmart.sources.ledger import Ledger
 
@@ -110,21 +110,18 @@ def superseded_balances(ledger: Ledger) -> DataFrame:
 
     The reports add up all rows of a loan and month. ``corrected`` counts only the last to arrive.
     """
-    by = ["period", "branch_id"]
-    balances = ledger.table("balances")
-    named = all_filled(LOAN_KEY)
-    latest = ["recorded_at", "balance", "assignment_id"]
-    last = keep_greatest(balances.where(named), [*LOAN_KEY, "period"], latest)
-    cleaned = ledger.with_table("balances", last.union(balances.where(~named)))
-    sides = [
-        portfolio_totals(source, by).withColumnRenamed("portfolio", name)
-        for name, source in (("reported", ledger), ("corrected", cleaned))
+    balances = ledger.table("balances").where(is_period("period"))
+    owed, named = F.col("balance") > 0, all_filled(LOAN_KEY)
+    last = keep_greatest(balances.where(named), [*LOAN_KEY, "period"], ["recorded_at", "balance", "assignment_id"])
+    facts = [
+        balances.where(owed).withColumns({"reported": F.col("balance"), "corrected": F.when(~named, F.col("balance"))}),
+        last.where(owed).withColumn("corrected", F.col("balance")),
     ]
-    return (
-        stack(sides)
-        .groupBy(by)
-        .agg(total("reported").alias("reported"), total("corrected").alias("corrected"))
-        .withColumn("overstated", or_zero(F.col("reported") - F.col("corrected")))
+    measures = ["reported", "corrected"]
+    totals = attribute_to_advisors(stack(facts), ledger, ["period", "branch_id"], measures, staffed=True)
+    reported, corrected = map(or_zero, measures)
+    return totals.withColumns(
+        {"reported": reported, "corrected": corrected, "overstated": or_zero(reported - corrected)}
     )
 
 

@@ -102,7 +102,9 @@ WHERE balance > 0 GROUP BY period, branch_id
 """
 
 UNPLACED_DISBURSEMENTS = f"""WITH {SHARED_RELATIONS}
-SELECT * EXCLUDE (branch_number) FROM disbursed WHERE branch_number IS NULL
+SELECT business_date, branch_id, advisor_id, account_id, granted_at, note_id, count(*) AS loan_count,
+       coalesce(sum(amount), 0)::DECIMAL(28, 2) AS loan_amount
+FROM disbursed WHERE branch_number IS NULL GROUP BY ALL
 """
 
 LATE_DISBURSEMENTS = f"""WITH {SHARED_RELATIONS},

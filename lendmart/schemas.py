@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
+FLAG = T.BooleanType()
 DATE = T.DateType()
 LOCAL_TIME = T.TimestampNTZType()
 MONEY = T.DecimalType(18, 2)
@@ -54,6 +55,7 @@ BRANCH_TARGETS = declare(
     remark=TEXT,
 )
 RUN_LOG = declare(line_id=LONG, log_name=TEXT, line=TEXT)
+HOLIDAYS = declare(holiday_date=DATE, holiday_name=TEXT)
 
 DAILY_MART = declare(
     business_date=DATE,
@@ -90,6 +92,8 @@ TABLES = {
     "blocked_users": BLOCKED_USERS,
     "branch_targets": BRANCH_TARGETS,
     "run_log": RUN_LOG,
+    "loan_feed": LOANS,
+    "holidays": HOLIDAYS,
     "daily_mart": DAILY_MART,
     "branch_mart": BRANCH_MART,
     "advisor_mart": ADVISOR_MART,

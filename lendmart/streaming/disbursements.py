@@ -2,37 +2,37 @@
 
 A batch's loans are stored, and the days on which they were granted are then recomputed from the
 stored loans. A stream-static join would scan every balance in every batch, and lose for good each
-loan whose balance row arrives after it. Here both scans are pruned to what the batch touches, no
-loan is too late, and one that lacks its balance counts the next time its day is touched.
+loan whose balance row arrives after it. Here a batch reads the stored loans of its own days and asks the
+ledger for those days' balances. No loan is too late, and one that lacks its balance counts the next time
+its day is touched.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendmart.functions.periods import periods_of
 from lendmart.goals.progress import goals_reached
 from lendmart.plans.disbursements import daily_disbursements, granted_on, unplaced_disbursements
-from lendmart.schemas import DAILY_MART, DATE, INT, LOAN, LOANS, LONG, MONEY, TEXT, declare, extend
+from lendmart.schemas import DAILY_MART, DATE, INT, LOAN, LOANS, LONG, MONEY_TOTAL, TEXT, declare, extend
 from lendmart.session import materialise
 from lendmart.sources.ledger import Ledger
-from lendmart.sources.parquet import BY_DAY, BY_GRANT_MONTH, BY_MONTH, Layout, ParquetTable
+from lendmart.sources.parquet import BY_DAY, BY_MONTH, Layout, ParquetTable
 from lendmart.sources.table import SlicedTable
+from lendmart.streaming.arrivals import Arrivals
 from lendmart.streaming.feeds import start_stream
 
-UNPLACED_LOANS = extend(LOAN, amount=MONEY, advisor_id=TEXT, branch_id=TEXT, business_date=DATE)
+UNPLACED_LOANS = extend(
+    LOAN, advisor_id=TEXT, branch_id=TEXT, loan_count=LONG, loan_amount=MONEY_TOTAL, business_date=DATE
+)
 REACHED_GOALS = declare(period=TEXT, branch_id=INT, target_loans=LONG, reached_on=DATE, loan_count=LONG)
 
-# A replayed batch overwrites its own partitions, and a month can be read without the others.
-_BY_MONTH_AND_BATCH = replace(BY_GRANT_MONTH, subfolders=("batch_id",))
-
 
 class LoanStream(ABC):
     """Stores streamed loans under ``folder``. All other source tables come from ``ledger``."""
@@ -40,8 +40,7 @@ class LoanStream(ABC):
     def __init__(self, spark: SparkSession, ledger: Ledger, folder: str) -> None:
         self.ledger = ledger
         self.folder = folder
-        schema = extend(LOANS, batch_id=LONG)
-        self._loans = ParquetTable(spark, f"{folder}/loans", schema, _BY_MONTH_AND_BATCH)
+        self._loans = Arrivals(spark, f"{folder}/loans", LOANS)
 
     def start(self, loans: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, on a stream of loans."""
@@ -49,16 +48,12 @@ class LoanStream(ABC):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch and refresh what it touches."""
-        arrived = Observation()
-        grant_days = F.collect_set(F.col("granted_at").cast("date").cast("string")).alias("days")
-        dated = batch.dropna(subset=["granted_at"]).withColumn("batch_id", F.lit(batch_id))
-        if self._loans.replace_slices(dated.observe(arrived, grant_days)):
-            days = sorted(map(date.fromisoformat, arrived.get["days"]))
-            self.refresh(self.ledger.with_table("loans", self._loans.read(periods_of(days))), days)
+        if days := self._loans.store(batch.dropna(subset=["granted_at"]), batch_id):
+            self.refresh(self.ledger.with_table("loans", self._loans.read(days)), days)
 
     @abstractmethod
     def refresh(self, ledger: Ledger, days: Sequence[date]) -> None:
-        """Bring the outputs up to date for ``days``. The ledger holds their months' loans so far."""
+        """Bring the outputs up to date for ``days``. The ledger holds their loans so far."""
 
 
 class DisbursementStream(LoanStream):
@@ -99,7 +94,11 @@ class GoalStream(LoanStream):
     def __init__(self, spark: SparkSession, ledger: Ledger, folder: str) -> None:
         super().__init__(spark, ledger, folder)
         self.reached = ParquetTable(spark, f"{folder}/reached_goals", REACHED_GOALS, BY_MONTH)
+        self._daily = ParquetTable(spark, f"{folder}/daily_totals", DAILY_MART, BY_MONTH)
 
     def refresh(self, ledger: Ledger, days: Sequence[date]) -> None:
-        periods = periods_of(days)
-        self.reached.replace_all(goals_reached(ledger.in_periods(periods)), periods)
+        """Recompute the totals of the touched days alone, and derive their months' goals from all totals."""
+        periods, fresh = periods_of(days), daily_disbursements(ledger, days).dropna(subset=["branch_id"])
+        untouched = f"string(business_date) NOT IN ({', '.join(repr(str(day)) for day in days)})"
+        self._daily.rewrite(lambda stored: stored.where(untouched).unionByName(fresh), periods)
+        self.reached.replace_all(goals_reached(ledger, self._daily.read(periods)), periods)

@@ -23,8 +23,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows costs a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # One store per partition for both sides of a join, instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _STARTING = threading.Lock()
 
@@ -49,10 +47,6 @@ class Feed:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         return reader.parquet(self.folder)
 
-    def delivered(self) -> DataFrame:
-        """All rows delivered so far."""
-        return self.spark.read.schema(self.schema).parquet(self.folder)
-
     def deliver(self, rows: DataFrame) -> None:
         """Add rows to the feed."""
         rows.select(self.schema.names).write.mode("append").parquet(self.folder)

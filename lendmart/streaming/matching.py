@@ -1,20 +1,26 @@
-"""Matching the loan stream with the balance stream, to flag loans whose first balance is overdue."""
+"""Matching the loan stream with the balance stream, to flag loans whose first balance is overdue.
+
+Both streams are stored by grant day, which is part of a loan's key. After each batch, the days that it
+touches are matched anew from the stored rows. There is no watermark and no join state, so rows may come
+in any order and in batches of any size, and none is ever too late.
+"""
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendmart.functions.periods import local_time, to_instant
-from lendmart.operators.columns import all_filled, stack, trim_padding
-from lendmart.operators.joins import SALT, Salting
+from lendmart.functions.periods import local_time
+from lendmart.operators.columns import stack, trim_padding
+from lendmart.operators.joins import doubly_salted_join, lookup_table
 from lendmart.plans.disbursements import grant_month_rows
-from lendmart.schemas import LOAN, LOAN_KEY, LOCAL_TIME, LONG, MONEY, extend
-from lendmart.sources.parquet import Layout, ParquetTable
+from lendmart.schemas import DATE, FLAG, LOAN, LOAN_KEY, LOCAL_TIME, LONG, MONEY, extend
+from lendmart.session import materialise
+from lendmart.sources.parquet import ParquetTable
+from lendmart.streaming.arrivals import BY_GRANT_DATE, Arrivals
 from lendmart.streaming.feeds import Feed, start_stream
 
 MATCHES = extend(
@@ -23,105 +29,55 @@ MATCHES = extend(
     loan_recorded_at=LOCAL_TIME,
     assignment_id=LONG,
     balance_recorded_at=LOCAL_TIME,
-    batch_id=LONG,
+    grant_date=DATE,
 )
-# The batch_id of loans that are unmatched so far, but whose balance may still come in time.
-WAITING = -1
-# Local times decide a match. The range on zoned times only tells Spark when to drop state, and is
-# wider because Spark adds whole days to those by the calendar of the session's zone.
-_SLACK_HOURS = 1
-
+_EITHER_SIDE = extend(LOAN, recorded_at=LOCAL_TIME, is_loan=FLAG, amount=MONEY, assignment_id=LONG)
 
-def _loan_side(loans: DataFrame) -> DataFrame:
-    return trim_padding(loans).select(*LOAN_KEY, "amount", F.col("recorded_at").alias("loan_recorded_at"))
 
-
-def _within(moment: str, centre: str, hours: int) -> Column:
-    span = F.expr(f"INTERVAL {int(hours)} HOURS")
-    return F.col(moment).between(F.col(centre) - span, F.col(centre) + span)
+def timely_pairs(loans: DataFrame, balances: DataFrame, window_hours: int) -> DataFrame:
+    """Each loan with each of its balances that was recorded at most ``window_hours`` from it."""
+    delay = F.abs(F.col("balance_recorded_at") - F.col("loan_recorded_at"))
+    pairs = doubly_salted_join(loans, balances, LOAN_KEY)
+    return pairs.where(delay <= F.expr(f"INTERVAL {int(window_hours)} HOURS"))
 
 
 class MatchStream:
-    """Keeps ``matches`` under ``folder``: each loan with its grant month's balances, or with nulls.
+    """Keeps ``matches`` under ``folder``: each loan so far with its grant month's balances, or with nulls.
 
     Attributes:
         window_hours: How long before or after its loan a balance may be recorded.
-        disorder: How far out of ``recorded_at`` order a feed may deliver. Rows leave the join's
-            state once they are older than the window plus this.
-        salting: The loans that the feed repeats so often that their copies must be spread over many
-            tasks; ``Salting.detect`` finds them in past loans. It must stay the same for as long as
-            ``folder`` is used.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        window_hours: int = 24,
-        disorder: str = "1 hour",
-        salting: Salting | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, window_hours: int = 24) -> None:
         self.folder = folder
         self.window_hours = window_hours
-        self.disorder = disorder
-        self.salting = salting or Salting(tuple(LOAN_KEY))
-        self.matches = ParquetTable(spark, f"{folder}/matches", MATCHES, Layout("batch_id"))
+        self.matches = ParquetTable(spark, f"{folder}/matches", MATCHES, BY_GRANT_DATE)
+        self._arrivals = Arrivals(spark, f"{folder}/arrivals", _EITHER_SIDE)
 
     def start(self, loans: DataFrame, balances: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start, or resume. A match is stored at once, an unmatched loan when its time is up."""
-        self.matches.clear([WAITING])
-        return start_stream(self._join(loans, balances), self.folder, self._store, interval)
-
-    def catch_up(self, loans: Feed, balances: Feed) -> None:
-        """Work off both feeds, and leave every delivered loan in the table.
-
-        Only later rows can tell that a loan's time is up, so the last unmatched loans are still in
-        the join's state when the feeds end. They are stored as :data:`WAITING` until the next start.
-
-        Raises:
-            RuntimeError: If rows came too far out of order to be matched. The feeds still hold them,
-                so a job with a new folder and a larger ``disorder`` gives the whole result.
-        """
-        # The files of a delivery are in no order, so the watermark must not move between them.
-        query = self.start(*[replace(feed, max_bytes_per_batch=None).stream() for feed in (loans, balances)])
-        query.awaitTermination()
-        progress = query.recentProgress
-
-        undecided = all_filled(LOAN_KEY)
-        if progress and "watermark" in progress[-1].eventTime:
-            watermark = datetime.fromisoformat(progress[-1].eventTime["watermark"]).replace(tzinfo=None)
-            decided_until = watermark - timedelta(hours=self.window_hours + _SLACK_HOURS, seconds=1)
-            undecided &= F.col("loan_recorded_at") >= local_time(decided_until)
-        waiting = (
-            _loan_side(loans.delivered())
-            .where(undecided)
-            .join(self.matches.read().where(undecided), [*LOAN_KEY, "loan_recorded_at"], "left_anti")
-            .withColumns({"assignment_id": F.lit(None), "balance_recorded_at": F.lit(None)})
-        )
-        self._store(waiting, WAITING)
-        if missed := sum(s.numRowsDroppedByWatermark for p in progress for s in p.stateOperators):
-            raise RuntimeError(f"{missed} rows came more than {self.disorder} out of order")
-
-    def _join(self, loans: DataFrame, balances: DataFrame) -> DataFrame:
-        loans = _loan_side(loans)
-        named = self.salting.spread(loans.where(all_filled(LOAN_KEY)))
-        firsts = self.salting.copy(grant_month_rows(trim_padding(balances))).select(
-            *[F.col(name).alias(f"balance_{name}") for name in (*LOAN_KEY, SALT, "recorded_at")],
-            "assignment_id",
-        )
-        is_match = [
-            *[F.col(name) == F.col(f"balance_{name}") for name in (*LOAN_KEY, SALT)],
-            _within("balance_recorded_at", "loan_recorded_at", self.window_hours),
-            _within("balance_time", "loan_time", self.window_hours + _SLACK_HOURS),
+        """Start, or resume, on a stream of loans and one of balances."""
+        sides = [
+            trim_padding(loans).withColumn("is_loan", F.lit(True)),
+            grant_month_rows(trim_padding(balances)).withColumn("is_loan", F.lit(False)),
         ]
-        joined = self._timed(named, "loan").join(self._timed(firsts, "balance"), is_match, "left")
-        # A loan with a null in its key can match nothing, so it need not wait in the state.
-        return stack([joined.drop("loan_time", "balance_time"), loans.where(~all_filled(LOAN_KEY))])
-
-    def _timed(self, rows: DataFrame, side: str) -> DataFrame:
-        """Watermarks need zoned times. Reading local times as UTC neither skips nor repeats an hour."""
-        moment = to_instant(f"{side}_recorded_at", "UTC")
-        return rows.withColumn(f"{side}_time", moment).withWatermark(f"{side}_time", self.disorder)
+        return start_stream(stack(sides).select(_EITHER_SIDE.names), self.folder, self.apply_batch, interval)
 
-    def _store(self, rows: DataFrame, batch_id: int) -> None:
-        self.matches.replace_slice(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
+    def catch_up(self, loans: Feed, balances: Feed) -> None:
+        """Work off what both feeds hold, batch by batch."""
+        self.start(loans.stream(), balances.stream()).awaitTermination()
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch and match the days that it touches."""
+        if not (days := self._arrivals.store(batch, batch_id)):
+            return
+        rows = self._arrivals.read(days)
+        loans = rows.where("is_loan").selectExpr(*LOAN_KEY, "recorded_at AS loan_recorded_at", "amount", "grant_date")
+        balances = rows.where("NOT is_loan").selectExpr(*LOAN_KEY, "recorded_at AS balance_recorded_at", "assignment_id")
+        pairs, arrival = materialise(timely_pairs(loans, balances, self.window_hours)), [*LOAN_KEY, "loan_recorded_at"]
+        unmatched = loans.join(lookup_table(pairs, arrival, F.count("*")), arrival, "left_anti")
+        self.matches.replace_all(stack([pairs, unmatched]), days)
+
+    def overdue(self, now: datetime) -> DataFrame:
+        """The loans whose window had closed without a balance by the local time ``now``."""
+        closed = F.col("loan_recorded_at") < local_time(now - timedelta(hours=self.window_hours))
+        return self.matches.read().where(F.col("balance_recorded_at").isNull() & closed)

@@ -12,8 +12,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lendmart.operators.joins import Salting
-from lendmart.schemas import LOAN_KEY, TABLES
+from lendmart.schemas import TABLES
 from lendmart.session import scratch_folder
 from lendmart.sources.ledger import Ledger
 from lendmart.sources.parquet import read_table
@@ -56,11 +55,10 @@ def stream_repeated_loans(spark: SparkSession, folder: str, parts: int = DELIVER
 
 def stream_loan_balance_match(spark: SparkSession, folder: str, parts: int = DELIVERIES) -> DataFrame:
     """Every loan with the first balance that came within a day of it, or with nulls if none did."""
-    salting = Salting.detect(Ledger.from_folder(spark, folder).table("loans"), LOAN_KEY)
-    job = MatchStream(spark, scratch_folder(spark, "stream"), salting=salting)
+    job = MatchStream(spark, scratch_folder(spark, "stream"))
     for feeds in _deliveries(spark, folder, ["loans", "balances"], parts):
         job.catch_up(*feeds)
-    return job.matches.read().drop("batch_id")
+    return job.matches.read().drop("grant_date")
 
 
 def _replay(

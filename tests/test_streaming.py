@@ -6,12 +6,12 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from lendmart.operators.joins import Salting
-from lendmart.schemas import BALANCES, LOAN_KEY, LOANS
+from lendmart.schemas import BALANCES, LOANS
 from lendmart.streaming.disbursements import DisbursementStream, GoalStream
 from lendmart.streaming.feeds import Feed
-from lendmart.streaming.matching import WAITING, MatchStream
+from lendmart.streaming.matching import MatchStream, timely_pairs
 from lendmart.streaming.portfolio import PortfolioStream
 from lendmart.streaming.repeats import RepeatStream
 from tests.support import Lender, bag, data_files, frame, session_settings, tuples
@@ -134,51 +134,76 @@ def balances_recorded(spark, moments):
     return frame(spark, BALANCES, rows)
 
 
-def verdicts(job):
-    verdict = f"if(batch_id = {WAITING}, 'waiting', nvl2(assignment_id, 'matched', 'flagged'))"
-    rows = tuples(job.matches.read().selectExpr("note_id", verdict))
+def verdicts(job, now):
+    rows = tuples(job.matches.read().selectExpr("note_id", "nvl2(assignment_id, 'matched', 'waiting')"))
     assert len(dict(rows)) == len(rows)
-    return dict(rows)
+    return dict(rows) | {note: "flagged" for (note,) in tuples(job.overdue(now).select("note_id"))}
 
 
 def test_a_waiting_loan_is_matched_or_flagged_by_a_later_run(spark, tmp_path, loan_feed, balance_feed):
-    def deliver(loans, balances):
+    def deliver(loans, balances, now):
         loan_feed.deliver(loans_recorded(spark, loans))
         balance_feed.deliver(balances_recorded(spark, balances))
         job = MatchStream(spark, str(tmp_path / "job"))
         job.catch_up(loan_feed, balance_feed)
-        return verdicts(job)
+        return verdicts(job, now)
 
-    first = deliver(dict.fromkeys(["prompt", "in time", "too late"], JULY[0]), {"prompt": JULY[0]})
+    first = deliver(dict.fromkeys(["prompt", "in time", "too late"], JULY[0]), {"prompt": JULY[0]}, JULY[0])
     assert first == {"prompt": "matched", "in time": "waiting", "too late": "waiting"}
 
     balances = {"in time": JULY[1], "too late": JULY[1] + timedelta(microseconds=1), "last": JULY[5]}
     settled = {"prompt": "matched", "in time": "matched", "too late": "flagged", "last": "matched"}
-    assert deliver({"last": JULY[5]}, balances) == settled
-    assert deliver({}, {}) == settled
+    assert deliver({"last": JULY[5]}, balances, JULY[5]) == settled
+    assert deliver({}, {}, JULY[5]) == settled
 
 
-def test_the_copies_of_a_hot_loan_are_matched_by_several_tasks(spark, tmp_path, loan_feed, balance_feed):
-    copies = [("A", JULY[0], "hot", Decimal(amount), "10", JULY[0]) for amount in range(200)]
-    loan_feed.deliver(frame(spark, LOANS, copies))
-    balance_feed.deliver(balances_recorded(spark, {"hot": JULY[0]}))
-    job = MatchStream(spark, str(tmp_path / "job"), salting=Salting.detect(loan_feed.delivered(), LOAN_KEY))
-    job.catch_up(loan_feed, balance_feed)
-    assert bag(job.matches.read(), "amount", "assignment_id") == bag([(amount, 7) for amount in range(200)])
-    assert len(data_files(job.matches.path)) > 1
+@pytest.mark.parametrize(("loans", "balances"), [(200, 1), (1, 200), (40, 40)])
+def test_a_key_that_is_hot_on_either_side_is_matched_by_several_tasks(spark, loans, balances):
+    def copies(count, side):
+        moment = "timestamp_ntz '2026-07-01'"
+        key = ["'A' AS account_id", f"{moment} AS granted_at", f"if(id < {count}, 'hot', string(id)) AS note_id"]
+        return spark.range(0, 600, 1, 2).selectExpr(*key, f"{moment} AS {side}_recorded_at", f"id AS {side}")
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16}):
+        pairs = timely_pairs(copies(loans, "loan"), copies(balances, "balance"), 24)
+        shares = bag(pairs.select("note_id", F.spark_partition_id()).where("note_id = 'hot'")).values()
+    assert sum(shares) == loans * balances and max(shares) < sum(shares) / 4
 
 
-def test_a_backlog_needs_no_order_but_a_row_behind_it_is_reported(spark, tmp_path, loan_feed, balance_feed):
-    for day in (9, 7, 5, 1):
-        loan_feed.deliver(loans_recorded(spark, {str(day): JULY[day - 1]}))
-        balance_feed.deliver(balances_recorded(spark, {str(day): JULY[day - 1]}))
+@pytest.mark.parametrize("interval", [None, "100 milliseconds"])
+def test_no_loan_is_lost_to_file_order_batch_size_or_lateness(spark, tmp_path, loan_feed, balance_feed, interval):
+    for loan_day, balance_day in ((9, 1), (5, 5), (1, 9)):
+        loan_feed.deliver(loans_recorded(spark, {str(loan_day): JULY[loan_day - 1]}))
+        balance_feed.deliver(balances_recorded(spark, {str(balance_day): JULY[balance_day - 1]}))
     job = MatchStream(spark, str(tmp_path / "job"))
-    job.catch_up(*[replace(feed, max_bytes_per_batch=1) for feed in (loan_feed, balance_feed)])
-    assert verdicts(job) == dict.fromkeys("9751", "matched")
+    query = job.start(*[replace(feed, max_bytes_per_batch=1).stream() for feed in (loan_feed, balance_feed)], interval)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert query.lastProgress.batchId >= 2 and verdicts(job, JULY[8]) == dict.fromkeys("951", "matched")
 
     loan_feed.deliver(loans_recorded(spark, {"after its time": JULY[0]}))
-    with pytest.raises(RuntimeError, match="out of order"):
-        job.catch_up(loan_feed, balance_feed)
+    job.catch_up(loan_feed, balance_feed)
+    assert verdicts(job, JULY[8]) == dict.fromkeys("951", "matched") | {"after its time": "flagged"}
+
+
+@pytest.mark.parametrize("stream", [DisbursementStream, GoalStream])
+def test_a_batch_reads_no_other_day_and_leaves_its_own_in_one_file(spark, tmp_path, stream):
+    lender = Lender()
+    holder = lender.hire("02")
+    lender.set_goal("202607", "02", loans=3)
+    for granted in (JULY[0], JULY[1], JULY[1]):
+        lender.lend(holder, granted)
+    job = stream(spark, lender.ledger(spark, tmp_path), str(tmp_path / "job"))
+    for batch_id, loan in enumerate(lender.tables["loans"]):
+        job.apply_batch(frame(spark, LOANS, [loan]), batch_id)
+        # Corrupted on purpose: any later batch that opens the first day's loans fails.
+        (first_day,) = data_files(tmp_path / "job/loans/grant_date=2026-07-01")
+        first_day.write_bytes(b"not Parquet")
+    figures = job.daily if stream is DisbursementStream else job.reached
+    assert tuples(figures.read().agg(F.sum("loan_count"))) == [(3,)]
+    assert len(data_files(tmp_path / "job/loans/grant_date=2026-07-02")) == 1
 
 
 def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path, loan_feed):
