@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmart.forecasting.rhythm import OUTLIER_SURPRISE, fill_calendar, poisson_residual, with_rhythm
+from lendmart.forecasting.calendar import fill_calendar, is_misdated, misdated_loans
+from lendmart.forecasting.rhythm import OUTLIER_SURPRISE, poisson_residual, with_rhythm
 from lendmart.functions.money import or_zero, total
-from lendmart.functions.periods import month_of
 from lendmart.plans.disbursements import disbursement_totals
 from lendmart.schemas import LOAN_KEY
 from lendmart.session import materialise
@@ -23,25 +21,31 @@ _AMOUNT_SURPRISE = 3.5
 _MIN_LOG_SPREAD = 0.25
 
 
-def unusual_branch_days(ledger: Ledger) -> DataFrame:
+def unusual_branch_days(ledger: Ledger, holidays: DataFrame | None = None) -> DataFrame:
     """One row per branch, day and ``finding``, with what was ``observed`` and what was ``expected``.
 
     - 'stalled_feed': far fewer loans than the branch's rhythm expects.
     - 'doubled_load': most of the day's loans are counted twice.
     - 'volume_spike': far more loans than expected, and they are different loans.
     - 'mistyped_amount': the day's largest loan is out of all proportion for the branch.
-    - 'mistyped_date': the day lies more than a year away from the bulk of all lending.
+    - 'mistyped_date': loans recorded half a year or more from their grant, or dated on a day far from
+      all other lending. They are left out of the other findings, and of what is learned.
 
     ``lender_idle`` marks the days on which no branch lent although many loans were expected: either
     the whole feed stalled or it was a holiday. Such a day is listed even for a branch that is too
-    small for its silence to stand out alone.
+    small for its silence to stand out alone. Given ``holidays``, the volume of each ``holiday_date`` is
+    neither learned from nor judged.
     """
-    daily = materialise(_daily_statistics(ledger))
-    first, last = _lending_era(daily)
-    in_era = F.col("business_date").between(first, last)
-    days = with_rhythm(fill_calendar(daily, first, last), in_era)
+    days = fill_calendar(materialise(_daily_statistics(ledger)))
+    loans, judged = F.col("loan_count"), F.col("open")
+    if holidays is not None:
+        days = days.withColumn("holidays", holidays.agg(F.collect_set("holiday_date")).scalar())
+        judged &= ~F.array_contains("holidays", F.col("business_date"))
+    misdated = F.when(F.col("open"), F.col("misdated_loans")).otherwise(loans)
+    counts = {"all_loans": loans, "misdated_loans": misdated, "loan_count": loans - misdated}
+    days = with_rhythm(days.withColumns({"judged": judged, **counts}), F.when(F.col("judged"), 1.0))
     for name in ("expected", "surprise"):
-        days = days.withColumn(name, F.when(in_era, F.col(name)).otherwise(0))
+        days = days.withColumn(name, F.when(F.col("judged"), F.col(name)).otherwise(0))
 
     branch = Window.partitionBy("branch_id")
     mean_log, mean_square = (
@@ -57,7 +61,7 @@ def unusual_branch_days(ledger: Ledger) -> DataFrame:
     lent, due = (F.sum(name).over(Window.partitionBy("business_date")) for name in ("loan_count", "expected"))
     days = days.withColumn("lender_idle", (lent == 0) & (poisson_residual(lent, due) <= -OUTLIER_SURPRISE))
 
-    loans, distinct, surprise = F.col("loan_count"), F.col("distinct_loans"), F.col("surprise")
+    distinct, surprise = F.col("distinct_loans"), F.col("surprise")
     doubled = (
         (F.col("repeated_loans") >= _DOUBLED_MIN_LOANS)
         & (F.col("repeated_loans") * 2 > distinct)
@@ -69,57 +73,46 @@ def unusual_branch_days(ledger: Ledger) -> DataFrame:
         _finding("doubled_load", doubled, "loan_count", "distinct_loans"),
         _finding("volume_spike", (surprise >= OUTLIER_SURPRISE) & ~doubled, "loan_count", "expected"),
         _finding("mistyped_amount", F.col("mistyped"), "largest", "usual_amount"),
-        _finding("mistyped_date", ~in_era, "loan_count", "expected"),
+        _finding("mistyped_date", F.col("misdated_loans") > 0, "misdated_loans", None),
     )
     return days.select(
         "branch_id",
         "business_date",
-        "loan_count",
+        F.col("all_loans").alias("loan_count"),
         or_zero("loan_amount").alias("loan_amount"),
         F.inline(F.array_compact(findings)),
         "lender_idle",
     )
 
 
-def _lending_era(daily: DataFrame) -> tuple[date, date]:
-    """The first and last day of the busiest stretch of months that has no gap of over a year."""
-    months = daily.groupBy(month_of("business_date")).agg(
-        F.sum("loan_count"), F.min("business_date"), F.max("business_date")
-    )
-    eras, previous = [], None
-    for month, loans, first, last in sorted(months.collect()):
-        if previous is not None and month - previous <= 12:
-            earlier_loans, first, _ = eras.pop()
-            loans += earlier_loans
-        eras.append((loans, first, last))
-        previous = month
-    return max(eras)[1:] if eras else (date.today(), date.today())
-
-
-def _finding(name: str, applies: Column, observed: str, expected: str) -> Column:
+def _finding(name: str, applies: Column, observed: str, expected: str | None) -> Column:
     return F.when(
         applies,
         F.struct(
             F.lit(name).alias("finding"),
             F.col(observed).cast("double").alias("observed"),
-            F.round(F.col(expected).cast("double"), 2).alias("expected"),
+            F.round(F.col(expected).cast("double") if expected else F.lit(0.0), 2).alias("expected"),
         ),
     )
 
 
 def _daily_statistics(ledger: Ledger) -> DataFrame:
     """Per branch and day: its totals, its repeats, and additive moments of the log amounts."""
-    size = F.log("largest_amount")
+    per_loan = {"largest_amount": F.max("amount"), "misdated": is_misdated()}
+    dated = ~F.col("misdated")
+    amount = F.when(dated, F.col("largest_amount"))
+    size = F.log(amount)
     return (
-        disbursement_totals(ledger, ["branch_id", "business_date", *LOAN_KEY, "largest_amount"])
+        disbursement_totals(ledger, ["branch_id", "business_date", *LOAN_KEY], **per_loan)
         .dropna(subset=["branch_id"])
         .groupBy("branch_id", "business_date")
         .agg(
             F.sum("loan_count").alias("loan_count"),
             total("loan_amount").alias("loan_amount"),
-            F.count("*").alias("distinct_loans"),
-            F.count_if(F.col("loan_count") > 1).alias("repeated_loans"),
-            F.max("largest_amount").alias("largest"),
+            misdated_loans(),
+            F.count_if(dated).alias("distinct_loans"),
+            F.count_if(dated & (F.col("loan_count") > 1)).alias("repeated_loans"),
+            F.max(amount).alias("largest"),
             F.count(size).alias("amounts"),
             F.sum(size).alias("log_sum"),
             F.sum(size * size).alias("log_squares"),

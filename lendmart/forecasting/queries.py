@@ -19,3 +19,9 @@ def forecast_branch_disbursements(
 def unusual_branch_days(spark: SparkSession, folder: str) -> DataFrame:
     """The branch days that suggest a mistyped amount, a doubled load or a stalled feed."""
     return anomalies.unusual_branch_days(Ledger.from_folder(spark, folder))
+
+
+def unusual_feed_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The same findings for the loans as the branches' feed delivers them, with holidays excused."""
+    ledger = Ledger.from_folder(spark, folder)
+    return anomalies.unusual_branch_days(ledger.with_table("loans", ledger.raw("loan_feed")), ledger.raw("holidays"))

@@ -8,25 +8,29 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lendmart.functions.periods import local_time, period_start
-from lendmart.plans.disbursements import disbursement_totals
+from lendmart.forecasting.calendar import fill_calendar, is_misdated, misdated_loans
+from lendmart.functions.periods import period_start
+from lendmart.plans.disbursements import disbursement_totals, granted_before
 from lendmart.session import materialise
 from lendmart.sources.ledger import Ledger
 
 log = logging.getLogger(__name__)
 
-# Days further than this many standard deviations from the rhythm are not learned from.
+# Days further than this many standard deviations from the rhythm keep only this part of their weight.
 OUTLIER_SURPRISE = 4.0
+_OUTLIER_WEIGHT = 0.001
 
 _BRANCH = "branch_id"
 _MONTH_END_DAYS = 3
-# A slope counts half when it rests on this many days, and a factor when on this many loans.
-_TREND_PRIOR_DAYS = 28
+# A day's weight in a forecast is (1 + age / this) ** -4: half after 20 weeks, and never zero.
+_MEMORY_DAYS = 730
+# A slope counts half when its days spread by this many, and a factor when it rests on this many loans.
+_TREND_PRIOR_DAYS = 14
 _FACTOR_PRIOR_LOANS = 1.0
 # Turns the median absolute value of normal noise into its standard deviation.
 _MEDIAN_TO_SIGMA = 1.4826
@@ -41,50 +45,37 @@ class ForecastError:
     baseline: float
 
 
-def fill_calendar(daily: DataFrame, first: date, last: date) -> DataFrame:
-    """Add each branch's days without loans from ``first``, or its own first day, through ``last``."""
-    calendar = (
-        daily.groupBy(_BRANCH)
-        .agg(F.greatest(F.min("business_date"), F.lit(first)).alias("start"))
-        .where(F.col("start") <= last)
-        .select(_BRANCH, F.explode(F.sequence("start", F.lit(last))).alias("business_date"))
-    )
-    return calendar.join(daily, [_BRANCH, "business_date"], "full").fillna({"loan_count": 0})
-
-
-def with_rhythm(days: DataFrame, learn_from: Column) -> DataFrame:
+def with_rhythm(days: DataFrame, weight: Column) -> DataFrame:
     """Add each day's ``expected`` loans and its ``surprise``, in standard deviations.
 
-    The rhythm is fitted to the days that meet ``learn_from``, and then once more without the
-    holidays and campaigns that the first fit exposes.
+    The rhythm is fitted to the days by their ``weight``, where null leaves a day out, and then once
+    more with hardly any weight on the holidays and campaigns that the first fit exposes.
     """
-    ordinary = learn_from & (F.abs("surprise") < OUTLIER_SURPRISE)
-    first_fit = _fit(days.withColumn("_learn", learn_from))
-    return _fit(first_fit.withColumn("_learn", ordinary)).drop("_learn")
+    ordinary = F.when(F.abs("surprise") < OUTLIER_SURPRISE, weight).otherwise(weight * _OUTLIER_WEIGHT)
+    first_fit = _fit(days.withColumn("_weight", weight))
+    return _fit(first_fit.withColumn("_weight", ordinary)).drop("_weight")
 
 
 def _fit(days: DataFrame) -> DataFrame:
-    def learned(value: Column | str) -> Column:
-        return F.when(F.col("_learn"), F.col(value) if isinstance(value, str) else value)
+    weight, loans, branch = F.col("_weight"), F.col("loan_count"), Window.partitionBy(_BRANCH)
 
-    branch = Window.partitionBy(_BRANCH)
-    loans, day = learned("loan_count"), F.unix_date("business_date")
-    mean, seen = F.coalesce(F.avg(loans).over(branch), F.lit(0.0)), F.count(loans).over(branch)
-    slope = F.regr_slope(loans, day).over(branch) * seen / (seen + _TREND_PRIOR_DAYS)
-    trend = mean + F.coalesce(slope * (day - F.regr_avgx(loans, day).over(branch)), F.lit(0.0))
-    days = days.withColumn("expected", F.greatest(trend, mean / 10))
+    def summed(value: Column | int, over: WindowSpec = branch) -> Column:
+        return F.coalesce(F.sum(weight * value).over(over), F.lit(0.0))
+
+    day = F.unix_date("business_date")
+    days = days.withColumn("_offset", day - F.try_divide(summed(day), summed(1)))
+    offset, mean = F.col("_offset"), F.coalesce(F.try_divide(summed(loans), summed(1)), F.lit(0.0))
+    slope = F.try_divide(summed(offset * loans), summed(offset * offset + _TREND_PRIOR_DAYS**2))
+    days = days.withColumn("expected", F.greatest(mean + slope * offset, mean / 10)).drop("_offset")
 
     month_end = F.datediff(F.last_day("business_date"), "business_date") < _MONTH_END_DAYS
     for season in (F.dayofweek("business_date"), month_end):
         alike = Window.partitionBy(_BRANCH, season)
-        actual, expected = (
-            F.coalesce(F.sum(value).over(alike), F.lit(0.0)) + _FACTOR_PRIOR_LOANS
-            for value in (loans, learned("expected"))
-        )
+        actual, expected = (summed(value, alike) + _FACTOR_PRIOR_LOANS for value in (loans, F.col("expected")))
         days = days.withColumn("expected", F.col("expected") * actual / expected)
 
     # A busy branch varies by more than chance alone, so its own spread is the yardstick.
-    spread = F.median(learned(F.abs("surprise"))).over(branch) * _MEDIAN_TO_SIGMA
+    spread = F.median(F.when(weight > _OUTLIER_WEIGHT, F.abs("surprise"))).over(branch) * _MEDIAN_TO_SIGMA
     days = days.withColumn("surprise", poisson_residual(F.col("loan_count"), F.col("expected")))
     return days.withColumn("surprise", F.col("surprise") / F.greatest(spread, F.lit(1.0)))
 
@@ -96,24 +87,27 @@ def poisson_residual(actual: Column, expected: Column) -> Column:
     return F.signum(actual - expected) * F.sqrt(2 * F.abs(deviance))
 
 
-def forecast_month(ledger: Ledger, period: str, history_days: int = 364) -> DataFrame:
+def forecast_month(ledger: Ledger, period: str) -> DataFrame:
     """``predicted_loans`` per day of ``period`` for each branch that lent before that month.
 
-    Only the ``history_days`` before the month are learned from. ``actual_loans`` holds what the
-    ledger knows of the month, and ``baseline_loans`` the previous month's daily mean.
+    All earlier days are learned from, the recent ones most. ``actual_loans`` holds what the ledger
+    knows of the month, and ``baseline_loans`` the previous month's daily mean.
     """
     previous, first, following = (period_start(period, months) for months in (-1, 0, 1))
-    so_far = ledger.where(F.col("granted_at") < local_time(following), "loans", "balances")
-    daily = disbursement_totals(so_far, [_BRANCH, "business_date"]).dropna(subset=[_BRANCH])
-    history_start = first - timedelta(days=history_days)
-    days = fill_calendar(materialise(daily), history_start, following - timedelta(days=1))
+    daily = (
+        disbursement_totals(granted_before(ledger, following), [_BRANCH, "business_date"], misdated=is_misdated())
+        .dropna(subset=[_BRANCH])
+        .groupBy(_BRANCH, "business_date")
+        .agg(F.sum("loan_count").alias("loan_count"), misdated_loans())
+    )
+    days = fill_calendar(materialise(daily), (first, following - timedelta(days=1)))
 
     day, branch = F.col("business_date"), Window.partitionBy(_BRANCH)
     known = days.withColumn("since", F.min(day).over(branch)).where(F.col("since") < first)
     last_month = F.when((day >= previous) & (day < first), F.col("loan_count")).otherwise(0)
     baseline = F.sum(last_month).over(branch) / (first - previous).days
     forecast = materialise(
-        with_rhythm(known, (day >= history_start) & (day < first))
+        with_rhythm(known, F.when(day < first, (1 + F.datediff(F.lit(first), day) / _MEMORY_DAYS) ** -4))
         .select(
             _BRANCH,
             day,

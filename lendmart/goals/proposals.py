@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.functions.branches import is_branch_code
 from lendmart.functions.money import ratio
-from lendmart.functions.periods import local_time, period_start, periods_of
+from lendmart.functions.periods import period_start
 from lendmart.goals.intake import GOAL_KEY, current_goals
 from lendmart.plans.advisors import advisor_weights
-from lendmart.plans.disbursements import disbursement_totals
+from lendmart.plans.disbursements import disbursement_totals, granted_before
 from lendmart.schemas import MONEY
 from lendmart.sources.ledger import Ledger
 
 _MIN_STRETCH, _MAX_STRETCH = 1.0, 1.25
 _AMOUNT_STEP = 100
+# The weight of a month of lending, relative to the branch's next one.
+_FADING = 0.7
 
 
 def _whole_steps(value: Column) -> Column:
@@ -23,50 +25,68 @@ def _whole_steps(value: Column) -> Column:
     return F.greatest(F.ceil(F.round(value, 6)), F.lit(1))
 
 
-def propose_goals(ledger: Ledger, period: str, months: int = 3) -> DataFrame:
-    """A goal for ``period`` for each branch that lent in the ``months`` before and has no usable one.
+def propose_goals(ledger: Ledger, period: str) -> DataFrame:
+    """A goal for ``period`` for each branch that has advisors but no usable goal.
 
-    The number of loans is the branch's ``usual_loans`` per month times its ``stretch``: how far its
-    own past goals lay above what it then lent, kept between 0% and 25%. The amount prices those
-    loans at its ``usual_size``. All three are medians over the months, so one campaign or mistyped
-    amount does not set the goal. ``advisor_count`` is the branch's present number of advisors.
+    The number of loans is the branch's ``usual_loans`` per month times its ``stretch``, and the amount
+    prices them at its ``usual_size``. ``basis`` names the first of these that the branch has:
+
+    - 'lending': medians over all its earlier months, so one campaign or mistyped amount does not set the
+      goal. Recent months count most for the loans. The stretch is how far its past goals lay above what it
+      then lent, kept between 0% and 25%.
+    - 'goals': its latest earlier goal.
+    - 'staff': its ``advisor_count`` times what an advisor usually lends in the other branches.
     """
-    starts = [period_start(period, -back) for back in range(months, -1, -1)]
-    granted = F.col("granted_at")
-    recent = ledger.in_periods(periods_of(starts[:-1])).where(
-        (granted >= local_time(starts[0])) & (granted < local_time(starts[-1])), "loans", "balances"
-    )
     goals = current_goals(ledger)
-    past_stretch = F.coalesce(F.median(ratio("target_loans", "loan_count")), F.lit(_MIN_STRETCH))
-    habits = (
-        disbursement_totals(recent, GOAL_KEY)
-        .where(is_branch_code("branch_id"))
-        .join(goals, GOAL_KEY, "left")
-        .groupBy("branch_id")
-        .agg(
-            F.median("loan_count").alias("usual_loans"),
-            F.median(ratio("loan_amount", "loan_count")).alias("usual_size"),
-            F.least(F.greatest(past_stretch, F.lit(_MIN_STRETCH)), F.lit(_MAX_STRETCH)).alias("stretch"),
-        )
-    )
     staffing = (
         advisor_weights(ledger, ["branch_id", "advisor_id"])
+        .where(is_branch_code("branch_id"))
         .groupBy("branch_id")
         .agg(F.count_distinct("advisor_id").alias("advisor_count"))
     )
+    latest = F.max_by(F.struct("period", "target_loans", "target_amount"), "period").alias("goal")
+    last_goals = goals.where(F.col("period") <= period).groupBy("branch_id").agg(latest)
+    branches = staffing.join(_habits(ledger, goals, period), "branch_id", "left").join(last_goals, "branch_id", "left")
+
+    # Branch codes have two digits, so this window holds at most a hundred rows.
+    lender, lent, size, staff = Window.partitionBy(), F.col("lent"), F.col("size"), F.col("advisor_count")
+    per_advisor = ratio(F.sum(lent).over(lender), F.sum(F.when(lent.isNotNull(), staff)).over(lender))
+    goal_loans, goal_size = F.col("goal.target_loans"), ratio("goal.target_amount", "goal.target_loans")
+    usual = branches.withColumns(
+        {
+            "usual_loans": F.coalesce(lent, goal_loans, staff * per_advisor, F.lit(0.0)),
+            "usual_size": F.coalesce(size, goal_size, F.median(size).over(lender), F.lit(0.0)),
+            "stretch": F.least(F.greatest("stretch", F.lit(_MIN_STRETCH)), F.lit(_MAX_STRETCH)),
+        }
+    )
     loans = _whole_steps(F.col("usual_loans") * F.col("stretch"))
     amount = _whole_steps(loans * F.col("usual_size") / _AMOUNT_STEP) * _AMOUNT_STEP
+    return usual.where(~F.col("goal.period").eqNullSafe(period)).select(
+        F.lit(period).alias("period"),
+        "branch_id",
+        loans.alias("target_loans"),
+        amount.cast(MONEY).alias("target_amount"),
+        "advisor_count",
+        "usual_loans",
+        "usual_size",
+        "stretch",
+        F.when(lent.isNotNull(), "lending").when(goal_loans.isNotNull(), "goals").otherwise("staff").alias("basis"),
+    )
+
+
+def _habits(ledger: Ledger, goals: DataFrame, period: str) -> DataFrame:
+    """Per branch that lent before ``period``: the loans ``lent`` per month, their ``size`` and its ``stretch``."""
+    branch = Window.partitionBy("branch_id")
+    share = F.sum("weight").over(branch.orderBy("loan_count")) / F.sum("weight").over(branch)
     return (
-        habits.join(goals.where(F.col("period") == period), "branch_id", "left_anti")
-        .join(staffing, "branch_id")
-        .select(
-            F.lit(period).alias("period"),
-            "branch_id",
-            loans.alias("target_loans"),
-            amount.cast(MONEY).alias("target_amount"),
-            "advisor_count",
-            "usual_loans",
-            "usual_size",
-            "stretch",
+        disbursement_totals(granted_before(ledger, period_start(period)), GOAL_KEY)
+        .join(goals, GOAL_KEY, "left")
+        .withColumn("weight", _FADING ** F.row_number().over(branch.orderBy(F.desc("period"))))
+        .withColumn("share", share)
+        .groupBy("branch_id")
+        .agg(
+            F.min(F.when(F.col("share") >= 0.5, F.col("loan_count"))).alias("lent"),
+            F.median(ratio("loan_amount", "loan_count")).alias("size"),
+            F.median(ratio("target_loans", "loan_count")).alias("stretch"),
         )
     )

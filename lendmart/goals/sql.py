@@ -27,21 +27,31 @@ WHERE regexp_full_match(branch_id, '[0-9][0-9]') GROUP BY period, branch_id
 """
 
 PROPOSED_GOALS = f"""WITH {GOAL_RELATIONS},
-months AS (SELECT period, branch_id, count(*)::DOUBLE AS n, coalesce(sum(amount), 0)::DOUBLE AS money
-           FROM disbursed
-           WHERE period BETWEEN '202605' AND '202607' AND regexp_full_match(branch_id, '[0-9][0-9]')
-           GROUP BY period, branch_id),
-habits AS (SELECT branch_id, median(n) AS usual_loans, median(money / n) AS usual_size,
-                  least(greatest(median(target_loans / n), 1.0), 1.25) AS stretch
-           FROM months LEFT JOIN goals USING (period, branch_id) GROUP BY branch_id)
+months AS (SELECT period, branch_id, count(*)::DOUBLE AS n, coalesce(sum(amount), 0)::DOUBLE AS money,
+                  0.7 ** row_number() OVER (PARTITION BY branch_id ORDER BY period DESC) AS weight
+           FROM disbursed WHERE period < '202608' GROUP BY period, branch_id),
+shares AS (SELECT *, (SELECT sum(weight) FILTER (o.n <= m.n) / sum(weight) FROM months o
+                      WHERE o.branch_id = m.branch_id) AS share
+           FROM months m),
+habits AS (SELECT branch_id, min(n) FILTER (share >= 0.5) AS lent, median(money / n) AS size,
+                  median(target_loans / n) AS past_stretch
+           FROM shares LEFT JOIN goals USING (period, branch_id) GROUP BY branch_id),
+staffed AS (SELECT branch_id, count(DISTINCT advisor_id) AS staff FROM advisors
+            WHERE regexp_full_match(branch_id, '[0-9][0-9]') GROUP BY branch_id),
+earlier AS (SELECT DISTINCT ON (branch_id) * FROM goals WHERE period < '202608' ORDER BY period DESC),
+usual AS (SELECT branch_id, staff AS advisor_count,
+                 coalesce(lent, target_loans, staff * (sum(lent) OVER () / sum(staff) FILTER (lent > 0) OVER ()), 0)
+                   AS usual_loans,
+                 coalesce(size, target_amount::DOUBLE / target_loans, median(size) OVER (), 0) AS usual_size,
+                 least(greatest(past_stretch, 1.0), 1.25) AS stretch,
+                 CASE WHEN lent > 0 THEN 'lending' WHEN target_loans > 0 THEN 'goals' ELSE 'staff' END AS basis
+          FROM staffed LEFT JOIN habits USING (branch_id) LEFT JOIN earlier USING (branch_id))
 SELECT '202608' AS period, branch_id,
        greatest(ceil(round(usual_loans * stretch, 6)), 1)::BIGINT AS target_loans,
        (greatest(ceil(round(target_loans * usual_size / 100, 6)), 1) * 100)::DECIMAL(18, 2)
          AS target_amount,
-       (SELECT count(DISTINCT advisor_id) FROM advisors e WHERE e.branch_id = habits.branch_id)
-         AS advisor_count,
-       usual_loans, usual_size, stretch
-FROM habits WHERE branch_id NOT IN (SELECT branch_id FROM goals WHERE period = '202608')
+       * EXCLUDE (branch_id)
+FROM usual WHERE branch_id NOT IN (SELECT branch_id FROM goals WHERE period = '202608')
 """
 
 BRANCH_SCORECARD = f"""WITH {GOAL_RELATIONS},

@@ -1,8 +1,8 @@
 """The chance that a loan in good standing is in arrears a month later.
 
-A logistic regression on the loan's product, its size and its holder's track record. Size and record
-are cut into narrow bands, so Spark reduces the history to counts per combination of bands in one
-pass, and the iterative fit works on those counts however many loans there are.
+A logistic regression on the loan's size and on the track records of its holder and its product. All three
+are cut into narrow bands, so Spark reduces the history to counts per combination of bands in one pass,
+and the iterative fit works on those counts however many loans, holders and products there are.
 """
 
 from __future__ import annotations
@@ -25,10 +25,8 @@ from lendmart.sources.ledger import Ledger
 
 log = logging.getLogger(__name__)
 
-# A holder's record starts out as if this many of their loans had gone late, just as expected.
+# A record starts out as if this many loans had gone late, just as expected.
 _PRIOR_LATE_LOANS = 4
-# The most common products get a coefficient each; any others share the intercept.
-_NAMED_PRODUCTS = 50
 _RIDGE = 1e-5
 
 
@@ -51,11 +49,13 @@ def risk_scores(ledger: Ledger, period: str) -> DataFrame:
     month = month_number(period)
     cases = materialise(_current_loans(ledger).where(F.col("month") <= month))
     known = F.when(F.col("month") < month, F.col("became_late").cast("int"))
-    cases = cases.withColumn("label", known)
+    cases = history = cases.withColumn("label", known)
 
     late, seen = cases.agg(F.count_if(F.col("label") == 1), F.count("label")).first()
     base_rate = (late + 0.5) / (seen + 1)
-    cases = _with_holder_record(cases, base_rate)
+    for column, band in (("assignment_id", "holder_band"), ("product_type", "product_band")):
+        records = _records(history, column, base_rate).withColumnRenamed("band", band)
+        cases = join_dimension(cases, records, [column, "month"], "left").fillna({band: 0.0})
     risk = _fit(cases.dropna(subset=["label"])) if 0 < late < seen else F.lit(base_rate)
 
     scores = cases.where(F.col("month") == month).select(*LOAN_KEY, risk.alias("risk"), "became_late")
@@ -98,33 +98,27 @@ def _current_loans(ledger: Ledger) -> DataFrame:
     )
 
 
-def _with_holder_record(cases: DataFrame, base_rate: float) -> DataFrame:
-    """Add ``record_band``: the log of the holder's late over expected loans in earlier months."""
-    key = ["assignment_id", "month"]
-    earlier = (
-        Window.partitionBy("assignment_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    )
+def _records(cases: DataFrame, column: str, base_rate: float) -> DataFrame:
+    """Per value of ``column`` and month, its ``band``: the log of its late over expected loans so far."""
+    earlier = Window.partitionBy(column).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     observed = F.sum("late").over(earlier) + _PRIOR_LATE_LOANS
     expected = F.sum("seen").over(earlier) * base_rate + _PRIOR_LATE_LOANS
-    records = cases.groupBy(key).agg(F.sum("label").alias("late"), F.count("label").alias("seen"))
-    bands = records.select(*key, F.round(F.log(observed / expected), 1).alias("record_band"))
-    return join_dimension(cases, bands, key, "left").fillna({"record_band": 0.0})
+    records = cases.groupBy(column, "month").agg(F.sum("label").alias("late"), F.count("label").alias("seen"))
+    return records.select(column, "month", F.round(F.log(observed / expected), 1).alias("band"))
 
 
 def _fit(history: DataFrame) -> Column:
     """Fit the regression on labelled cases and return its risk as an expression over a case."""
     cells = materialise(
-        history.groupBy("product_type", "size_band", "record_band").agg(
+        history.groupBy("product_band", "size_band", "holder_band").agg(
             F.count("*").alias("loans"), F.avg("label").alias("label")
         )
     )
-    products = cells.dropna(subset=["product_type"]).groupBy("product_type").agg(F.sum("loans").alias("n"))
-    named = products.orderBy(F.desc("n"), "product_type").take(_NAMED_PRODUCTS)
     features = [
-        F.col("record_band"),
+        F.col("holder_band"),
+        F.col("product_band"),
         F.coalesce("size_band", F.lit(0.0)),
         F.col("size_band").isNull().cast("double"),
-        *[F.col("product_type").eqNullSafe(product).cast("double") for product, _ in named],
     ]
     regression = GeneralizedLinearRegression(family="binomial", weightCol="loans", regParam=_RIDGE)
     model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
