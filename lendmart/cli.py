@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.forecasting import queries as forecasting
-from lendmart.functions.periods import check_period
+from lendmart.functions.periods import business_now, check_period
 from lendmart.goals import queries as goals
 from lendmart.loads import daily, database_queries, monthly
 from lendmart.loads import queries as loads
@@ -62,6 +62,12 @@ def build_parser() -> argparse.ArgumentParser:
     load_command("reload-late", "reload the days that have had arrivals since the last such run")
     load_command("backfill", "rebuild every day and month of all marts")
 
+    mirror = commands.add_parser("mirror", help="copy the source database's tables into the mirror")
+    trim = commands.add_parser("trim-journal", help="cut the journal's tables down and compact them")
+    trim.add_argument("--keep", type=int, default=10_000, help="rows to keep of each; default 10,000")
+    for upkeep in (mirror, trim):
+        upkeep.add_argument("settings", help="path of a TOML settings file")
+
     commands.add_parser("list", help="name the queries and their purposes")
     query = commands.add_parser("query", help="run a query over a folder of Parquet tables")
     query.add_argument("name", choices=folder_queries(), metavar="name")
@@ -87,13 +93,13 @@ def run_loads(settings: Settings, options: argparse.Namespace) -> list[Outcome]:
             except LoadFailed as failure:
                 return failure.outcomes
         case "daily":
-            outcomes = [daily.sync_day(ledger, marts.daily, day)]
+            outcomes = [daily.run_daily(settings.load_day, journal, day, settings.history_entries)]
         case "monthly":
             outcomes = monthly.sync_portfolios(ledger, marts, period)
         case "copy-month":
             outcomes = [copy(period) for copy in settings.copies]
         case "reload-late":
-            outcomes = daily.reload_late_days(ledger, marts.daily, journal)
+            outcomes = daily.reload_late_days(ledger, marts.daily, journal, business_now(settings.time_zone))
         case "backfill":
             outcomes = daily.sync_days(ledger, marts.daily) + monthly.backfill_portfolios(ledger, marts)
     journal.record(run_id, outcomes)
@@ -124,7 +130,19 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             result.show(truncate=False)
         return 0
 
-    outcomes = run_loads(Settings.from_file(spark or build_session(), options.settings), options)
+    settings = Settings.from_file(spark or build_session(), options.settings)
+    if options.command == "mirror":
+        if not settings.mirrors:
+            parser.error("the settings have no [mirror] section")
+        for name, refresh in settings.mirrors.items():
+            print(name, refresh())
+        return 0
+
+    if options.command == "trim-journal":
+        settings.journal.trim(options.keep)
+        return 0
+
+    outcomes = run_loads(settings, options)
     for outcome in outcomes:
         print(outcome.target, outcome.slice, outcome.status, outcome.error or outcome.rows_written)
     return int(any(outcome.status == FAILED for outcome in outcomes))

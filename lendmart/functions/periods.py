@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ from pyspark.sql import functions as F
 PERIOD_PATTERN = "[0-9]{4}(?:0[1-9]|1[0-2])"
 
 
+def business_now(zone: str | None = None) -> datetime:
+    """The local time in the lender's time zone, or in this machine's."""
+    return datetime.now(ZoneInfo(zone) if zone else None).replace(tzinfo=None)
+
+
 def check_period(period: str) -> str:
     """Return ``period`` if it is a month written as ``yyyyMM``; raise ``ValueError`` otherwise."""
     if not re.fullmatch(PERIOD_PATTERN, period):

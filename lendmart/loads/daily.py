@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import functions as F
 
-from lendmart.functions.periods import local_time
-from lendmart.loads.journal import Bookmark, Journal
-from lendmart.loads.outcomes import FAILED, Outcome, load_slice, load_slices
+from lendmart.functions.periods import business_now, local_time
+from lendmart.loads.journal import HISTORY_ENTRIES, Bookmark, Journal
+from lendmart.loads.outcomes import FAILED, Outcome, load_slice, load_slices, log
 from lendmart.operators.columns import stack
 from lendmart.plans.disbursements import daily_disbursements, grant_month_rows
 from lendmart.sources.ledger import Ledger
@@ -19,7 +18,7 @@ from lendmart.sources.table import SlicedTable
 
 def business_today(zone: str | None = None) -> date:
     """Today's date in the lender's time zone, or in this machine's."""
-    return datetime.now(ZoneInfo(zone) if zone else None).date()
+    return business_now(zone).date()
 
 
 def sync_day(ledger: Ledger, target: SlicedTable, day: date | None = None) -> Outcome:
@@ -32,6 +31,25 @@ def sync_day(ledger: Ledger, target: SlicedTable, day: date | None = None) -> Ou
     return load_slice(target, day, lambda: daily_disbursements(ledger, [day]))
 
 
+def run_daily(
+    load: Callable[[date], Outcome], journal: Journal, day: date, entries: int = HISTORY_ENTRIES
+) -> Outcome:
+    """One run of the daily job: note its start, ``load`` the day, note the outcome and trim the history.
+
+    Only the last ``entries`` remain, however the run ends. If trimming fails, the load stands.
+    """
+    run_no = journal.note_start(day)
+    try:
+        outcome = load(day)
+        journal.note_end(run_no, day, outcome)
+        return outcome
+    finally:
+        try:
+            journal.trim_history(entries)
+        except Exception:
+            log.warning("The history stays untrimmed until the next run", exc_info=True)
+
+
 def sync_days(
     ledger: Ledger, target: SlicedTable, days: Collection[date] | None = None
 ) -> list[Outcome]:
@@ -41,30 +59,34 @@ def sync_days(
     return load_slices(target, lambda: daily_disbursements(ledger, days), days or ())
 
 
-def touched_days(ledger: Ledger, since: datetime | None) -> dict[date, datetime]:
-    """The grant days whose figures rows that arrived since then may change, with the last arrival."""
-    if since is not None:
-        ledger = ledger.where(F.col("recorded_at") >= local_time(since), "loans", "balances")
+def touched_days(ledger: Ledger, cut_off: datetime) -> dict[date, datetime | None]:
+    """The grant days whose figures the ledger's rows bear on, with their last arrival up to ``cut_off``."""
     arrivals = [ledger.table("loans"), grant_month_rows(ledger.table("balances"))]
     per_day = (
         stack(rows.select("granted_at", "recorded_at") for rows in arrivals)
         .dropna()
         .groupBy(F.col("granted_at").cast("date"))
-        .agg(F.max("recorded_at"))
+        .agg(F.max(F.when(F.col("recorded_at") <= local_time(cut_off), F.col("recorded_at"))))
     )
     return dict(per_day.collect())
 
 
-def reload_late_days(ledger: Ledger, target: SlicedTable, journal: Journal) -> list[Outcome]:
+def reload_late_days(
+    ledger: Ledger, target: SlicedTable, journal: Journal, cut_off: datetime | None = None
+) -> list[Outcome]:
     """Reload the days for which loans or balances have arrived since the journal's bookmark.
 
-    The bookmark moves only after the loads have ended, so an interrupted run is simply repeated. It
-    carries the days that failed, and the next run tries those again.
+    The bookmark never passes ``cut_off``, by default the local time at which the run starts. So a row
+    that is stamped ahead of its time is loaded, but hides no later arrival.
+
+    It moves only after the loads have ended, so an interrupted run is simply repeated. It carries the
+    days that failed, and the next run tries those again.
     """
-    last = journal.bookmark()
-    touched = touched_days(ledger, last and last.read_until)
+    cut_off, last = cut_off or business_now(), journal.bookmark()
+    touched = touched_days(ledger.since(min(last.read_until, cut_off)) if last else ledger, cut_off)
     outcomes = sync_days(ledger, target, {*touched, *(last.retry_days if last else ())})
-    if outcomes:
+    read_until = max(filter(None, touched.values()), default=last and last.read_until)
+    if outcomes and read_until:
         failed = tuple(date.fromisoformat(o.slice) for o in outcomes if o.status == FAILED)
-        journal.save_bookmark(Bookmark(max(touched.values()) if touched else last.read_until, failed))
+        journal.save_bookmark(Bookmark(read_until, failed))
     return outcomes

@@ -6,12 +6,12 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendmart.loads.outcomes import FAILED, Outcome
-from lendmart.schemas import DATE, LOCAL_TIME, LONG, TEXT, declare
+from lendmart.loads.outcomes import FAILED, LOADED, Outcome
+from lendmart.schemas import DATE, INT, LOCAL_TIME, LONG, TEXT, declare
 from lendmart.session import local_frame
 from lendmart.sources.parquet import ParquetTable
 
@@ -27,6 +27,9 @@ AUDIT = declare(
 )
 BOOKMARKS = declare(read_until=LOCAL_TIME, retry_days=T.ArrayType(DATE), saved_at=T.TimestampType())
 SIGNALS = declare(run_id=TEXT, ready_at=T.TimestampType())
+HISTORY = declare(run_no=INT, business_date=DATE, event=TEXT, rows_written=LONG, error=TEXT)
+HISTORY_ENTRIES = 10
+STARTED = "started"
 
 
 @dataclass(frozen=True)
@@ -38,18 +41,20 @@ class Bookmark:
 
 
 class Journal:
-    """Three append-only Parquet tables under one folder.
+    """Four small Parquet tables under one folder.
 
     Attributes:
         audit: One row per load of a slice, whatever became of it.
         bookmarks: One row per incremental refresh.
         signals: One row per run after which the dashboards may refresh.
+        history: The start and the outcome of the daily job's latest runs.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.audit = ParquetTable(spark, f"{folder}/audit", AUDIT)
         self.bookmarks = ParquetTable(spark, f"{folder}/bookmarks", BOOKMARKS)
         self.signals = ParquetTable(spark, f"{folder}/signals", SIGNALS)
+        self.history = ParquetTable(spark, f"{folder}/history", HISTORY)
 
     def record(self, run_id: str, outcomes: Iterable[Outcome]) -> None:
         """Append the outcomes to the audit table."""
@@ -62,9 +67,8 @@ class Journal:
         return {(outcome.target, outcome.slice): outcome for outcome in outcomes}
 
     def bookmark(self) -> Bookmark | None:
-        """The furthest bookmark, or ``None`` before the first incremental refresh."""
-        rows = self.bookmarks.read().orderBy(F.desc("read_until"), F.desc("saved_at"))
-        row = rows.first()
+        """The latest bookmark, or ``None`` before the first incremental refresh."""
+        row = self.bookmarks.read().orderBy(F.desc("saved_at")).first()
         return row and Bookmark(row.read_until, tuple(row.retry_days))
 
     def save_bookmark(self, bookmark: Bookmark) -> None:
@@ -74,6 +78,34 @@ class Journal:
         """Tell the dashboards that this run has left all marts current."""
         _append(self.signals, [{"run_id": run_id, "ready_at": datetime.now(UTC)}])
 
+    def note_start(self, day: date) -> int:
+        """Enter the start of a daily run in the history, and return the run's number."""
+        self.history.recover()
+        run_no = (self.history.read().agg(F.max("run_no")).first()[0] or 0) + 1
+        _append(self.history, [{"run_no": run_no, "business_date": day, "event": STARTED}])
+        return run_no
+
+    def note_end(self, run_no: int, day: date, outcome: Outcome) -> None:
+        """Enter the outcome of a daily run in the history."""
+        result = {"rows_written": outcome.rows_written} if outcome.status == LOADED else {"error": outcome.error}
+        _append(self.history, [{"run_no": run_no, "business_date": day, "event": outcome.status, **result}])
+
+    def trim_history(self, entries: int = HISTORY_ENTRIES) -> None:
+        """Keep the entries that were written last. Run numbers tell which, whatever the clock did."""
+        _keep_last(self.history, entries, F.col("run_no"), F.col("event") != STARTED)
+
+    def trim(self, rows: int) -> None:
+        """Keep the latest ``rows`` of the audit, the bookmarks and the signals, each in a single file."""
+        _keep_last(self.audit, rows, F.col("finished_at"))
+        _keep_last(self.bookmarks, rows, F.col("saved_at"))
+        _keep_last(self.signals, rows, F.col("ready_at"))
+
+
+def _keep_last(table: ParquetTable, n: int, *order: Column) -> None:
+    if n < 1:
+        raise ValueError(f"at least 1 row must remain, not {n}")
+    table.rewrite(lambda stored: stored.orderBy(*map(F.desc, order)).limit(n))
+
 
 def _append(table: ParquetTable, records: list[dict]) -> None:
     table.append(local_frame(table.spark, records, table.schema).hint("rebalance"))

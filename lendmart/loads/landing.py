@@ -8,41 +8,45 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.periods import is_period, local_time
+from lendmart.functions.periods import business_now, is_period, local_time
 from lendmart.operators.columns import all_filled, cast_to, first_failed, trim_padding
 from lendmart.operators.ordering import keep_greatest
 from lendmart.plans.loans import traceable
-from lendmart.schemas import BALANCES, INT, LOAN_KEY, LOANS, TEXT, extend
+from lendmart.schemas import BALANCES, FLAG, INT, LOAN_KEY, LOANS, TEXT, extend
+from lendmart.sources.ledger import Ledger
 from lendmart.sources.parquet import Layout, ParquetTable
+from lendmart.sources.slices import TICK, Span, within
 
-LOAN_COPY = extend(LOANS, run_no=INT)
+LOAN_COPY = extend(LOANS, postdated=FLAG, run_no=INT)
 BY_RUN = Layout("run_no")
 
 REJECTED_BALANCES = extend(BALANCES, reject_reason=TEXT)
 BY_VALID_PERIOD = Layout("period")
 
 
-def append_arrivals(
-    source: DataFrame, copy: ParquetTable, run_no: int, before: datetime | None = None
-) -> int:
-    """Append the rows that arrived after all that ``copy`` holds, and return their number.
+def append_arrivals(ledger: Ledger, copy: ParquetTable, run_no: int, cut_off: datetime | None = None) -> int:
+    """Append the ledger's loans that no earlier run saw to ``copy``, and return their number.
 
     ``copy`` is laid out :data:`BY_RUN`, and run numbers rise. Each run adds one new partition in a
-    single commit, and the newest partition's last ``recorded_at`` tells how far the source was read.
-    So rows and bookmark cannot disagree, and a run that is started twice adds nothing.
+    single commit, and the copy's last ``recorded_at`` tells how far the source was read. So rows and
+    bookmark cannot disagree, and a run that is started twice adds nothing.
 
-    ``before`` leaves later arrivals to the next run. On a live source keep it a little in the past,
-    so that no row can still turn up with an earlier ``recorded_at``.
+    Rows stamped after ``cut_off``, by default the local time now, are appended as ``postdated``. They do
+    not move the bookmark, and later runs subtract them. On a live source keep ``cut_off`` a little in the
+    past, so that no row can still turn up with an earlier ``recorded_at``.
     """
-    last_run = max(map(int, copy.partitions()), default=None)
-    if last_run is not None:
-        if run_no <= last_run:
-            return 0
-        read_until = copy.read([last_run]).agg(F.max("recorded_at")).first()[0]
-        source = source.where(F.col("recorded_at") > local_time(read_until))
-    if before is not None:
-        source = source.where(F.col("recorded_at") < local_time(before))
-    return copy.replace_slice(source.withColumn("run_no", F.lit(run_no)), run_no)
+    copy.recover()
+    runs = sorted(map(int, copy.partitions()), reverse=True)
+    if runs and run_no <= runs[0] and not copy.read(run for run in runs if run >= run_no).isEmpty():
+        return 0
+    marks = (copy.read([run]).where("NOT postdated").agg(F.max("recorded_at")).first()[0] for run in runs)
+    read_until = next(filter(None, marks), None)
+    unread = [Span("recorded_at", first=read_until + TICK)] if read_until else []
+    fresh, seen = ledger.scan("loans", *unread), within(copy.read().where("postdated"), unread)
+    if not seen.isEmpty():
+        fresh = fresh.exceptAll(seen.select(fresh.columns))
+    postdated = F.col("recorded_at") > local_time(cut_off or business_now())
+    return copy.replace_slice(fresh.withColumns({"postdated": postdated, "run_no": F.lit(run_no)}), run_no)
 
 
 def reject_reason() -> Column:

@@ -8,6 +8,7 @@ other loads of a run still get their turn; :func:`require_success` raises afterw
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -99,6 +100,7 @@ def load_slices(
             log.error("%s keeps its old rows of %s: %s", target.name, value, problems[value])
             outcomes.append(outcome(str(value), FAILED, error=problems[value]))
         elif value in sizes:
+            log.info("%s has %d new rows for %s", target.name, sizes[value], value)
             outcomes.append(outcome(str(value), LOADED, sizes[value]))
         else:
             _log_skip(target, value)
@@ -148,5 +150,6 @@ def _log_failure(error: Exception) -> str:
     else:
         text = str(error)
     cause = text.strip().partition("\n")[0] or type(error).__name__
+    cause = re.sub(r".*\[USER_RAISED_EXCEPTION\] (.*) SQLSTATE: \w+", r"\1", cause)
     log.error("FAILED %s", cause, exc_info=error)
     return cause

@@ -19,7 +19,7 @@ from lendmart.defaults import PERIOD_START, PREVIOUS_PERIOD, REPORT_DAY, REPORT_
 from lendmart.functions.money import total
 from lendmart.functions.periods import local_time, period_start
 from lendmart.loads import daily, landing, monthly, refresh
-from lendmart.loads.journal import AUDIT, Bookmark
+from lendmart.loads.journal import AUDIT, HISTORY_ENTRIES, Bookmark
 from lendmart.loads.outcomes import LOADED, LoadFailed, Outcome, require_success
 from lendmart.operators.columns import map_columns, stack
 from lendmart.schemas import BALANCES, DAILY_MART, MONEY, TEXT, declare
@@ -54,6 +54,20 @@ def intraday_reruns(
     return stack(states)
 
 
+def retain_run_history(
+    spark: SparkSession,
+    folder: str,
+    day: date = REPORT_DAY,
+    offsets: Sequence[int] = (-2, -1, 0, 0, 1, 20, 13),
+    entries: int = HISTORY_ENTRIES,
+) -> DataFrame:
+    """The daily job's own history after several runs, each of which has trimmed it to its last entries."""
+    run = dry_run(spark, folder, "daily_mart")
+    outcomes = [daily.run_daily(run.load_day, run.journal, day + timedelta(days), entries) for days in offsets]
+    require_success(outcomes, allow_unusable_rows=True)
+    return run.journal.history.read()
+
+
 def audit_daily_loads(spark: SparkSession, folder: str, period: str = REPORT_PERIOD) -> DataFrame:
     """The audit table after every day of a month has been loaded, skipped or has failed."""
     run = dry_run(spark, folder, "daily_mart")
@@ -77,6 +91,7 @@ def reload_late_days(spark: SparkSession, folder: str, last_run: datetime = PERI
     run = dry_run(spark, folder, "daily_mart")
     run.journal.save_bookmark(Bookmark(last_run))
     outcomes = daily.reload_late_days(run.ledger, run.marts.daily, run.journal)
+    run.journal.record(f"since-{last_run:%Y%m%d}", outcomes)
     require_success(outcomes, allow_unusable_rows=True)
     return run.marts.daily.read()
 
@@ -148,6 +163,7 @@ def monthly_sync_bad_mapping(
     run = dry_run(spark, folder, "branch_mart", "advisor_mart")
     mapping = {**monthly.BRANCH_MAPPING, "region_id": "region_id"}
     outcomes = monthly.sync_portfolios(run.ledger, run.marts, period, branch_mapping=mapping)
+    run.journal.record(period, outcomes)
     return _summary(run.marts, outcomes).select(
         "target", "status", "rows_written", "slice_rows", "slice_total", "error"
     )
@@ -178,13 +194,13 @@ def run_full_refresh(
 
 def append_new_loans(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the loans after three incremental runs, the second of which is started twice."""
-    loans = read_table(spark, folder, "loans")
+    ledger = Ledger.from_folder(spark, folder)
     copy = ParquetTable.scratch(spark, "loans", landing.LOAN_COPY, landing.BY_RUN)
     after_report_day = datetime.combine(REPORT_DAY + timedelta(days=1), time())
-    runs = [(1, PERIOD_START), (2, after_report_day), (2, after_report_day), (3, None)]
-    for run_no, before in runs:
-        landing.append_arrivals(loans, copy, run_no, before)
-    return copy.read()
+    for run_no, moment in ((1, PERIOD_START), (2, after_report_day), (2, after_report_day)):
+        landing.append_arrivals(ledger.as_of(moment), copy, run_no, moment)
+    landing.append_arrivals(ledger, copy, 3)
+    return copy.read().drop("postdated")
 
 
 def land_balances(spark: SparkSession, folder: str) -> DataFrame:

@@ -145,3 +145,28 @@ SELECT granted_at::DATE AS business_date, period, count(note_id) AS note_count,
        coalesce(sum(amount), 0)::DECIMAL(28, 2) AS loan_amount
 FROM l WHERE granted_at IS NOT NULL AND product_type <> '52' GROUP BY business_date, period
 """
+
+LAST_HISTORY_ENTRIES = f"""WITH {SHARED_RELATIONS},
+runs AS (SELECT unnest(range(1, 8))::INT AS run_no,
+                make_date(2026, 7, unnest([6, 7, 8, 8, 9, 28, 21])) AS business_date),
+ends AS (SELECT run_no, business_date,
+                CASE WHEN count(loan_count) = 0 THEN 'skipped'
+                     WHEN count(branch_id) < count(*) THEN 'failed' ELSE 'loaded' END AS event,
+                if(event = 'loaded', count(*), NULL) AS rows_written,
+                if(event = 'failed', 'a row has no usable branch_id', NULL) AS error
+         FROM runs LEFT JOIN day_totals USING (business_date) GROUP BY run_no, business_date)
+SELECT * FROM (FROM ends UNION ALL SELECT *, 'started', NULL, NULL FROM runs) WHERE run_no > 2
+"""
+
+SOURCE_CONTROL_TOTALS = """
+SELECT table_name, slice, count(*) AS row_count, sum(money)::DECIMAL(28, 2) AS money_total
+FROM (SELECT 'loans' AS table_name, granted_at::DATE::VARCHAR AS slice, coalesce(amount, 0) AS money FROM loans
+      UNION ALL SELECT 'balances', if(regexp_full_match(period, '[0-9]{4}(0[1-9]|1[0-2]) *'), period[:6], NULL),
+                       coalesce(balance, 0)
+                FROM balances
+      UNION ALL SELECT 'assignments', NULL, NULL FROM assignments
+      UNION ALL SELECT 'users', NULL, NULL FROM users
+      UNION ALL SELECT 'user_groups', NULL, NULL FROM user_groups
+      UNION ALL SELECT 'staff', NULL, NULL FROM staff)
+GROUP BY table_name, slice
+"""

@@ -8,7 +8,8 @@ from __future__ import annotations
 import os
 import tomllib
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 from decimal import Decimal
 from functools import partial
 from typing import Any
@@ -16,7 +17,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.functions.periods import check_period
-from lendmart.loads.journal import Journal
+from lendmart.loads.at_source import sync_day_at_source
+from lendmart.loads.daily import sync_day
+from lendmart.loads.journal import HISTORY_ENTRIES, Journal
 from lendmart.loads.monthly import sync_database_month, sync_month
 from lendmart.loads.outcomes import Outcome
 from lendmart.policy import BranchRule, Policy
@@ -24,6 +27,7 @@ from lendmart.session import scratch_folder
 from lendmart.sources.jdbc import Database
 from lendmart.sources.ledger import Ledger, StoredAs
 from lendmart.sources.marts import Marts
+from lendmart.sources.mirror import MIRRORED, Mirror
 from lendmart.sources.parquet import read_table
 
 Section = Mapping[str, Any]
@@ -34,17 +38,23 @@ class Settings:
     """Everything that a scheduled run needs.
 
     Attributes:
+        load_day: Replaces a day of the daily mart, from the ledger or from a query that the source runs.
         copies: Loads that fill a mart from a ready-made view of the source instead of recomputing it.
         period: The month that monthly loads replace. ``None`` means the current one.
         time_zone: The zone in which "today" is told. ``None`` means this machine's.
+        history_entries: How many entries of its own history the daily job keeps.
+        mirrors: For each table to mirror, the job that copies it out of the source database.
     """
 
     ledger: Ledger
     marts: Marts
     journal: Journal
+    load_day: Callable[[date], Outcome]
     copies: tuple[Callable[[str], Outcome], ...] = ()
     period: str | None = None
     time_zone: str | None = None
+    history_entries: int = HISTORY_ENTRIES
+    mirrors: Mapping[str, Callable[[], int]] = field(default_factory=dict)
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Settings:
@@ -58,29 +68,34 @@ class Settings:
         if missing := [name for name in ("source", "marts", "journal") if name not in values]:
             raise ValueError(f"the settings lack these sections: {', '.join(missing)}")
         source, marts = values["source"], _marts(spark, values["marts"])
+        ledger = _ledger(spark, source, values.get("mirror"), _policy(values.get("policy", {})))
         return cls(
-            _ledger(spark, source, _policy(values.get("policy", {}))),
+            ledger,
             marts,
             Journal(spark, values["journal"]["folder"]),
+            _daily_load(spark, source, ledger, marts, values.get("daily", {})),
             tuple(_copy(spark, source, marts, section) for section in values.get("copies", ())),
             values.get("period") and check_period(values["period"]),
             values.get("time_zone"),
+            values["journal"].get("history_entries", HISTORY_ENTRIES),
+            _mirrors(spark, source, values["mirror"]) if "mirror" in values else {},
         )
 
 
-def dry_run(spark: SparkSession, folder: str, *copied: str, period: str | None = None) -> Settings:
+def dry_run(spark: SparkSession, folder: str, *copied: str, **overrides: Any) -> Settings:
     """Settings that read the tables in ``folder`` and write to private marts in the shared folder.
 
     The marts named in ``copied`` start with the rows that ``folder`` holds for them, others empty.
+    ``overrides`` replace keys or sections of the settings.
     """
     scratch = scratch_folder(spark, "dry-run")
     settings = Settings.from_mapping(
         spark,
         {
-            "period": period,
             "source": {"folder": folder},
             "marts": {"folder": scratch},
             "journal": {"folder": f"{scratch}/journal"},
+            **overrides,
         },
     )
     for mart in settings.marts:
@@ -96,7 +111,9 @@ def _policy(section: Section) -> Policy:
     return Policy(**values)
 
 
-def _ledger(spark: SparkSession, section: Section, policy: Policy) -> Ledger:
+def _ledger(spark: SparkSession, section: Section, mirror: Section | None, policy: Policy) -> Ledger:
+    if mirror:
+        return Mirror(spark, mirror["folder"]).ledger(policy)
     if "folder" in section:
         return Ledger.from_folder(spark, section["folder"], policy, section.get("verify", True))
     if "url" in section:
@@ -104,6 +121,20 @@ def _ledger(spark: SparkSession, section: Section, policy: Policy) -> Ledger:
     return Ledger.from_catalog(spark, _tables(section), policy)
 
 
+def _daily_load(
+    spark: SparkSession, source: Section, ledger: Ledger, marts: Marts, section: Section
+) -> Callable[[date], Outcome]:
+    if "query" not in section:
+        return partial(sync_day, ledger, marts.daily)
+    database = _database(spark, source)
+    return partial(sync_day_at_source, database, section["query"], marts.daily, prefix=section.get("prefix", ""))
+
+
+def _mirrors(spark: SparkSession, source: Section, section: Section) -> dict[str, Callable[[], int]]:
+    refresh, stored = partial(Mirror(spark, section["folder"]).refresh, _database(spark, source)), _tables(source)
+    return {name: partial(refresh, name, stored.get(name)) for name in section.get("tables", MIRRORED)}
+
+
 def _copy(spark: SparkSession, source: Section, marts: Marts, section: Section) -> Callable[[str], Outcome]:
     view, mapping = section["view"], section["mapping"]
     mart = {"branch_mart": marts.branch, "advisor_mart": marts.advisor}[section["mart"]]
@@ -124,6 +155,8 @@ def _marts(spark: SparkSession, section: Section) -> Marts:
 
 def _database(spark: SparkSession, section: Section) -> Database:
     """Secrets stay out of the file: ``from_environment`` names the variables that hold them."""
+    if "url" not in section:
+        raise ValueError("these settings need a database, but name no url")
     secrets = {key: os.environ[name] for key, name in section.get("from_environment", {}).items()}
     limits = {key: section[key] for key in ("max_connections", "rows_per_connection") if key in section}
     return Database(spark, section["url"], {**section.get("properties", {}), **secrets}, **limits)

@@ -63,3 +63,13 @@ def example_folder(tmp_path_factory) -> str:
 def example(spark, example_folder) -> Ledger:
     """The ledger of the hand-worked example."""
     return Ledger.from_folder(spark, example_folder)
+
+
+@pytest.fixture(params=["UTC", "America/Lima"])
+def machine_zone(spark, request):
+    """Sets the zone of the JVM."""
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(request.param))
+    yield
+    zones.setDefault(before)

@@ -69,8 +69,8 @@ def scanned_rows(rows, table: str) -> int:
 def run_sql(folder: str, sql: str):
     """The DuckDB relation of a statement over the folder's tables."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection.sql(sql)
 
 

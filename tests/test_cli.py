@@ -7,9 +7,10 @@ import pytest
 
 from lendmart import Policy
 from lendmart.cli import folder_queries, main
+from lendmart.loads.outcomes import Outcome
 from lendmart.schemas import ADVISOR_MART, BRANCH_MART
 from lendmart.settings import Settings
-from tests.support import bag, tuples, write_tables
+from tests.support import bag, data_files, tuples, write_tables
 from tests.worked_example import ADVISOR_ROWS, BRANCH_ROWS, DAILY_ROWS
 
 ROOT = Path(__file__).parents[1]
@@ -69,6 +70,25 @@ def test_copy_month_goes_on_after_a_view_that_cannot_be_opened(spark, tmp_path):
     assert bag(Settings.from_file(spark, path).marts.branch.read()) == bag(ADVISOR_ROWS)
 
 
+def test_today_is_told_in_the_configured_zone(spark, settings_file, capsys):
+    plain, days = settings_file.read_text(), []
+    # These two zones are 25 hours apart, so their dates always differ.
+    for zone in ("Pacific/Pago_Pago", "Pacific/Kiritimati"):
+        settings_file.write_text(f'time_zone = "{zone}"\n{plain}')
+        assert main(["daily", str(settings_file)], spark) == 0
+        days.append(capsys.readouterr().out.split()[1])
+    assert days[0] < days[1]
+    assert Settings.from_file(spark, settings_file).journal.history.read().count() == 4
+
+
+def test_trimming_the_journal_keeps_the_latest_rows_in_one_file(spark, settings_file):
+    journal = Settings.from_file(spark, settings_file).journal
+    for run_id in "abc":
+        journal.record(run_id, [Outcome("daily_mart", "2026-07-08", "loaded")])
+    assert main(["trim-journal", str(settings_file), "--keep", "2"], spark) == 0
+    assert bag(journal.audit.read(), "run_id") == bag([("b",), ("c",)]) and len(data_files(journal.audit.path)) == 1
+
+
 def test_incomplete_settings_say_what_they_lack(spark):
     with pytest.raises(ValueError, match="marts, journal"):
         Settings.from_mapping(spark, {"source": {}})

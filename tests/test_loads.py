@@ -2,23 +2,27 @@
 
 import logging
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lendmart import Ledger, Marts
 from lendmart.goals.intake import GOALS, REJECTED_GOALS, current_goals, merge_goals
-from lendmart.loads import daily, landing, monthly
+from lendmart.loads import daily, landing, monthly, queries
 from lendmart.loads.journal import Bookmark, Journal
 from lendmart.loads.outcomes import FAILED, LOADED, SKIPPED, LoadFailed
 from lendmart.loads.refresh import refresh_marts, refresh_steps
 from lendmart.loads.sql import CURRENT_BALANCES
+from lendmart.operators.columns import MissingColumns
 from lendmart.runlog.history import LOG_FORMAT, parse_runs, trim_history
 from lendmart.schemas import BALANCES, RUN_LOG, TABLES
+from lendmart.settings import dry_run
 from lendmart.sources.jdbc import Database, JdbcTable
 from lendmart.sources.parquet import BY_GRANT_MONTH, ParquetTable, read_table
 from tests import worked_example
-from tests.support import Lender, assert_matches_sql, bag, data_files, frame, tuples
+from tests.support import Lender, assert_matches_sql, bag, data_files, frame, tuples, write_tables
 from tests.worked_example import ADVISOR_ROWS, BRANCH_ROWS, DAILY_ROWS, DAY, PERIOD
 
 
@@ -167,13 +171,63 @@ def test_appending_never_rewrites_and_survives_a_failed_run(spark, example, tmp_
         return ParquetTable(spark, str(tmp_path / "copy"), landing.LOAN_COPY, landing.BY_RUN)
 
     loans = example.raw("loans")
-    assert landing.append_arrivals(loans, reopened(), 1, datetime(2026, 7, 8, 10)) == 5
+    assert landing.append_arrivals(example.as_of(datetime(2026, 7, 8, 10)), reopened(), 1) == 5
     first_files = data_files(tmp_path / "copy")
+    failing = example.with_table("loans", loans.withColumn("amount", F.raise_error("lost")))
     with pytest.raises(Exception, match="lost"):
-        landing.append_arrivals(loans.withColumn("amount", F.raise_error("lost")), reopened(), 2)
-    assert [landing.append_arrivals(loans, reopened(), run_no) for run_no in (3, 3, 4)] == [8, 0, 0]
+        landing.append_arrivals(failing, reopened(), 2)
+    assert [landing.append_arrivals(example, reopened(), run_no) for run_no in (3, 3, 4)] == [8, 0, 0]
     assert first_files < data_files(tmp_path / "copy")
-    assert bag(reopened().read().drop("run_no")) == bag(loans)
+    assert bag(reopened().read(), *loans.columns) == bag(loans)
+
+
+def test_a_row_stamped_a_year_ahead_hides_no_later_arrival(spark, tmp_path, marts, journal):
+    lender = Lender()
+    holder, copy = lender.hire("02"), ParquetTable(spark, str(tmp_path / "copy"), landing.LOAN_COPY, landing.BY_RUN)
+    lender.lend(holder, datetime(2026, 7, 1), late=timedelta(365))
+    for run_no, now in enumerate([datetime(2026, 7, 2), datetime(2026, 7, 5), datetime(2027, 8, 1)], start=1):
+        lender.lend(holder, now)
+        ledger = lender.ledger(spark, tmp_path)
+        daily.reload_late_days(ledger, marts.daily, journal, now)
+        landing.append_arrivals(ledger, copy, run_no, now)
+        assert journal.bookmark() == Bookmark(now) and marts.daily.read().count() == run_no + 1
+        assert bag(copy.read(), *TABLES["loans"].names) == bag(lender.tables["loans"])
+
+
+def test_the_history_stays_short_and_a_failed_trim_undoes_nothing(example, marts, journal, monkeypatch):
+    def run(day):
+        return daily.run_daily(partial(daily.sync_day, example, marts.daily), journal, day, entries=3).status
+
+    with monkeypatch.context() as patch:
+        patch.setattr(journal.history, "_swap_in", lambda saved: (journal.history.clear(["all"]), 1 / 0))
+        assert run(DAY) == LOADED and bag(marts.daily.read()) == bag(DAILY_ROWS)
+    assert run(DAY - timedelta(300)) == SKIPPED
+    assert bag(journal.history.read(), "run_no", "event") == bag([(1, LOADED), (2, "started"), (2, SKIPPED)])
+    assert len(data_files(f"{journal.history.path}/part=all")) == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "column"),
+    [(queries.sync_month_mapped, "balances", "balance"), (queries.sync_daily_disbursements, "loans", "amount")],
+)
+def test_a_file_without_a_column_fails_the_load_and_changes_nothing(spark, tmp_path, marts, query, table, column):
+    folder = write_tables(tmp_path / "source", worked_example.TABLES)
+    daily.sync_day(Ledger.from_folder(spark, folder), marts.daily, DAY)
+    path = f"{folder}/{table}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+    with pytest.raises((MissingColumns, LoadFailed), match=column):
+        query(spark, folder)
+    assert daily.sync_day(Ledger.from_folder(spark, folder), marts.daily, DAY).status == FAILED
+    assert bag(marts.daily.read()) == bag(DAILY_ROWS)
+    assert column not in Ledger.from_folder(spark, folder, verify=False).raw(table).columns
+
+
+@pytest.mark.parametrize("query", [queries.monthly_sync_bad_mapping, queries.reload_late_days])
+def test_dry_runs_record_their_outcomes(spark, example_folder, monkeypatch, query):
+    runs = []
+    monkeypatch.setattr(queries, "dry_run", lambda *arguments: runs.append(dry_run(*arguments)) or runs[0])
+    query(spark, example_folder)
+    assert runs[0].journal.audit.read().count() == 2
 
 
 def test_landing_again_replaces_both_outputs(spark, example, awkward_folder):

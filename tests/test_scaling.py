@@ -58,11 +58,11 @@ def scan_of(plan: str, table: str) -> str:
     return scan
 
 
-def test_a_day_and_its_period_reach_both_large_scans(example, capsys):
+def test_a_day_needs_neither_arrival_times_nor_other_months_nor_python(example, capsys):
     plan = plan_of(daily_disbursements(example, [DAY]), capsys, "formatted")
     for table in ("loans", "balances"):
         assert "GreaterThanOrEqual(granted_at,2026-07-08T00:00)" in scan_of(plan, table)
-        assert "LessThan(granted_at,2026-07-09T00:00)" in scan_of(plan, table)
+        assert "LessThanOrEqual(granted_at,2026-07-08T23:59:59.999999)" in scan_of(plan, table)
         assert "recorded_at" not in scan_of(plan, table)
     assert "StringStartsWith(period,202607)" in scan_of(plan, "balances")
     assert "Python" not in plan
@@ -141,6 +141,13 @@ def test_a_dimension_is_broadcast_only_if_it_measures_small(spark, capsys, how):
         assert bag(joined) == bag(facts.join(dimension, "key", how))
 
 
+def test_nested_values_count_towards_the_size_of_a_dimension(spark, capsys):
+    dimension = spark.range(10).selectExpr("id", "map(1, array_repeat(struct(repeat('x', 100)), 100)) AS nested")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+        plans = [plan_of(join_dimension(spark.range(9), dimension, ["id"], max_bytes=n), capsys) for n in (1e5, 2e5)]
+    assert ["Broadcast" in plan for plan in plans] == [False, True]
+
+
 def test_balances_are_not_shuffled_to_meet_a_small_advisor_table(example, capsys):
     assert "hashpartitioning" not in plan_of(portfolio_detail(example), capsys)
 

@@ -13,7 +13,7 @@ from lendmart.loads.outcomes import FAILED, LOADED, SKIPPED, load_slice
 from lendmart.operators.columns import MissingColumns
 from lendmart.schemas import LOCAL_TIME, LONG, TEXT, declare
 from lendmart.sources.jdbc import Database, JdbcTable
-from lendmart.sources.parquet import BY_MONTH, ParquetTable, read_table
+from lendmart.sources.parquet import BY_MONTH, Layout, ParquetTable, read_table
 from tests.support import bag, data_files, frame, tuples
 
 SCHEMA = declare(period=TEXT, unit=TEXT, money=LONG, required=("money",))
@@ -128,6 +128,33 @@ def test_a_rewrite_that_dies_in_the_swap_is_finished_by_the_next_write(spark, pa
     assert bag(restarted.read()) == bag(JUNE + JULY[:1] + later * 2)
 
 
+@pytest.mark.parametrize("layout", [BY_MONTH, Layout("period", small=True)], ids=["large", "small"])
+@pytest.mark.parametrize("period", ["202607", "202608"], ids=["stored slice", "new slice"])
+def test_a_replacement_that_dies_is_undone_even_by_a_load_that_skips(spark, tmp_path, caplog, layout, period):
+    def reopened(**faults):
+        table = ParquetTable(spark, str(tmp_path / "mart"), SCHEMA, layout)
+        vars(table).update(faults)
+        return table
+
+    def die(saved):
+        raise SystemExit
+
+    def die_in_the_swap(saved):
+        reopened().clear([period])
+        raise SystemExit
+
+    reopened().append(frame(spark, SCHEMA, JUNE + JULY))
+    with pytest.raises(SystemExit):
+        reopened(_commit=die).replace_slice(frame(spark, SCHEMA, [(period, "dead", 0)]), period)
+    with pytest.raises(SystemExit):
+        reopened(_swap_in=die_in_the_swap if period == "202607" else die).recover()
+    assert load_july(reopened(), frame(spark, SCHEMA, [])).status == SKIPPED
+    assert bag(reopened().read()) == bag(JUNE + JULY) and "Recovered" in caplog.text
+    load_july(reopened(), frame(spark, SCHEMA, NEW_JULY))
+    reopened().recover()
+    assert bag(reopened().read()) == bag(JUNE + NEW_JULY)
+
+
 def test_a_finished_rewrite_leaves_no_copy_behind(parquet_table):
     parquet_table.rewrite(lambda stored: stored.where("money < 4"), ["202607"])
     assert bag(parquet_table.read()) == bag(JUNE + JULY[:1])
@@ -169,15 +196,6 @@ def test_a_split_read_returns_every_row_once(database_table, column):
     assert bag(rows) == bag(JUNE + JULY)
 
 
-@pytest.fixture(params=["UTC", "America/Lima"])
-def machine_zone(spark, request):
-    zones = spark._jvm.java.util.TimeZone
-    before = zones.getDefault()
-    zones.setDefault(zones.getTimeZone(request.param))
-    yield
-    zones.setDefault(before)
-
-
 def test_local_times_reach_and_leave_a_database_unchanged(spark, machine_zone):
     database, schema = Database.embedded(spark), declare(at=LOCAL_TIME)
     moments = [(datetime(2026, 7, 8, 23, 59, 59, 999999),), (None,)]
