@@ -102,8 +102,8 @@ class BitIndex:
         @F.arrow_udf("code array<long>, scale double, error double")
         def bit_codes(embeddings: pa.Array) -> pa.Array:
             codes, scale, error = quantizer.encode(_matrix(embeddings))
-            packed = pa.FixedSizeListArray.from_arrays(codes.view(np.int64).ravel(), codes.shape[1])
-            return pa.StructArray.from_arrays([packed.cast(pa.list_(pa.int64())), scale, error], ["code", "scale", "error"])
+            packed = pa.array(list(codes.view(np.int64)), pa.list_(pa.int64()))
+            return pa.StructArray.from_arrays([packed, scale, error], ["code", "scale", "error"])
 
         return cls(quantizer, with_fields(usable, bit_codes("embedding")), size)
 

@@ -144,9 +144,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance:
     and link like any other. Copies are reduced to one fingerprint before any join. Null ids are passed
     over, so ``component_id`` is null only where a whole group has no id.
     """
-    found = _groups(documents, shingle_words, max_distance).select(
-        "key", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id")
-    )
+    shown = F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id")
+    found = _groups(documents, shingle_words, max_distance).select("key", *shown)
     name = private_name()
     return with_fields(attach(documents, found, name), F.col(name)).drop(name)
 

@@ -93,7 +93,8 @@ def _scan(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
             if runs:
                 rows, starts, lengths, anchors = map(np.concatenate, zip(*runs))
                 words = pa.array(passages, pa.string()) if screened else pa.nulls(len(rows), pa.string())
-                yield _runs_of(batch, rows, starts, lengths).append_column("prefix", anchors).append_column("passage", words)
+                anchored = _runs_of(batch, rows, starts, lengths).append_column("prefix", anchors)
+                yield anchored.append_column("passage", words)
 
 
 def _runs_of(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:

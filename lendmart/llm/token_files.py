@@ -8,7 +8,6 @@ Row indexes and Bloom filters on ``doc_id`` let a lookup skip files, stripes and
 
 from __future__ import annotations
 
-import itertools
 import json
 import os
 from collections.abc import Iterator

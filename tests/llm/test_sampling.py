@@ -16,7 +16,7 @@ from tests.support import bag, session_settings, tuples
 
 
 def weights_of(spark, weights):
-    return spark.createDataFrame([(source, float(weight)) for source, weight in weights], "source string, weight double")
+    return spark.createDataFrame([(name, float(weight)) for name, weight in weights], "source string, weight double")
 
 
 def plain_targets(sizes: dict) -> dict:
