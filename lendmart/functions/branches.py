@@ -7,22 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendmart.operators.columns import quoted, text_literal
 from lendmart.policy import BranchRule
 
 
 def reporting_branch(code: str, user: str, rules: Sequence[BranchRule]) -> Column:
     """The branch of the first matching rule, else the stored code. Expects trimmed columns."""
-    stored, user_id = F.col(code), F.col(user)
-    pooled = []
-    for pool in dict.fromkeys(rule.code for rule in rules):
-        endings = [F.when(user_id.endswith(rule.suffix), rule.branch) for rule in rules if rule.code == pool]
-        pooled.append(F.when(stored == pool, F.coalesce(*endings)))
-    return F.coalesce(*pooled, stored)
+    stored, user_id = quoted(code), quoted(user)
+    cases = [
+        f"if({stored} = {pool} AND endswith({user_id}, {suffix}), {branch}, NULL)"
+        for pool, suffix, branch in (map(text_literal, rule) for rule in rules)
+    ]
+    return F.expr(f"coalesce({', '.join([*cases, stored])})")
 
 
 def branch_number(branch: str) -> Column:
     """The branch as an integer, or null unless it is 1 to 9 ASCII digits."""
-    return F.when(F.col(branch).rlike(r"\A[0-9]{1,9}\z"), F.col(branch).try_cast("int"))
+    return F.expr(rf"if({quoted(branch)} RLIKE r'\A[0-9]{{1,9}}\z', try_cast({quoted(branch)} AS INT), NULL)")
 
 
 def is_branch_code(branch: str) -> Column:

@@ -49,7 +49,7 @@ def is_period(period: str) -> Column:
 
 def period_of(moment: str) -> Column:
     """The ``yyyyMM`` period of a date or local time."""
-    return F.lpad((F.year(moment) * 100 + F.month(moment)).cast("string"), 6, "0")
+    return F.expr(f"lpad(string(year({moment}) * 100 + month({moment})), 6, '0')")
 
 
 def month_of(moment: str) -> Column:

@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 # Begins the error for a null in a required column. The column's name follows.
 UNUSABLE = "a row has no usable"
@@ -26,6 +26,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(value: str) -> str:
+    """Exactly this string in SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _named(name: str) -> Column:
     return F.col(quoted(name))
 
@@ -55,22 +60,25 @@ def map_columns(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr([f"{quoted(old)} AS {quoted(new)}" for old, new in mapping.items()])
 
 
+def _converted(field: StructField) -> str:
+    return f"CAST({quoted(field.name)} AS {field.dataType.simpleString()})"
+
+
 def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
     """Pick the schema's columns by name and convert them to its types."""
     require_columns(rows, schema.names)
-    columns = [(quoted(field.name), field.dataType.simpleString()) for field in schema]
-    return rows.selectExpr([f"CAST({c} AS {kind}) AS {c}" for c, kind in columns])
+    return rows.selectExpr([f"{_converted(field)} AS {quoted(field.name)}" for field in schema])
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """As :func:`cast_to`, but a null in a required column fails the job that computes the rows."""
-    return cast_to(rows, schema).withColumns(
-        {
-            f.name: F.coalesce(_named(f.name), F.raise_error(f"{UNUSABLE} {f.name}"))
-            for f in schema
-            if not f.nullable
-        }
-    )
+
+    def checked(field: StructField) -> str:
+        problem = text_literal(f"{UNUSABLE} {field.name}")
+        return _converted(field) if field.nullable else f"coalesce({_converted(field)}, raise_error({problem}))"
+
+    require_columns(rows, schema.names)
+    return rows.selectExpr([f"{checked(field)} AS {quoted(field.name)}" for field in schema])
 
 
 def require_value(rows: DataFrame, name: str, value: object) -> DataFrame:

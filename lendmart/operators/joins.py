@@ -129,7 +129,8 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     pins the other side's hot key to one task. Grouping by the key's hash as well forms the same
     groups under a different partitioning.
     """
-    return rows.groupBy(*keys, F.hash(*keys).alias("_hash")).agg(*aggregates).drop("_hash")
+    hashed = F.expr(f"hash({', '.join(map(quoted, keys))}) AS _hash")
+    return rows.groupBy(*keys, hashed).agg(*aggregates).drop("_hash")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -12,7 +12,7 @@ from lendmart.functions.branches import branch_number
 from lendmart.functions.money import or_zero, total
 from lendmart.functions.periods import period_of, periods_of
 from lendmart.operators.columns import stack
-from lendmart.operators.joins import join_dimension
+from lendmart.operators.joins import join_dimension, lookup_table
 from lendmart.operators.ordering import keep_greatest
 from lendmart.plans.advisors import advisor_weights, attribute_to_advisors, eligible_advisors, join_holders
 from lendmart.schemas import LOAN_KEY
@@ -46,7 +46,7 @@ def reported_loans(ledger: Ledger) -> DataFrame:
 
 def count_and_amount() -> list[Column]:
     """Aggregates over loans rows: ``loan_count`` and ``loan_amount``."""
-    return [F.count("*").alias("loan_count"), F.sum("amount").alias("loan_amount")]
+    return [F.expr("count(*) AS loan_count"), F.expr("sum(amount) AS loan_amount")]
 
 
 def grant_month_rows(balances: DataFrame) -> DataFrame:
@@ -103,16 +103,12 @@ def disbursement_totals(ledger: Ledger, by: Sequence[str], **per_loan: Column) -
     ``by`` takes the detail's columns up to ``product_type``, and also ``branch_number``.
     ``per_loan`` names aggregates over a loan's copies to tell apart as well.
     """
-    loans = (
-        reported_loans(ledger)
-        .groupBy(*LOAN_KEY, *({"product_type"} & set(by)))
-        .agg(*count_and_amount(), *[value.alias(name) for name, value in per_loan.items()])
-    )
-    holders = grant_month_rows(ledger.table("balances")).groupBy(*LOAN_KEY, "assignment_id").count()
-    dates = {"business_date": F.col("granted_at").cast("date"), "period": period_of("granted_at")}
-    measures = {name: F.col(name) * F.col("count") for name in ("loan_count", "loan_amount")}
-    held = loans.join(holders, LOAN_KEY).withColumns(dates | measures)
-    totals = attribute_to_advisors(held, ledger, [*by, *per_loan], list(measures))
+    keys, extras = [*LOAN_KEY, *({"product_type"} & set(by))], [value.alias(name) for name, value in per_loan.items()]
+    loans = lookup_table(reported_loans(ledger), keys, *count_and_amount(), *extras)
+    held = grant_month_rows(ledger.table("balances")).join(loans, LOAN_KEY)
+    if "business_date" in by:
+        held = held.withColumn("business_date", F.col("granted_at").cast("date"))
+    totals = attribute_to_advisors(held, ledger, [*by, *per_loan], ["loan_count", "loan_amount"])
     return totals.withColumn("loan_amount", or_zero("loan_amount"))
 
 
@@ -131,7 +127,10 @@ def daily_disbursements(ledger: Ledger, days: Collection[date] | None = None) ->
     A branch without loans has no row. A row with a null ``branch_id`` cannot be loaded.
     """
     source = ledger if days is None else granted_on(ledger, days)
-    return totals_by_branch_number(source, ["business_date", "period"])
+    if days is None or len(days) != 1:
+        return totals_by_branch_number(source, ["business_date", "period"])
+    stamps = f"DATE '{min(days)}' AS business_date", f"'{min(periods_of(days))}' AS period"
+    return totals_by_branch_number(source, []).selectExpr(*stamps, "*")
 
 
 def latest_disbursements(ledger: Ledger, n: int = 10) -> DataFrame:

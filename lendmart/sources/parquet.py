@@ -46,8 +46,8 @@ def read_table(spark: SparkSession, folder: str, name: str, *slices: Slice, veri
         raise MissingColumns(f"missing columns: {', '.join(missing)}")
     if helpers := [helper for helper in HELPERS if helper.name in stored]:
         rows = spark.read.schema(StructType(declared.fields + helpers)).parquet(path)
-    kept = [column for column in declared.names if column not in missing]
-    return within(rows, slices) if rows.columns == kept else within(rows, slices).selectExpr(kept)
+    unwanted = [column for column in rows.columns if column in missing or column not in declared.names]
+    return within(rows, slices).drop(*unwanted) if unwanted else within(rows, slices)
 
 
 @dataclass(frozen=True)

@@ -71,8 +71,9 @@ class MatchStream:
         if not (days := self._arrivals.store(batch, batch_id)):
             return
         rows = self._arrivals.read(days)
-        loans = rows.where("is_loan").selectExpr(*LOAN_KEY, "recorded_at AS loan_recorded_at", "amount", "grant_date")
-        balances = rows.where("NOT is_loan").selectExpr(*LOAN_KEY, "recorded_at AS balance_recorded_at", "assignment_id")
+        loans, balances = rows.where("is_loan"), rows.where("NOT is_loan")
+        loans = loans.selectExpr(*LOAN_KEY, "recorded_at AS loan_recorded_at", "amount", "grant_date")
+        balances = balances.selectExpr(*LOAN_KEY, "recorded_at AS balance_recorded_at", "assignment_id")
         pairs, arrival = materialise(timely_pairs(loans, balances, self.window_hours)), [*LOAN_KEY, "loan_recorded_at"]
         unmatched = loans.join(lookup_table(pairs, arrival, F.count("*")), arrival, "left_anti")
         self.matches.replace_all(stack([pairs, unmatched]), days)

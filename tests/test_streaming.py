@@ -164,7 +164,8 @@ def test_a_key_that_is_hot_on_either_side_is_matched_by_several_tasks(spark, loa
         key = ["'A' AS account_id", f"{moment} AS granted_at", f"if(id < {count}, 'hot', string(id)) AS note_id"]
         return spark.range(0, 600, 1, 2).selectExpr(*key, f"{moment} AS {side}_recorded_at", f"id AS {side}")
 
-    with session_settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16}):
+    shuffling = {"adaptive.enabled": False, "autoBroadcastJoinThreshold": -1, "shuffle.partitions": 16}
+    with session_settings(spark, {f"spark.sql.{key}": value for key, value in shuffling.items()}):
         pairs = timely_pairs(copies(loans, "loan"), copies(balances, "balance"), 24)
         shares = bag(pairs.select("note_id", F.spark_partition_id()).where("note_id = 'hot'")).values()
     assert sum(shares) == loans * balances and max(shares) < sum(shares) / 4
