@@ -89,24 +89,46 @@ def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
     """Merge the sets of each pair. ``roots`` names each member's set, before and after."""
     while (apart := roots[one] != roots[other]).any():
         one, other = roots[one[apart]], roots[other[apart]]
-        roots[np.maximum(one, other)] = np.minimum(one, other)
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
         while not np.array_equal(onward := roots[roots], roots):
             roots[:] = onward
 
 
+def _verify(keys: np.ndarray, members: np.ndarray, prints: np.ndarray, max_distance: int) -> np.ndarray:
+    """The root of each of ``prints``, once the ``members`` that share a key and are near have been united.
+
+    The members of a key's largest set need no comparing among themselves. So that set goes last, the
+    others are compared with the last few members, and their number grows in rounds. A crowd of near copies
+    merges in the first rounds, and only its stragglers meet all members.
+    """
+    roots, reach = np.arange(len(prints)), 16
+    while len(keys):
+        _, sets, sizes = np.unique(keys * len(prints) + roots[members], return_inverse=True, return_counts=True)
+        order = np.lexsort([sizes[sets] * len(sizes) + sets, keys])
+        keys, members, sets = keys[order], members[order], sets[order]
+        last = np.searchsorted(keys, keys, "right") - 1
+        waiting = np.flatnonzero(sets != sets[last])
+        for step in range(reach):
+            if not len(waiting):
+                break
+            one, other = members[waiting], members[last[waiting] - step]
+            near = np.bitwise_count(prints[one] ^ prints[other]) <= max_distance
+            _unite(roots, one[near], other[near])
+            waiting = waiting[waiting < last[waiting] - step - 1]
+        unfinished = np.isin(last, last[waiting])
+        keys, members, reach = keys[unfinished], members[unfinished], 8 * reach
+    return roots
+
+
 def _link_tiles(batch: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
     """Join and verify within whole tiles. Returns a spanning forest, so fewer links than rows."""
     prints = batch["print"].to_numpy()
     distinct, members = np.unique(prints, return_inverse=True)
     rows, indices = golay.fuzzy_indices(_segment(prints, batch["probe"].to_numpy()))
     keys = np.unique(batch["tile"].to_numpy(), return_inverse=True)[1][rows] << golay.INDEX_BITS | indices
-    order = np.argsort(keys)
-    keys, members, prints = np.append(keys[order], -1), members[rows[order]], prints[rows[order]]
-    roots, left, gap = np.arange(len(distinct)), np.arange(len(order)), 1
-    while len(left := left[keys[left] == keys[left + gap]]):
-        near = left[np.bitwise_count((prints[left] ^ prints[left + gap]).view(np.uint64)) <= max_distance]
-        _unite(roots, members[near], members[near + gap])
-        gap += 1
+    _, keys, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    joined = counts[keys] > 1
+    roots = _verify(keys[joined], members[rows[joined]], distinct.view(np.uint64), max_distance)
     linked = np.flatnonzero(roots != np.arange(len(roots)))
     return pa.record_batch({"one": distinct[linked], "other": distinct[roots[linked]]})
 
@@ -118,7 +140,10 @@ def link_fingerprints(prints: DataFrame, max_distance: int, bucket_rows: int = 5
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}, not {max_distance}")
-    buckets = prints.select("print").distinct().mapInArrow(_to_buckets, "bucket long, probe byte, print long")
+    # A fixed number of partitions, since Spark cannot foresee that each row will become some thirty.
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.select("print").distinct().repartition(partitions, F.hash("print"))
+    buckets = distinct.mapInArrow(_to_buckets, "bucket long, probe byte, print long")
     link = partial(_link_tiles, max_distance=max_distance)
     return map_groups(_tiles(buckets, bucket_rows), "tile", link, "one long, other long")
 

@@ -78,6 +78,12 @@ def test_no_link_is_missed_and_none_invented_also_in_crowded_buckets(spark, dist
     assert least_reachable(prints, links) == least_reachable(prints, expected)
 
 
+def test_a_crowd_of_near_copies_yields_few_links_per_fingerprint(spark):
+    crowd = spark.range(1 << 14).toDF("print")
+    links = tuples(link_fingerprints(crowd, 4).distinct())
+    assert len(links) < 40 << 14 and set(least_reachable(range(1 << 14), links).values()) == {0}
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     one, two, three = (prose(random.Random(seed), 200) for seed in range(3))
     rows = [(7, one), (3, one), (3, one), (None, one), (3, two), (None, three), (None, three), (8, None), (9, "")]
