@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import cache, cached_property
+from contextlib import closing, contextmanager
+from functools import cached_property, lru_cache
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 _HADOOP = "org.apache.hadoop.fs."
 
 
-@cache
+@lru_cache(maxsize=32)
 def java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
 
@@ -59,9 +59,17 @@ class Folder:
         copy = java_class(self._spark, _HADOOP + "FileUtil").copy
         copy(self._system, self._location, self._system, target._location, False, self._system.getConf())
 
-    def mark(self, name: str) -> None:
-        """Leave an empty file of this name in the folder."""
-        self._system.create((self / name)._location).close()
+    def mark(self, name: str, text: str = "") -> None:
+        """Leave a small file of this name in the folder."""
+        with closing(self._system.create((self / name)._location)) as file:
+            file.write(text.encode())
+
+    def read_mark(self, name: str) -> str:
+        """The text that :meth:`mark` left, which is empty if there is no such file."""
+        if not (self / name).exists():
+            return ""
+        with closing(self._system.open((self / name)._location)) as file:
+            return file.readAllBytes().decode()
 
     @contextmanager
     def working_folder(self) -> Iterator[Folder]:

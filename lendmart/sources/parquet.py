@@ -25,8 +25,8 @@ from lendmart.sources.slices import HELPERS, Slice, within
 
 log = logging.getLogger(__name__)
 
-# Marks in a folder of saved rows: a partition that had none, all rows are saved, and they are no longer needed.
-_ABSENT, _SAVED, _APPLIED = "_ABSENT_", "_SAVED", "_APPLIED"
+# Marks in a folder of saved rows: the partitions that had none, all rows are saved, and they are no longer needed.
+_ABSENT, _SAVED, _APPLIED = "_ABSENT", "_SAVED", "_APPLIED"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, *slices: Slice, verify: bool = True) -> DataFrame:
@@ -202,8 +202,8 @@ class ParquetTable:
 
     def _save(self, partitions: list[str], saved: Folder) -> None:
         stored = self._stored(partitions)
-        for value in set(partitions) - set(stored):
-            saved.mark(f"{_ABSENT}{value}")
+        if absent := set(partitions) - set(stored):
+            saved.mark(_ABSENT, "\n".join(absent))
         if self.layout.small and len(stored) == 1:
             (self._root / self._folder_name(stored[0])).copy_to(saved / self._folder_name(stored[0]))
         elif stored:
@@ -216,7 +216,7 @@ class ParquetTable:
     def _swap_in(self, saved: Folder) -> int:
         rows = self.spark.read.schema(self.schema).parquet(saved.path).select(self.schema.names)
         written = self._write(self._filed(rows), self.path, "overwrite")
-        self.clear(mark.removeprefix(_ABSENT) for mark in saved.names(f"{_ABSENT}*"))
+        self.clear(saved.read_mark(_ABSENT).splitlines())
         saved.mark(_APPLIED)
         return written
 
