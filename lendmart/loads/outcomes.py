@@ -150,6 +150,7 @@ def _log_failure(error: Exception) -> str:
     else:
         text = str(error)
     cause = text.strip().partition("\n")[0] or type(error).__name__
+    # The library's own row checks are reported without the wrapping that Spark gives them.
     cause = re.sub(r".*\[USER_RAISED_EXCEPTION\] (.*) SQLSTATE: \w+", r"\1", cause)
     log.error("FAILED %s", cause, exc_info=error)
     return cause
