@@ -77,19 +77,19 @@ def eligible_advisors(ledger: Ledger, *, staffed: bool = False) -> DataFrame:
     return advisors.select("assignment_id", *ADVISOR_COLUMNS, "person_id")
 
 
-def _weighted_assignments(ledger: Ledger, staffed: bool) -> DataFrame:
-    """The rows of :func:`active_assignments` that count, each with its user's number of matches as ``weight``."""
+def _user_weights(ledger: Ledger, staffed: bool) -> DataFrame:
+    """Each eligible ``advisor_id`` once, with its number of matching users, groups and staff as ``weight``."""
     users, weight = _credit_users(ledger), "count(*)"
     if staffed:
         staff = lookup_table(ledger.table("staff"), ["person_id"], F.expr("count(*) AS listings"))
         users, weight = users.join(staff, "person_id"), "sum(listings)"
-    per_user = lookup_table(users, ["advisor_id"], F.expr(f"{weight} AS weight"))
-    return active_assignments(ledger).join(per_user, "advisor_id")
+    return lookup_table(users, ["advisor_id"], F.expr(f"{weight} AS weight"))
 
 
 def advisor_weights(ledger: Ledger, by: Sequence[str], *, staffed: bool = False) -> DataFrame:
     """The number of :func:`eligible_advisors` rows, as ``weight``, per assignment and ``by``."""
-    return lookup_table(_weighted_assignments(ledger, staffed), ["assignment_id", *by], F.expr("sum(weight) AS weight"))
+    matches = active_assignments(ledger).join(_user_weights(ledger, staffed), "advisor_id")
+    return lookup_table(matches, ["assignment_id", *by], F.expr("sum(weight) AS weight"))
 
 
 def join_holders(facts: DataFrame, advisors: DataFrame, ledger: Ledger, how: str = "inner") -> DataFrame:
@@ -112,14 +112,16 @@ def attribute_to_advisors(
     account would gain nothing from that, and are joined as they are.
     """
     own = [name for name in by if name not in ADVISOR_COLUMNS]
-    # Several facts of an assignment would pair with its repeated rows, unless those are added up first.
-    if own:
-        weights = advisor_weights(ledger, [name for name in by if name not in own], staffed=staffed)
-    else:
-        weights = _weighted_assignments(ledger, staffed)
+    theirs = [name for name in by if name in ADVISOR_COLUMNS]
     if "account_id" in own:
+        weights = advisor_weights(ledger, theirs, staffed=staffed)
         matches = join_holders(facts.select("assignment_id", *own, *measures), weights, ledger)
     else:
-        sums = [F.expr(f"sum({name}) AS {name}") for name in measures]
-        matches = lookup_table(facts, ["assignment_id", *own], *sums).join(weights, "assignment_id")
+        books = lookup_table(facts, ["assignment_id", *own], *[F.expr(f"sum({name}) AS {name}") for name in measures])
+        if own:
+            matches = books.join(advisor_weights(ledger, theirs, staffed=staffed), "assignment_id")
+        else:
+            # One row per assignment pairs with nothing, so repeated assignments need no adding up first.
+            held = books.join(active_assignments(ledger), "assignment_id")
+            matches = held.join(_user_weights(ledger, staffed), "advisor_id")
     return matches.groupBy(*by).agg(*[F.expr(f"sum({name} * weight) AS {name}") for name in measures])

@@ -54,6 +54,10 @@ class Folder:
         entries = self._system.listStatus(self._location, java_class(self._spark, _HADOOP + "GlobFilter")(pattern))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def copy_to(self, target: Folder) -> None:
         """Copy a small folder through this process, which is quicker than starting a job for it."""
         copy = java_class(self._spark, _HADOOP + "FileUtil").copy

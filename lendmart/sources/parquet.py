@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 # Marks in a folder of saved rows: the partitions that had none, all rows are saved, and they are no longer needed.
 _ABSENT, _SAVED, _APPLIED = "_ABSENT", "_SAVED", "_APPLIED"
+# A partition up to this size is saved without starting a job.
+_DIRECT_COPY_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str, *slices: Slice, verify: bool = True) -> DataFrame:
@@ -204,8 +206,9 @@ class ParquetTable:
         stored = self._stored(partitions)
         if absent := set(partitions) - set(stored):
             saved.mark(_ABSENT, "\n".join(absent))
-        if self.layout.small and len(stored) == 1:
-            (self._root / self._folder_name(stored[0])).copy_to(saved / self._folder_name(stored[0]))
+        names = list(map(self._folder_name, stored))
+        if len(names) == 1 and (self.layout.small or (self._root / names[0]).size() <= _DIRECT_COPY_BYTES):
+            (self._root / names[0]).copy_to(saved / names[0])
         elif stored:
             self._write(self._filed(self.read(stored)), saved.path, "append")
         saved.mark(_SAVED)
@@ -255,6 +258,7 @@ class ParquetTable:
             filed.observe(written, F.count("*").alias("rows"))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
             .partitionBy(self.layout.folder)
             .parquet(path)
         )
