@@ -7,7 +7,9 @@ many repeated ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +21,10 @@ FAULTS = ("navigation", "boilerplate", "punctuation")
 
 _SYMBOL = r"[#*$%&|<>]"
 _SEPARATOR = r"[|»›·•]| [>/] "
-_SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:\s|$)|[。！？؟।]"""
 _NOISE = r"[!?]{2,}|[#*$%&<>=~^]{2,}"
+# Every match of those three patterns holds one of these, so most lines need only this one search.
+_MARK = r"[#*$%&|<>»›·•/!?=~^]"
+_SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:\s|$)|[。！？؟।]"""
 _REPEAT_WINDOW = 3
 
 
@@ -33,7 +37,7 @@ class LineRules:
     max_separator_share: float = 0.15
     max_noise_share: float = 0.25
     max_lost_share: float = 0.5
-    # A line that has no more than ``max_notice_words`` and one of these phrases is a site notice.
+    # A line that has no more than ``max_notice_chars`` and one of these phrases is a site notice.
     notices: tuple[str, ...] = (
         "all rights reserved",
         "cookie policy",
@@ -45,54 +49,77 @@ class LineRules:
         "terms of use",
         "uses cookies",
     )
-    max_notice_words: int = 30
+    max_notice_chars: int = 200
 
 
 def _judge_line(line: Column, rules: LineRules) -> Column:
-    """The line with its length and the first rule that it fails, null if none."""
-
-    def fault(n_words: Column) -> Column:
-        def share(pattern: str) -> Column:
-            return F.regexp_count(line, F.lit(pattern)) / n_words
-
-        notice = "(?iu)" + ("|".join(rf"\Q{phrase}\E" for phrase in rules.notices) or "(?!)")
-        return (
-            F.when(n_words == 0, None)
-            .when(share(_SEPARATOR) > rules.max_separator_share, "navigation")
-            .when((n_words <= rules.max_notice_words) & line.rlike(notice), "boilerplate")
-            .when(~line.rlike(_SENTENCE_END) | (share(_NOISE) > rules.max_noise_share), "punctuation")
+    """The ``line`` with its ``chars``, its ``symbols`` and the first rule that it fails, if any."""
+    notice = "(?iu)" + ("|".join(rf"\Q{phrase}\E" for phrase in rules.notices) or "(?!)")
+
+    def judge(seen: Column) -> Column:
+        def count(pattern: str) -> Column:
+            return F.when(seen["marked"], F.regexp_count(line, F.lit(pattern))).otherwise(0)
+
+        def exceeds(pattern: str, share: float) -> Column:
+            return seen["marked"] & (count(pattern) > share * word_count(line))
+
+        fault = (
+            F.when(~has_word(line), None)
+            .when(exceeds(_SEPARATOR, rules.max_separator_share), "navigation")
+            .when((seen["chars"] <= rules.max_notice_chars) & line.rlike(notice), "boilerplate")
+            .when(~line.rlike(_SENTENCE_END) | exceeds(_NOISE, rules.max_noise_share), "punctuation")
         )
+        return F.struct(line.alias("line"), seen["chars"], count(_SYMBOL).alias("symbols"), fault.alias("fault"))
+
+    return bind(F.struct(F.length(line).alias("chars"), line.rlike(_MARK).alias("marked")), judge)
+
+
+def _with_twin(items: Column, value: Callable[[Column], Column]) -> Column:
+    """The items whose ``value``, by which they sort first, another item has too."""
 
-    return F.struct(line.alias("line"), F.length(line).alias("chars"), bind(word_count(line), fault).alias("fault"))
+    def twins(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            return value(item).isin(value(F.get(ordered, place - 1)), value(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(items), twins)
 
 
 def _repeat_words(all_words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting puts equal windows side by side."""
+    """How many words lie in a window that occurs twice.
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *[all_words[start + step] for step in range(_REPEAT_WINDOW)])
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Numbers sort quicker than phrases. So each window first becomes a hash in the high half of a long and
+    its start in the low half, and only the windows that share a hash are compared by their words.
+    """
 
-    def covered(windows: Column) -> Column:
-        def has_twin(one: Column, place: Column) -> Column:
-            return one["phrase"].isin(F.get(windows, place - 1)["phrase"], F.get(windows, place + 1)["phrase"])
+    def window(start: Column) -> list[Column]:
+        return [all_words[start + step] for step in range(_REPEAT_WINDOW)]
 
-        starts = F.filter(windows, has_twin)["start"]
-        spans = F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
     last = F.size(all_words) - _REPEAT_WINDOW
-    ordered = F.sort_array(F.transform(F.sequence(F.lit(0), last), window))
-    return F.when(last < 0, 0).otherwise(bind(ordered, covered))
+    numbers = F.transform(F.sequence(F.lit(0), last), lambda at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
+    suspects = F.transform(_with_twin(numbers, lambda number: F.shiftright(number, 32)), spelled)
+    starts = _with_twin(suspects, lambda suspect: suspect["phrase"])["start"]
+    covered = F.flatten(F.transform(starts, lambda at: F.array(*[at + step for step in range(_REPEAT_WINDOW)])))
+    return F.when(last < 0, 0).otherwise(F.size(F.array_distinct(covered)))
+
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, more: total + more)
 
-def _measures(text: Column) -> Column:
+
+def _measures(text: Column, judged: Column) -> Column:
     def measure(all_words: Column) -> Column:
+        worded = F.filter(judged["line"], has_word)
         counts = {
             "n_words": F.size(all_words),
             "word_chars": F.length(F.array_join(all_words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": bind(F.filter(lines(text), has_word), lambda x: F.size(x) - F.size(F.array_distinct(x))),
+            "n_symbols": _total(judged["symbols"]),
+            "n_dup_lines": bind(worded, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             "n_repeat_words": _repeat_words(all_words),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
@@ -101,14 +128,11 @@ def _measures(text: Column) -> Column:
 
 
 def _verdict(measures: Column, judged: Column, rules: LineRules) -> Column:
-    def chars(some: Column) -> Column:
-        return F.aggregate(some["chars"], F.lit(0), lambda total, more: total + more)
-
     def failing(fault: str) -> Column:
         return F.size(F.filter(judged["fault"], lambda found: found == fault)).cast("long")
 
     passed = F.filter(judged, lambda line: line["fault"].isNull())
-    lost = F.coalesce(1 - F.try_divide(chars(passed), chars(judged)), F.lit(0.0))
+    lost = F.coalesce(1 - F.try_divide(_total(passed["chars"]), _total(judged["chars"])), F.lit(0.0))
     n_words = measures["n_words"]
     base_failed = (n_words < rules.min_words) | (measures["n_repeat_words"] > rules.max_repeat_share * n_words)
     fields = {
@@ -138,8 +162,10 @@ def clean_lines(documents: DataFrame, rules: LineRules = LineRules()) -> DataFra
     Rows are judged one by one, so nulls and repeats in other columns play no part.
     """
 
-    def report(text: Column) -> Column:
-        judged = F.transform(lines(text), lambda line: _judge_line(line, rules))
-        return bind(_measures(text), lambda measures: bind(judged, lambda found: _verdict(measures, found, rules)))
+    def report(text: Column, judged: Column) -> Column:
+        return bind(_measures(text, judged), lambda measures: _verdict(measures, judged, rules))
+
+    def examine(text: Column) -> Column:
+        return bind(F.transform(lines(text), lambda line: _judge_line(line, rules)), partial(report, text))
 
-    return with_fields(documents, bind(whole_text(), report))
+    return with_fields(documents, bind(whole_text(), examine))

@@ -17,11 +17,12 @@ def whole_text() -> Column:
 
 
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of :data:`WORD`. Splitting at one plain character is far quicker than matching each."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def word_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(WORD)).cast("long")
+    return F.size(words(text)).cast("long")
 
 
 def lines(text: Column) -> Column:
