@@ -31,7 +31,7 @@ from lendmart.llm.vocabulary import SPLIT_PATTERN, merges_of_ranks, read_ranks
 # The query rewrites a whole word for every merge, which is quadratic in the word's length.
 # Words of more bytes than this get the same merges from a heap.
 LONGEST_QUERIED_WORD = 256
-_ROWS_PER_QUERY = 500_000
+_ROWS_PER_QUERY = 200_000
 
 # A row is the token on bytes [start, stop) of a word, with the token that follows it. A merge drops the
 # pair's left row, widens its right row and tells the row before. Of a word's pairs, the least number
