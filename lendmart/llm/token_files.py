@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -78,7 +79,10 @@ class _Encoder:
         cuts[borders] = True
         cuts = np.flatnonzero(cuts)
         phrases = _strings(data, cuts).dictionary_encode()
-        return join_lists(self._encode_phrases(phrases.dictionary), phrases.indices, np.searchsorted(cuts, borders))
+        picks, borders = phrases.indices.to_numpy(), np.searchsorted(cuts, borders)
+        del data, cuts
+        pa.default_memory_pool().release_unused()
+        return join_lists(self._encode_phrases(phrases.dictionary), picks, borders)
 
     def _encode_phrases(self, phrases: pa.Array) -> pa.ListArray:
         """Phrases that cannot run into each other are encoded as one string, which halves the time."""
@@ -97,6 +101,12 @@ class _Encoder:
         return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
 
 
+@lru_cache(maxsize=1)
+def _encoder(config: str) -> _Encoder:
+    """A worker keeps its tokenizer from one task to the next."""
+    return _Encoder(config)
+
+
 def write_tokens(
     documents: DataFrame,
     path: str,
@@ -115,7 +125,7 @@ def write_tokens(
     config = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = _Encoder(config.value), 0
+        encoder, written = _encoder(config.value), 0
         for batch in batches:
             ids = encoder.encode(batch["text"])
             ends = ids.offsets.to_numpy()
