@@ -30,18 +30,12 @@ def portions(lengths: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def join_lists(lists: pa.ListArray, picks: np.ndarray, borders: np.ndarray) -> pa.ListArray:
+def join_lists(lists: pa.ListArray, picks: np.ndarray, borders: np.ndarray) -> Iterator[pa.ListArray]:
     """One list for each stretch of ``picks`` between two ``borders``: the picked lists, end to end.
 
-    The result is filled piece by piece, since picking all at once takes several times its memory.
+    They come in consecutive pieces, so that a task can hand on one piece before it builds the next.
     """
-    lengths = np.diff(lists.offsets.to_numpy())
-    parts = list(portions(np.diff(borders), _PICKS_AT_ONCE))
-    pieces = [picks[borders[part.start] : borders[part.stop]] for part in parts]
-    values = np.empty(sum(lengths[piece].sum() for piece in pieces), lists.type.value_type.to_pandas_dtype())
-    offsets = np.zeros(len(borders), np.int64)
-    for part, piece in zip(parts, pieces):
-        picked, own = lists.take(piece), slice(part.start, part.stop + 1)
-        offsets[own] = offsets[part.start] + picked.offsets.to_numpy()[borders[own] - borders[part.start]]
-        values[offsets[part.start] : offsets[part.stop]] = picked.values.to_numpy()
-    return pa.ListArray.from_arrays(offsets, values)
+    for part in portions(np.diff(borders), _PICKS_AT_ONCE):
+        own = borders[part.start : part.stop + 1]
+        picked = lists.take(picks[own[0] : own[-1]])
+        yield pa.ListArray.from_arrays(picked.offsets.take(own - own[0]), picked.values)

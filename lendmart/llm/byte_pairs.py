@@ -69,7 +69,10 @@ GROUP BY document
 
 
 class _Codec:
-    """One task's database, holding the merge table and the vocabulary."""
+    """One task's database, holding the merge table and the vocabulary.
+
+    The results for a batch come in consecutive pieces, since ids take several times the room of text.
+    """
 
     def __init__(self, database: duckdb.DuckDBPyConnection, ranks: dict[bytes, int], pattern: str) -> None:
         self._database, self._ranks, self._words = database, ranks, regex.compile(pattern)
@@ -80,7 +83,7 @@ class _Codec:
         spellings = {"token": pa.array(ranks.values(), pa.int32()), "spelling": list(map(bytes.hex, ranks))}
         database.from_arrow(pa.table(spellings)).create("vocabulary")
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         numbers: dict[str, int] = defaultdict(itertools.count().__next__)
         picks, borders = array("i"), [0]
         for text in texts:
@@ -93,17 +96,17 @@ class _Codec:
         tokens = pa.chunked_array(merged, pa.list_(pa.int32())).combine_chunks()
         return join_lists(tokens, np.asarray(picks), np.array(borders))
 
-    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+    def decode(self, lists: pa.ListArray) -> Iterator[pa.BinaryArray]:
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        decoded = [self._decode_lists(lists[part], lengths[part]) for part in portions(lengths, _ROWS_PER_QUERY)]
-        return pa.chunked_array(decoded, pa.binary()).combine_chunks()
+        return (self._decode_lists(lists[part], lengths[part]) for part in portions(lengths, _ROWS_PER_QUERY))
 
-    def round_trip(self, texts: pa.Array) -> pa.StructArray:
-        ids = self.encode(texts)
-        values = ids.values.to_numpy().astype("<i4", copy=False)
-        borders = itertools.pairwise(ids.offsets.to_pylist())
-        digests = pa.array([hashlib.sha256(values[start:stop]).hexdigest() for start, stop in borders], pa.string())
-        return pa.StructArray.from_arrays([ids, digests, self.decode(ids)], ["token_ids", "ids_sha256", "decoded"])
+    def round_trip(self, texts: pa.Array) -> Iterator[pa.StructArray]:
+        for ids in self.encode(texts):
+            values = ids.values.to_numpy().astype("<i4", copy=False)
+            borders = itertools.pairwise(ids.offsets.to_pylist())
+            digests = pa.array([hashlib.sha256(values[start:stop]).hexdigest() for start, stop in borders])
+            decoded = pa.concat_arrays(list(self.decode(ids)))
+            yield pa.StructArray.from_arrays([ids, digests, decoded], ["token_ids", "ids_sha256", "decoded"])
 
     def _encode_words(self, words: list[bytes]) -> pa.ListArray:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -142,7 +145,7 @@ class _Codec:
 
 def _apply(
     rows: DataFrame,
-    method: Callable[[_Codec, pa.Array], pa.Array],
+    method: Callable[[_Codec, pa.Array], Iterator[pa.Array]],
     column: Column,
     result_type: str,
     ranks_path: str | Path,
@@ -155,7 +158,7 @@ def _apply(
         with duckdb.connect(config={"threads": 1, "temp_directory": ""}) as database:
             codec = _Codec(database, ranks.value, pattern)
             for batch in batches:
-                yield method(codec, batch)
+                yield from method(codec, batch)
 
     return byte_pairs(column)
 

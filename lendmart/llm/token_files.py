@@ -71,7 +71,8 @@ class _Encoder:
         self._widths = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._widths[list(vocabulary.values())] = [len(t.encode() if t in special else t) for t in vocabulary]
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of each text, in consecutive pieces."""
         if not self._may_cut:
             return self._encode_each(texts)
         data, borders = _buffers(texts)
@@ -89,16 +90,14 @@ class _Encoder:
         data, offsets = _buffers(phrases)
         apart = ~_word_ends(data)[offsets]
         apart[::_PHRASES_PER_SEQUENCE] = apart[-1] = True
-        ids = self._encode_each(_strings(data, offsets[apart])).values
+        ids = pa.concat_arrays([lists.values for lists in self._encode_each(_strings(data, offsets[apart]))])
         token_offsets = offsets_of(self._widths[ids.to_numpy()])
         return pa.ListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        lists = []
+    def _encode_each(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         for part in portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-            lists.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
+            yield pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
 
 @lru_cache(maxsize=1)
@@ -127,13 +126,14 @@ def write_tokens(
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = _encoder(config.value), 0
         for batch in batches:
-            ids = encoder.encode(batch["text"])
-            ends = ids.offsets.to_numpy()
-            offsets = ends + np.arange(len(ends))
-            ids = pa.ListArray.from_arrays(offsets, np.insert(ids.values.to_numpy(), ends[1:], end_id))
-            columns = [batch["doc_id"], batch["shard"], written + offsets[:-1], np.diff(offsets), ids]
-            yield pa.record_batch(columns, ["doc_id", "shard", "offset", "n_tokens", "token_ids"])
-            written += offsets[-1]
+            done = 0
+            for ids in encoder.encode(batch["text"]):
+                rows, ends = batch.slice(done, len(ids)), ids.offsets.to_numpy()
+                offsets = ends + np.arange(len(ends))
+                ended = pa.ListArray.from_arrays(offsets, np.insert(ids.values.to_numpy(), ends[1:], end_id))
+                columns = [rows["doc_id"], rows["shard"], written + offsets[:-1], np.diff(offsets), ended]
+                yield pa.record_batch(columns, ["doc_id", "shard", "offset", "n_tokens", "token_ids"])
+                done, written = done + len(ids), written + offsets[-1]
 
     # The input partition is part of the order so that even the copies of one row can fill many shards.
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.spark_partition_id())
