@@ -18,12 +18,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.llm.arrays import join_lists, offsets_of, portions, unroll
 from lendmart.llm.frames import with_fields
+from lendmart.llm.splitting import WordSplitter
 from lendmart.llm.text import whole_text
 from lendmart.llm.token_counts import merge_pairs
 from lendmart.llm.vocabulary import SPLIT_PATTERN, merges_of_ranks, read_ranks
@@ -75,7 +75,7 @@ class _Codec:
     """
 
     def __init__(self, database: duckdb.DuckDBPyConnection, ranks: dict[bytes, int], pattern: str) -> None:
-        self._database, self._ranks, self._words = database, ranks, regex.compile(pattern)
+        self._database, self._ranks, self._splitter = database, ranks, WordSplitter(pattern)
         self._merges = merges_of_ranks(ranks)
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         pairs = np.array([(*pair, rank) for pair, (rank, _) in self._merges.items()], np.int32).reshape(-1, 3)
@@ -87,7 +87,7 @@ class _Codec:
         numbers: dict[str, int] = defaultdict(itertools.count().__next__)
         picks, borders = array("i"), [0]
         for text in texts:
-            picks.extend(map(numbers.__getitem__, self._words.findall(text.as_py())))
+            picks.extend(map(numbers.__getitem__, self._splitter.split(text.as_py())))
             borders.append(len(picks))
         words = pa.array(numbers.keys(), pa.string()).cast(pa.binary())
         numbers.clear()

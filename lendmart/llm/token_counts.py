@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.llm.splitting import WordSplitter
 from lendmart.llm.text import whole_text
 from lendmart.llm.vocabulary import SPLIT_PATTERN, MergeList, Merges
 
@@ -62,12 +63,12 @@ class _Counter:
 
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-        self._words = regex.compile(SPLIT_PATTERN)
+        self._splitter = WordSplitter(SPLIT_PATTERN)
         self._count_word, self._recall_word = count_word, lru_cache(_REMEMBERED_WORDS)(count_word)
 
     def count(self, text: str) -> int:
         stretches = self._special.split(text)
-        words = [word for stretch in stretches for word in self._words.findall(stretch)]
+        words = [word for stretch in stretches for word in self._splitter.split(stretch)]
         short = max(map(len, words), default=0) <= _REMEMBERED_LENGTH
         return len(stretches) - 1 + sum(map(self._recall_word if short else self._count_word, words))
 

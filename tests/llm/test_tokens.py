@@ -9,14 +9,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow.orc
 import pytest
+import tiktoken
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lendmart.llm import byte_pairs, queries
+from lendmart.llm.splitting import WordSplitter, recent_characters
 from lendmart.llm.token_counts import count_tokens, merge_pairs
 from lendmart.llm.token_files import read_tokens, write_tokens
-from lendmart.llm.vocabulary import tokenizer_file
+from lendmart.llm.vocabulary import SPLIT_PATTERN, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import scanned_rows, session_settings, tuples
 
@@ -28,13 +30,28 @@ def texts():
     jumbles = ["".join(dice.choices(pieces, k=dice.randrange(30))) for _ in range(400)]
     limit = byte_pairs.LONGEST_QUERIED_WORD
     long_words = ["a" * limit, " " + "a" * limit, "=" * 201, "".join(dice.choices("etaoinshr", k=50_000))]
-    return [*ODD_TEXTS, *jumbles, *long_words, " " * 20_000 + "x", prose(dice, 200_000)]
+    recent = "".join(f"a{letter}'s 1{letter}2 {letter}!" for letter in sorted(recent_characters())[::40])
+    return [*ODD_TEXTS, recent, *jumbles, *long_words, " " * 20_000 + "x", prose(dice, 200_000)]
 
 
 def packed(ids) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_classed_as_tiktoken_classes_it(pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    matched = bytes(library.encode_ordinary(everything)).decode()
+    assert not set(WordSplitter(pattern).split(everything)).symmetric_difference(matched)
+
+
+def test_splitting_loses_no_character(texts):
+    splitter = WordSplitter(SPLIT_PATTERN)
+    assert all("".join(splitter.split(text)) == text for text in filter(None, texts))
+
+
 def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark, texts, ranks_path, rank_ids):
     rows = byte_pairs.decode(byte_pairs.encode(documents(spark, texts), ranks_path), ranks_path)
     expected = {number: (rank_ids(text), (text or "").encode()) for number, text in enumerate(texts)}
