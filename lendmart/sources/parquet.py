@@ -139,17 +139,18 @@ class ParquetTable:
         self.recover()
         return self._replace(self._arranged(rows, gather=True), self.partitions_of(conform(rows, self.schema)))
 
-    def replace_all(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> int:
+    def replace_all(self, rows: DataFrame, partitions: Iterable[object] | None = None, gather: bool = False) -> int:
         """Make the rows the whole content of the table, or of the given partitions.
 
         Partitions that get no rows are emptied last, so a failed job leaves the old content. Nothing is
         saved against a dying process: this is for content that a rerun or a replayed batch computes again.
+        Set ``gather`` if every task holds rows of many partitions, or each would leave a file in all of them.
         """
         self.recover()
         covered = set(self.partitions() if partitions is None else map(str, partitions))
         seen = Observation()
         folders = F.collect_set(F.col(self.layout.folder).cast("string")).alias("folders")
-        written = self._write(self._arranged(rows).observe(seen, folders), self.path, "overwrite")
+        written = self._write(self._arranged(rows, gather).observe(seen, folders), self.path, "overwrite")
         self.clear(covered - set(seen.get["folders"]))
         return written
 

@@ -39,7 +39,7 @@ class Arrivals:
             earlier = F.col("batch_id") != batch_id
             self.table.rewrite(lambda stored: stored.where(earlier).unionByName(rows.where(is_known)), known)
         if len(known) < len(days):
-            self.table.replace_all(rows.where(~is_known), ())
+            self.table.replace_all(rows.where(~is_known), (), gather=True)
         return list(map(date.fromisoformat, days))
 
     def read(self, days: Iterable[date]) -> DataFrame:

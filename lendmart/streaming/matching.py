@@ -76,7 +76,7 @@ class MatchStream:
         balances = balances.selectExpr(*LOAN_KEY, "recorded_at AS balance_recorded_at", "assignment_id")
         pairs, arrival = materialise(timely_pairs(loans, balances, self.window_hours)), [*LOAN_KEY, "loan_recorded_at"]
         unmatched = loans.join(lookup_table(pairs, arrival, F.count("*")), arrival, "left_anti")
-        self.matches.replace_all(stack([pairs, unmatched]), days)
+        self.matches.replace_all(stack([pairs, unmatched]), days, gather=True)
 
     def overdue(self, now: datetime) -> DataFrame:
         """The loans whose window had closed without a balance by the local time ``now``."""

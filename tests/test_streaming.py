@@ -207,6 +207,18 @@ def test_a_batch_reads_no_other_day_and_leaves_its_own_in_one_file(spark, tmp_pa
     assert len(data_files(tmp_path / "job/loans/grant_date=2026-07-02")) == 1
 
 
+def test_a_batch_of_many_tasks_leaves_one_file_for_each_small_day(spark, tmp_path):
+    moment = "timestamp_ntz '2026-07-01' + make_dt_interval(id div 2 % 3)"
+    key = ["'A' AS account_id", f"{moment} AS granted_at", "string(id div 2) AS note_id"]
+    facts = [f"{moment} AS recorded_at", "id % 2 = 0 AS is_loan", "1.00 AS amount", "7L AS assignment_id"]
+    # Every fifth loan lacks its balance.
+    batch = spark.range(0, 600, 1, 4).where("id % 10 != 1").selectExpr(*key, *facts)
+    job = MatchStream(spark, str(tmp_path))
+    job.apply_batch(batch, 0)
+    assert bag(job.matches.read(), "assignment_id") == {(7,): 240, (None,): 60}
+    assert len(data_files(tmp_path / "arrivals")) == len(data_files(tmp_path / "matches")) == 3
+
+
 def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path, loan_feed):
     loan = frame(spark, LOANS, [("A", JULY[0], "N", Decimal(5), "10", JULY[0])])
     loan_feed.deliver(loan)
