@@ -70,7 +70,10 @@ class _Counter:
         stretches = self._special.split(text)
         words = [word for stretch in stretches for word in self._splitter.split(stretch)]
         short = max(map(len, words), default=0) <= _REMEMBERED_LENGTH
-        return len(stretches) - 1 + sum(map(self._recall_word if short else self._count_word, words))
+        return len(stretches) - 1 + sum(map(self._recall_word if short else self._count_any_word, words))
+
+    def _count_any_word(self, word: str) -> int:
+        return self._recall_word(word) if len(word) <= _REMEMBERED_LENGTH else self._count_word(word)
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str | Path) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import zlib
 from base64 import b64encode
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.orc
@@ -14,11 +15,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lendmart.llm import byte_pairs, queries
+from lendmart.llm import byte_pairs, queries, token_counts
 from lendmart.llm.splitting import WordSplitter, recent_characters
 from lendmart.llm.token_counts import count_tokens, merge_pairs
 from lendmart.llm.token_files import read_tokens, write_tokens
-from lendmart.llm.vocabulary import SPLIT_PATTERN, tokenizer_file
+from lendmart.llm.vocabulary import SPLIT_PATTERN, MergeList, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import scanned_rows, session_settings, tuples
 
@@ -93,6 +94,13 @@ def test_counts_equal_the_library(spark, texts, tokenizer_path, library_ids):
     assert found == {n: (len((text or "").encode()), len(library_ids(text))) for n, text in enumerate(texts)}
 
 
+def test_words_beside_a_very_long_one_are_still_merged_only_once(tokenizer_path, library_ids):
+    text = "x" * 500 + " again" * 1000
+    with patch.object(token_counts, "merge_pairs", wraps=merge_pairs) as merging:
+        assert token_counts._Counter(MergeList.read(tokenizer_path)).count(text) == len(library_ids(text))
+    assert merging.call_count == 2
+
+
 def test_counts_of_the_sample(spark, sample_folder, sample_texts, library_ids):
     counts = {number: len(library_ids(text)) for number, text in sample_texts.items()}
     found = by_id(queries.token_counts(spark, sample_folder), "n_tokens", "over_limit")
@@ -121,6 +129,20 @@ def test_stored_ids_equal_the_library_and_lie_end_to_end(spark, tmp_path, texts,
     assert len(files) > 1 and in_files == [number for number, _ in rows]
 
 
+def test_ids_stay_with_their_documents_when_a_batch_comes_back_in_pieces(
+    spark, tmp_path, ranks_path, rank_ids, tokenizer_path, library_ids
+):
+    texts = [" one" * 150_000, None, " two" * 150_000, "short", " three" * 300_000, ""]
+    corpus = documents(spark, texts, 1)
+    found = by_id(byte_pairs.round_trip(corpus, ranks_path), "token_ids", "decoded")
+    assert found == {number: (rank_ids(text), (text or "").encode()) for number, text in enumerate(texts)}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        write_tokens(corpus, str(tmp_path), tokenizer_path, 0)
+    lists = [[*library_ids(text), 0] for text in texts]
+    stored = by_id(read_tokens(spark, str(tmp_path)), "start", "token_ids")
+    assert stored == {number: (sum(map(len, lists[:number])), ids) for number, ids in enumerate(lists)}
+
+
 def test_token_files_of_the_sample(spark, sample_folder, sample_texts, library_ids):
     expected, start = {}, 0
     for number, text in sorted(sample_texts.items()):
