@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import itertools
-from array import array
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -21,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.llm.arrays import join_lists, offsets_of, portions, unroll
+from lendmart.llm.arrays import offsets_of, portions, unroll
 from lendmart.llm.frames import with_fields
 from lendmart.llm.splitting import WordSplitter
 from lendmart.llm.text import whole_text
@@ -84,17 +82,10 @@ class _Codec:
         database.from_arrow(pa.table(spellings)).create("vocabulary")
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        numbers: dict[str, int] = defaultdict(itertools.count().__next__)
-        picks, borders = array("i"), [0]
-        for text in texts:
-            picks.extend(map(numbers.__getitem__, self._splitter.split(text.as_py())))
-            borders.append(len(picks))
-        words = pa.array(numbers.keys(), pa.string()).cast(pa.binary())
-        numbers.clear()
-        parts = portions(pc.binary_length(words).to_numpy(), _ROWS_PER_QUERY)
-        merged = [self._encode_words(words[part].to_pylist()) for part in parts]
-        tokens = pa.chunked_array(merged, pa.list_(pa.int32())).combine_chunks()
-        return join_lists(tokens, np.asarray(picks), np.array(borders))
+        words = self._splitter.split_batch(texts)
+        parts = portions(pc.binary_length(words.distinct).to_numpy(), _ROWS_PER_QUERY)
+        merged = [self._encode_words(words.distinct[part].to_pylist()) for part in parts]
+        return words.join(pa.chunked_array(merged, pa.list_(pa.int32())).combine_chunks())
 
     def decode(self, lists: pa.ListArray) -> Iterator[pa.BinaryArray]:
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()

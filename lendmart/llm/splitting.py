@@ -7,15 +7,24 @@ assigned letter or digit is still a symbol, and it has to be cut like one for th
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
+from lendmart.llm.arrays import join_lists, offsets_of, portions
+from lendmart.llm.phrases import Phrases
+from lendmart.llm.vocabulary import SPLIT_PATTERN
+
 _LETTERS_AND_DIGITS = r"[\p{L}\p{N}]+"
 _SYMBOL = "\N{REPLACEMENT CHARACTER}"
+_BYTES_AT_ONCE = 1 << 20
 
 
 @lru_cache(maxsize=1)
@@ -26,6 +35,26 @@ def recent_characters() -> frozenset[str]:
     return frozenset(Replace(Regex(_LETTERS_AND_DIGITS), "").normalize_str(known))
 
 
+@dataclass(frozen=True)
+class Words:
+    """A batch of texts. Each of its phrases is the ``distinct`` words that ``picks`` names between two ``borders``."""
+
+    phrases: Phrases
+    distinct: pa.Array
+    picks: np.ndarray
+    borders: np.ndarray
+
+    def join(self, lists: pa.ListArray) -> Iterator[pa.ListArray]:
+        """Given a list per distinct word, each text's lists end to end, in consecutive pieces."""
+        by_phrase = pa.chunked_array(list(join_lists(lists, self.picks, self.borders)), lists.type)
+        return join_lists(by_phrase.combine_chunks(), self.phrases.picks, self.phrases.borders)
+
+    def total(self, numbers: np.ndarray) -> np.ndarray:
+        """Given a number per distinct word, each text's sum."""
+        by_phrase = np.diff(offsets_of(numbers[self.picks])[self.borders])
+        return np.diff(offsets_of(by_phrase[self.phrases.picks])[self.phrases.borders])
+
+
 class WordSplitter:
     """Finds the matches of a split pattern as the tokenizer libraries do."""
 
@@ -39,3 +68,22 @@ class WordSplitter:
         if text.isascii() or not self._suspect.search(text) or self._recent.isdisjoint(text):
             return self._words.findall(text)
         return [text[word.start() : word.end()] for word in self._words.finditer(text.translate(self._as_symbols))]
+
+    def split_batch(self, texts: pa.Array) -> Words:
+        """The words of many texts, as bytes. Under the usual pattern each distinct phrase is searched once."""
+        if self._words.pattern == SPLIT_PATTERN:
+            phrases = Phrases.cut(texts)
+            found = self._split_each(phrases.sequences())
+            borders = phrases.locate(pc.binary_length(found.values).to_numpy())
+        else:
+            phrases, found = Phrases.whole(texts), self._split_each(texts)
+            borders = found.offsets.to_numpy()
+        words = found.values.dictionary_encode()
+        del found
+        pa.default_memory_pool().release_unused()
+        return Words(phrases, words.dictionary, words.indices.to_numpy(), borders)
+
+    def _split_each(self, texts: pa.Array) -> pa.ListArray:
+        kind, parts = pa.list_(pa.large_binary()), portions(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE)
+        lists = [pa.array(map(self.split, texts[part].to_pylist()), kind) for part in parts]
+        return pa.chunked_array(lists, kind).combine_chunks()
