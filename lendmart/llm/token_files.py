@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lendmart.llm.arrays import join_lists, offsets_of, portions
+from lendmart.llm.arrays import join_lists, portions
+from lendmart.llm.phrases import OPENERS, Phrases
 from lendmart.llm.text import whole_text
 from lendmart.llm.vocabulary import is_plain_byte_level
 
@@ -29,35 +30,12 @@ TOKENS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<in
 SHARDS = "shard int, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, start long"
 
 _BYTES_PER_CALL = 1 << 18
-_PHRASES_PER_SEQUENCE = 256
-
-
-def _buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of the strings, end to end, and the offsets between them."""
-    strings = pa.concat_arrays([strings.cast(pa.large_binary())])
-    offsets = offsets_of(pc.binary_length(strings).to_numpy())
-    return np.frombuffer(strings.buffers()[2] or b"", np.uint8, offsets[-1]), offsets
-
-
-def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
-
-
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks each offset at which a space follows a character that is certainly not white space."""
-    ends = np.zeros(len(data) + 1, bool)
-    ends[1:] = (data > 0x20) & (data < 0x7F)
-    # UTF-8 lead bytes of U+00C0 to U+07FF.
-    ends[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    ends[:-1] &= data == 0x20
-    return ends
 
 
 class _Encoder:
     """Encodes batches of texts with the tokenizers library.
 
-    No byte-level token reaches from a word into the space after it. So texts are cut there, and the
-    library sees each distinct phrase of a batch once. Other tokenizers see the texts uncut.
+    A plain byte-level tokenizer sees each distinct phrase of a batch once. Others see the texts uncut.
     """
 
     def __init__(self, config: str) -> None:
@@ -66,7 +44,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         special = {added.content for added in self._tokenizer.get_added_tokens_decoder().values()}
-        self._may_cut = is_plain_byte_level(json.loads(config)) and " " not in "".join(special)
+        self._may_cut = is_plain_byte_level(json.loads(config)) and OPENERS.isdisjoint("".join(special))
         vocabulary = self._tokenizer.get_vocab()
         self._widths = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._widths[list(vocabulary.values())] = [len(t.encode() if t in special else t) for t in vocabulary]
@@ -75,24 +53,11 @@ class _Encoder:
         """The ids of each text, in consecutive pieces."""
         if not self._may_cut:
             return self._encode_each(texts)
-        data, borders = _buffers(texts)
-        cuts = _word_ends(data)
-        cuts[borders] = True
-        cuts = np.flatnonzero(cuts)
-        phrases = _strings(data, cuts).dictionary_encode()
-        picks, borders = phrases.indices.to_numpy(), np.searchsorted(cuts, borders)
-        del data, cuts
-        pa.default_memory_pool().release_unused()
-        return join_lists(self._encode_phrases(phrases.dictionary), picks, borders)
-
-    def _encode_phrases(self, phrases: pa.Array) -> pa.ListArray:
-        """Phrases that cannot run into each other are encoded as one string, which halves the time."""
-        data, offsets = _buffers(phrases)
-        apart = ~_word_ends(data)[offsets]
-        apart[::_PHRASES_PER_SEQUENCE] = apart[-1] = True
-        ids = pa.concat_arrays([lists.values for lists in self._encode_each(_strings(data, offsets[apart]))])
-        token_offsets = offsets_of(self._widths[ids.to_numpy()])
-        return pa.ListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
+        phrases = Phrases.cut(texts)
+        encoded = [lists.values for lists in self._encode_each(phrases.sequences())]
+        ids = pa.chunked_array(encoded, pa.int32()).combine_chunks()
+        by_phrase = pa.ListArray.from_arrays(phrases.locate(self._widths[ids.to_numpy()]), ids)
+        return join_lists(by_phrase, phrases.picks, phrases.borders)
 
     def _encode_each(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         for part in portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
