@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +85,8 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 @F.arrow_udf(LongType())
 def _ids_crc32(lists: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], pa.int64())
+    ids, borders = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_pylist()
+    return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(borders)], pa.int64())
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:

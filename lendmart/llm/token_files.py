@@ -30,12 +30,14 @@ TOKENS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<in
 SHARDS = "shard int, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, start long"
 
 _BYTES_PER_CALL = 1 << 18
+_REMEMBERED_BYTES = 32 << 20
 
 
 class _Encoder:
     """Encodes batches of texts with the tokenizers library.
 
-    A plain byte-level tokenizer sees each distinct phrase of a batch once. Others see the texts uncut.
+    A plain byte-level tokenizer sees a phrase only once for as long as its ids are remembered. Others see
+    the texts uncut.
     """
 
     def __init__(self, config: str) -> None:
@@ -48,16 +50,34 @@ class _Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._widths = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._widths[list(vocabulary.values())] = [len(t.encode() if t in special else t) for t in vocabulary]
+        self._known_phrases, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of each text, in consecutive pieces."""
         if not self._may_cut:
             return self._encode_each(texts)
         phrases = Phrases.cut(texts)
+        return join_lists(self._recall(phrases.distinct), phrases.picks, phrases.borders)
+
+    def _recall(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each phrase. A full memory keeps its older half, since common phrases are met early."""
+        while self._known_phrases.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            older = slice(len(self._known_ids) // 2)
+            self._known_phrases, self._known_ids = self._known_phrases[older], self._known_ids[older]
+        asked = pc.index_in(self._known_phrases, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(asked) + np.arange(len(unknown))
+        new = distinct.take(unknown)
+        ids = pa.concat_arrays([self._known_ids, self._encode_phrases(Phrases.whole(new))])
+        self._known_phrases, self._known_ids = pa.concat_arrays([self._known_phrases, new]), ids
+        return ids.take(places)
+
+    def _encode_phrases(self, phrases: Phrases) -> pa.ListArray:
         encoded = [lists.values for lists in self._encode_each(phrases.sequences())]
         ids = pa.chunked_array(encoded, pa.int32()).combine_chunks()
-        by_phrase = pa.ListArray.from_arrays(phrases.locate(self._widths[ids.to_numpy()]), ids)
-        return join_lists(by_phrase, phrases.picks, phrases.borders)
+        return pa.ListArray.from_arrays(phrases.locate(self._widths[ids.to_numpy()]), ids)
 
     def _encode_each(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         for part in portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
@@ -67,7 +87,7 @@ class _Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(config: str) -> _Encoder:
-    """A worker keeps its tokenizer from one task to the next."""
+    """A worker keeps its tokenizer and its phrases from one task to the next."""
     return _Encoder(config)
 
 
