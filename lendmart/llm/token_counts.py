@@ -12,11 +12,13 @@ from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.llm.arrays import offsets_of
 from lendmart.llm.splitting import WordSplitter
 from lendmart.llm.text import whole_text
 from lendmart.llm.vocabulary import SPLIT_PATTERN, MergeList, Merges
@@ -57,8 +59,8 @@ class _Counter:
     """Counts the texts of one task."""
 
     def __init__(self, vocabulary: MergeList) -> None:
-        def count_word(word: str) -> int:
-            symbols = [vocabulary.byte_tokens[byte] for byte in word.encode()]
+        def count_word(word: bytes) -> int:
+            symbols = [vocabulary.byte_tokens[byte] for byte in word]
             return len(symbols) - merge_pairs(symbols, vocabulary.merges)
 
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
@@ -66,13 +68,14 @@ class _Counter:
         self._splitter = WordSplitter(SPLIT_PATTERN)
         self._count_word, self._recall_word = count_word, lru_cache(_REMEMBERED_WORDS)(count_word)
 
-    def count(self, text: str) -> int:
-        stretches = self._special.split(text)
-        words = [word for stretch in stretches for word in self._splitter.split(stretch)]
-        short = max(map(len, words), default=0) <= _REMEMBERED_LENGTH
-        return len(stretches) - 1 + sum(map(self._recall_word if short else self._count_any_word, words))
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Each text's tokens: those of the stretches between its special strings, and one for each of these."""
+        stretches = pa.array((self._special.split(text.as_py()) for text in texts), pa.list_(pa.large_string()))
+        words, borders = self._splitter.split_batch(stretches.values), stretches.offsets.to_numpy()
+        counts = words.total(np.fromiter(map(self._count_any_word, words.distinct.to_pylist()), np.int64))
+        return np.diff(offsets_of(counts + 1)[borders]) - 1
 
-    def _count_any_word(self, word: str) -> int:
+    def _count_any_word(self, word: bytes) -> int:
         return self._recall_word(word) if len(word) <= _REMEMBERED_LENGTH else self._count_word(word)
 
 
@@ -89,7 +92,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _Counter(vocabulary.value)
         for texts in batches:
-            yield pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
+            yield pa.array(counter.count(texts))
 
     text = whole_text()
     return documents.withColumns({"n_bytes": F.octet_length(text).cast("long"), "n_tokens": n_tokens(text)})

@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.orc
 import pytest
 import tiktoken
@@ -27,7 +28,7 @@ from tests.support import scanned_rows, session_settings, tuples
 @pytest.fixture(scope="module")
 def texts():
     dice = random.Random(1)
-    pieces = [*"ab's  \n\t1é中  !", "ll", " the", "<|endoftext|>"]
+    pieces = [*"ab's.,  \n\t1é中  !", "ll", " the", "<|endoftext|>"]
     jumbles = ["".join(dice.choices(pieces, k=dice.randrange(30))) for _ in range(400)]
     limit = byte_pairs.LONGEST_QUERIED_WORD
     long_words = ["a" * limit, " " + "a" * limit, "=" * 201, "".join(dice.choices("etaoinshr", k=50_000))]
@@ -97,7 +98,8 @@ def test_counts_equal_the_library(spark, texts, tokenizer_path, library_ids):
 def test_words_beside_a_very_long_one_are_still_merged_only_once(tokenizer_path, library_ids):
     text = "x" * 500 + " again" * 1000
     with patch.object(token_counts, "merge_pairs", wraps=merge_pairs) as merging:
-        assert token_counts._Counter(MergeList.read(tokenizer_path)).count(text) == len(library_ids(text))
+        counts = token_counts._Counter(MergeList.read(tokenizer_path)).count(pa.array([text]))
+    assert counts.tolist() == [len(library_ids(text))]
     assert merging.call_count == 2
 
 
