@@ -66,6 +66,21 @@ def scanned_rows(rows, table: str) -> int:
     return count(rows._jdf.queryExecution().executedPlan())
 
 
+def most_rows_of_a_step(rows) -> int:
+    """Compute the rows, and find the most that any one step of their plan produced."""
+
+    def most(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return most(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return most(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if node.metrics().contains("numOutputRows") else 0
+        return max([own, *(most(node.children().apply(place)) for place in range(node.children().size()))])
+
+    rows.collect()
+    return most(rows._jdf.queryExecution().executedPlan())
+
+
 def run_sql(folder: str, sql: str):
     """The DuckDB relation of a statement over the folder's tables."""
     connection = duckdb.connect()

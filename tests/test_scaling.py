@@ -1,7 +1,8 @@
 """Properties of the physical plans that decide whether the jobs hold up on very large tables."""
 
+import random
 import re
-from datetime import date
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -20,6 +21,7 @@ from lendmart.plans.disbursements import (
 from lendmart.plans.estimates import loan_size_quantiles
 from lendmart.plans.loans import loan_assignment_history, loan_month_snapshot
 from lendmart.plans.portfolio import branch_portfolio, portfolio_detail, portfolio_movement
+from lendmart.plans.sql import DISBURSEMENT_SUBTOTALS
 from lendmart.quality.coverage import disbursement_exclusions, late_disbursements
 from lendmart.quality.keys import snapshot_gaps
 from lendmart.risk.networks import handover_networks
@@ -27,7 +29,7 @@ from lendmart.risk.transitions import loan_states
 from lendmart.schemas import ADVISOR_MART
 from lendmart.session import shared_folder
 from lendmart.sources.jdbc import Database
-from tests.support import bag, session_settings, tuples
+from tests.support import Lender, assert_matches_sql, bag, most_rows_of_a_step, session_settings, tuples
 from tests.worked_example import DAY, PERIOD
 
 
@@ -188,6 +190,21 @@ def test_copies_on_every_side_are_multiplied_not_paired(example):
     assert handover_networks(ledger).count() == 4
 
 
+def test_subtotals_count_borrowers_exactly_without_copying_their_rows(spark, tmp_path):
+    lender, draw, loans = Lender(), random.Random(0), 2000
+    holders = [lender.hire(branch) for branch in ("02", "03", "3", None)]
+    for _ in range(loans):
+        granted = datetime(2026, draw.randint(5, 7), 8)
+        lender.lend(draw.choice(holders), granted, draw.randint(1, 900), draw.choice(["10", "20", "30"]))
+    # Accounts have from one loan to hundreds, across months, branches and products.
+    accounts = [f"A{int(1000 * draw.random() ** 4)}" for _ in range(loans)]
+    for name in ("loans", "balances"):
+        lender.tables[name] = [(account, *row[1:]) for account, row in zip(accounts, lender.tables[name], strict=True)]
+    ledger = lender.ledger(spark, tmp_path)
+    assert_matches_sql(disbursement_subtotals(ledger), str(tmp_path), DISBURSEMENT_SUBTOTALS)
+    assert most_rows_of_a_step(disbursement_subtotals(ledger)) == loans
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, folder):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: folder)
