stream_loan_balance_match: stop rereading each micro-batch

Symptom: Matching 4.4 million loans and balances rows read 36.1 million rows in 73 stages.
Evidence: Storing a batch scanned its feed files up to three times. Matching then scanned the stored days five times: twice for hot keys, twice for the join, and once for a second join that found the unmatched loans.
Fix: Compute the filtered batch once, find both sides' hot keys in one pass, and take matched and unmatched loans from one left join. Only loans whose key is hot among the balances still need the second join.
Effect: at 1 GB of input CPU 849 -> 752 s, shuffle 2.99 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 5.73 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3093 -> 2371 s, shuffle 18.18 -> 11.78 GB, spill 0.00 -> 0.00 GB, read 46.69 -> 32.79 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 975 -> 682 s, shuffle 2.84 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 5.63 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -7,18 +7,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from lendmart.operators.columns import quoted
+from lendmart.operators.columns import quoted, stack
 from lendmart.operators.frequent import frequent_values
 from lendmart.session import materialise
 
 MAX_BROADCAST_BYTES = 64 << 20
-# Bounds the list of hot keys at 2,000 entries. Rarer keys are left to adaptive execution.
+# Bounds the list of hot keys at 2,000 entries a side. Rarer keys are left to adaptive execution.
 _MIN_HOT_SHARE = 0.001
 SALT = "_lendmart_join_salt"
 
@@ -30,17 +30,30 @@ class Salting:
     Both sides must store the ``keys`` in the same types.
     """
 
-    keys: tuple[str, ...]
+    keys: tuple[Column | str, ...]
     hot: tuple[int, ...] = ()
     ways: int = 1
 
     @classmethod
-    def detect(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
-        """Find, in one pass, the keys that would fill half a shuffle partition or more."""
+    def detect(cls, rows: DataFrame, keys: Sequence[str], sides: int = 1) -> Salting:
+        """Find, in one pass, the keys that would fill half a shuffle partition or more.
+
+        If the rows hold several ``sides`` of a join, each side has an equal part of a partition to fill.
+        """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot = frequent_values(rows, F.xxhash64(*keys), max(0.5 / partitions, _MIN_HOT_SHARE))
+        hot = frequent_values(rows, F.xxhash64(*keys), max(0.5 / partitions, _MIN_HOT_SHARE) / sides)
         return cls(tuple(keys), tuple(row.value for row in hot.collect()), 4 * partitions)
 
+    @classmethod
+    def detect_both(cls, rows: DataFrame, keys: Sequence[str], is_left: str) -> tuple[Salting, Salting]:
+        """The hot keys of the left and of the right side, in one pass over a table that holds both."""
+        both = cls.detect(rows, [*keys, is_left], sides=2)
+        return replace(both, keys=(*keys, F.lit(True))), replace(both, keys=(*keys, F.lit(False)))
+
+    def is_hot(self) -> Column:
+        """Whether a row's key is hot. Without hot keys Spark drops any step that filters on this."""
+        return F.xxhash64(*self.keys).isin(list(self.hot))
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts."""
         hashable = [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
@@ -53,7 +66,7 @@ class Salting:
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
 
     def _salts(self) -> Column:
-        return F.when(F.xxhash64(*self.keys).isin(list(self.hot)), self.ways).otherwise(1)
+        return F.when(self.is_hot(), self.ways).otherwise(1)
 
 
 def _bytes_of(value: str, kind: DataType) -> str:
@@ -114,11 +127,39 @@ def salted_join(
     return salting.spread(rows).join(salting.copy(other), [*keys, SALT], how).drop(SALT)
 
 
-def doubly_salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join that spreads the hot keys of either side, and those hot in both over a grid."""
-    by_left, by_right, first = Salting.detect(left, keys), Salting.detect(right, keys), f"{SALT}_left"
-    left, right = (rows.withColumnRenamed(SALT, first) for rows in (by_left.spread(left), by_left.copy(right)))
-    return by_right.copy(left).join(by_right.spread(right), [*keys, first, SALT]).drop(first, SALT)
+def doubly_salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    conditions: Sequence[Column] = (),
+    saltings: tuple[Salting, Salting] | None = None,
+) -> DataFrame:
+    """Inner or left join that spreads the hot keys of either side, and those hot in both over a grid.
+
+    Rows match if they have the same ``keys`` and meet all ``conditions``. The hot keys are found in one
+    pass over each side, unless the ``saltings`` of the left and the right side are given.
+    """
+    by_left, by_right = saltings or (Salting.detect(left, keys), Salting.detect(right, keys))
+    first = f"{SALT}_left"
+    right_names = {key: f"_right_{key}" for key in (*keys, first, SALT)}
+    salted_left = by_right.copy(by_left.spread(left).withColumnRenamed(SALT, first))
+    salted_right = by_right.spread(by_left.copy(right).withColumnRenamed(SALT, first))
+    same_key = [F.col(key) == F.col(other) for key, other in right_names.items()]
+    copied, matched = by_right.is_hot(), F.col(right_names[SALT]).isNotNull()
+    joined = (
+        salted_left.join(salted_right.withColumnsRenamed(right_names), [*same_key, *conditions], how)
+        .where(matched | ~copied)
+        .drop(first, SALT, *right_names.values())
+    )
+    if how == "inner":
+        return joined
+
+    # One copy of a left row cannot tell that no other copy matched, so only these rows are looked up again.
+    if by_right.hot:
+        joined = materialise(joined)
+    found = lookup_table(joined.where(copied), left.columns, F.count("*"))
+    return stack([joined, join_null_safe(left.where(copied), found, left.columns, "left_anti")])
 
 
 def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

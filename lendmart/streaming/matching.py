@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendmart.functions.periods import local_time
 from lendmart.operators.columns import stack, trim_padding
-from lendmart.operators.joins import doubly_salted_join, lookup_table
+from lendmart.operators.joins import Salting, doubly_salted_join
 from lendmart.plans.disbursements import grant_month_rows
 from lendmart.schemas import DATE, FLAG, LOAN, LOAN_KEY, LOCAL_TIME, LONG, MONEY, extend
 from lendmart.session import materialise
@@ -34,11 +34,20 @@ MATCHES = extend(
 _EITHER_SIDE = extend(LOAN, recorded_at=LOCAL_TIME, is_loan=FLAG, amount=MONEY, assignment_id=LONG)
 
 
-def timely_pairs(loans: DataFrame, balances: DataFrame, window_hours: int) -> DataFrame:
-    """Each loan with each of its balances that was recorded at most ``window_hours`` from it."""
+def timely_pairs(
+    loans: DataFrame,
+    balances: DataFrame,
+    window_hours: int,
+    how: str = "inner",
+    saltings: tuple[Salting, Salting] | None = None,
+) -> DataFrame:
+    """Each loan with each of its balances that was recorded at most ``window_hours`` from it.
+
+    ``how`` and ``saltings`` are those of :func:`doubly_salted_join`: a left join keeps the other loans too.
+    """
     delay = F.abs(F.col("balance_recorded_at") - F.col("loan_recorded_at"))
-    pairs = doubly_salted_join(loans, balances, LOAN_KEY)
-    return pairs.where(delay <= F.expr(f"INTERVAL {int(window_hours)} HOURS"))
+    timely = delay <= F.expr(f"INTERVAL {int(window_hours)} HOURS")
+    return doubly_salted_join(loans, balances, LOAN_KEY, how, [timely], saltings)
 
 
 class MatchStream:
@@ -68,15 +77,14 @@ class MatchStream:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch and match the days that it touches."""
-        if not (days := self._arrivals.store(batch, batch_id)):
+        if not (days := self._arrivals.store(materialise(batch), batch_id)):
             return
         rows = self._arrivals.read(days)
         loans, balances = rows.where("is_loan"), rows.where("NOT is_loan")
         loans = loans.selectExpr(*LOAN_KEY, "recorded_at AS loan_recorded_at", "amount", "grant_date")
         balances = balances.selectExpr(*LOAN_KEY, "recorded_at AS balance_recorded_at", "assignment_id")
-        pairs, arrival = materialise(timely_pairs(loans, balances, self.window_hours)), [*LOAN_KEY, "loan_recorded_at"]
-        unmatched = loans.join(lookup_table(pairs, arrival, F.count("*")), arrival, "left_anti")
-        self.matches.replace_all(stack([pairs, unmatched]), days, gather=True)
+        saltings = Salting.detect_both(rows, LOAN_KEY, "is_loan")
+        self.matches.replace_all(timely_pairs(loans, balances, self.window_hours, "left", saltings), days, gather=True)
 
     def overdue(self, now: datetime) -> DataFrame:
         """The loans whose window had closed without a balance by the local time ``now``."""

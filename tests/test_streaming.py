@@ -14,7 +14,8 @@ from lendmart.streaming.feeds import Feed
 from lendmart.streaming.matching import MatchStream, timely_pairs
 from lendmart.streaming.portfolio import PortfolioStream
 from lendmart.streaming.repeats import RepeatStream
-from tests.support import Lender, bag, data_files, frame, session_settings, tuples
+from lendmart.streaming.sql import LOAN_BALANCE_MATCHES
+from tests.support import Lender, assert_matches_sql, bag, data_files, frame, scanned_rows, session_settings, tuples
 
 JULY = [datetime(2026, 7, day, 9) for day in range(1, 10)]
 
@@ -171,6 +172,48 @@ def test_a_key_that_is_hot_on_either_side_is_matched_by_several_tasks(spark, loa
     assert sum(shares) == loans * balances and max(shares) < sum(shares) / 4
 
 
+def test_a_match_reads_its_feeds_once_and_joins_each_stored_side_once(
+    spark, tmp_path, loan_feed, balance_feed, monkeypatch
+):
+    notes = list(map(str, range(50)))
+    loan_feed.deliver(loans_recorded(spark, dict.fromkeys(notes, JULY[0])))
+    balance_feed.deliver(balances_recorded(spark, dict.fromkeys(notes[:40], JULY[0])))
+    job, scanned = MatchStream(spark, str(tmp_path / "job")), []
+    replace_all = job.matches.replace_all
+
+    def count_and_replace(rows, *partitions, **options):
+        scanned.append(scanned_rows(rows, "arrivals"))
+        assert "LeftAnti" not in rows._jdf.queryExecution().optimizedPlan().toString()
+        replace_all(rows, *partitions, **options)
+
+    monkeypatch.setattr(job.matches, "replace_all", count_and_replace)
+    query = job.start(loan_feed.stream(), balance_feed.stream())
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 90
+    assert scanned == [2 * 90]
+    assert bag(job.matches.read(), "assignment_id") == {(7,): 40, (None,): 10}
+
+
+@pytest.mark.parametrize(("loans", "balances"), [(1, 1), (60, 1), (1, 60), (30, 30)])
+def test_unmatched_loans_appear_once_each_whichever_side_is_hot(
+    spark, tmp_path, loan_feed, balance_feed, loans, balances
+):
+    lender = Lender()
+    for _ in range(40):
+        lender.lend(7, JULY[0])
+    for note in ("repeated", None):
+        for recorded in (JULY[0], JULY[4], None):
+            lender.tables["loans"] += [("A", JULY[0], note, None, "10", recorded)] * loans
+        for holder, recorded in ((7, JULY[1]), (None, JULY[0]), (8, JULY[8]), (9, None)):
+            lender.tables["balances"] += [("A ", JULY[0], note, "202607", holder, None, 0, recorded)] * balances
+    ledger = lender.ledger(spark, tmp_path)
+    loan_feed.deliver(ledger.raw("loans"))
+    balance_feed.deliver(ledger.raw("balances"))
+    job = MatchStream(spark, str(tmp_path / "job"))
+    job.catch_up(loan_feed, balance_feed)
+    assert_matches_sql(job.matches.read().drop("grant_date"), str(tmp_path), LOAN_BALANCE_MATCHES)
+
+
 @pytest.mark.parametrize("interval", [None, "100 milliseconds"])
 def test_no_loan_is_lost_to_file_order_batch_size_or_lateness(spark, tmp_path, loan_feed, balance_feed, interval):
     for loan_day, balance_day in ((9, 1), (5, 5), (1, 9)):
