upsert_current_balances: compute each batch once

Symptom: Merging two batches scanned the 3.6 million balances rows four times.
Evidence: merge_latest computed each batch once to list the partitions that it touches and again to merge it, even when the table was still empty.
Fix: A batch for an empty table is merged directly, and the write shows its partitions. A later batch is checkpointed once for both steps. The two streams that checkpointed their own batches now leave that to merge_latest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 554 -> 475 s, shuffle 2.85 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.34 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 1789 -> 1896 s, shuffle 18.21 -> 18.20 GB, spill 0.00 -> 0.00 GB, read 20.84 -> 14.24 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 641 -> 566 s, shuffle 3.30 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.62 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -13,6 +13,7 @@ from lendmart.operators.columns import all_filled, cast_to, first_failed, trim_p
 from lendmart.operators.ordering import keep_greatest
 from lendmart.plans.loans import traceable
 from lendmart.schemas import BALANCES, FLAG, INT, LOAN_KEY, LOANS, TEXT, extend
+from lendmart.session import materialise
 from lendmart.sources.ledger import Ledger
 from lendmart.sources.parquet import Layout, ParquetTable
 from lendmart.sources.slices import TICK, Span, within
@@ -79,11 +80,22 @@ def merge_latest(
 
     Neither the order of batches nor a repeated batch affects the result. The table's partition must
     follow from the key; only the partitions that the batch touches are rewritten, and are returned.
+    The batch is computed once.
     """
+
+    def merge(rows: DataFrame, partitions: list[str]) -> None:
+        table.rewrite(lambda stored: keep_greatest(stored.union(rows), keys, order), partitions)
+
     incoming = cast_to(batch, table.schema)
+    table.recover()
+    if not table.partitions():
+        # No stored rows have to be found first, so the write itself shows what the batch touches.
+        merge(incoming, [])
+        return table.partitions()
+    incoming = materialise(incoming)
     touched = table.partitions_of(incoming)
     if touched:
-        table.rewrite(lambda stored: keep_greatest(stored.union(incoming), keys, order), touched)
+        merge(incoming, touched)
     return touched
 
 

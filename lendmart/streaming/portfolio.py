@@ -11,7 +11,6 @@ from lendmart.operators.columns import trim_padding
 from lendmart.plans.advisors import attribute_to_advisors
 from lendmart.plans.portfolio import outstanding, with_targets
 from lendmart.schemas import LONG, MONEY_TOTAL, SHARE, TEXT, declare
-from lendmart.session import materialise
 from lendmart.sources.ledger import Ledger
 from lendmart.sources.parquet import BY_MONTH, ParquetTable
 from lendmart.streaming.feeds import start_stream
@@ -50,7 +49,7 @@ class PortfolioStream:
 
     def apply_batch(self, changed: DataFrame, batch_id: int) -> None:
         """Store the changed sums. Only positive balances are added, so the greatest is the newest."""
-        months = merge_latest(self._books, materialise(changed), _BOOK_KEY, ["portfolio"])
+        months = merge_latest(self._books, changed, _BOOK_KEY, ["portfolio"])
         grain = ["period", "advisor_id", "branch_id"]
         books = self._books.read(months)
         totals = attribute_to_advisors(books, self.ledger, grain, ["portfolio"], staffed=True)

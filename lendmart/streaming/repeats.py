@@ -10,7 +10,6 @@ from pyspark.sql.types import BooleanType
 from lendmart.loads.landing import merge_latest
 from lendmart.operators.columns import trim_padding
 from lendmart.schemas import LOAN, LOAN_KEY, LOCAL_TIME, LONG, extend
-from lendmart.session import materialise
 from lendmart.sources.parquet import BY_GRANT_MONTH, ParquetTable
 from lendmart.streaming.feeds import start_stream
 
@@ -56,4 +55,4 @@ class RepeatStream:
 
     def apply_batch(self, changed: DataFrame, batch_id: int) -> None:
         """Store the loans that have gained a copy. The row with the most copies is the newest."""
-        merge_latest(self.repeats, materialise(changed), LOAN_KEY, ["copies"])
+        merge_latest(self.repeats, changed, LOAN_KEY, ["copies"])

@@ -17,7 +17,7 @@ from lendmart.loads.refresh import refresh_marts, refresh_steps
 from lendmart.loads.sql import CURRENT_BALANCES
 from lendmart.operators.columns import MissingColumns
 from lendmart.runlog.history import LOG_FORMAT, parse_runs, trim_history
-from lendmart.schemas import BALANCES, RUN_LOG, TABLES
+from lendmart.schemas import BALANCES, LOAN_KEY, RUN_LOG, TABLES
 from lendmart.settings import dry_run
 from lendmart.sources.jdbc import Database, JdbcTable
 from lendmart.sources.parquet import BY_GRANT_MONTH, ParquetTable, read_table
@@ -250,6 +250,54 @@ def test_merging_ignores_batch_order_repeats_and_failures(spark, awkward_folder)
     assert_matches_sql(table.read(), awkward_folder, CURRENT_BALANCES)
 
 
+def balance_of(month, period, note="N", holder=7):
+    return ("A", datetime(2026, month, 1), note, period, holder, None, 0, datetime(2026, 7, 31))
+
+
+def test_a_merge_computes_each_batch_once_and_rewrites_only_its_months(spark):
+    table = ParquetTable.scratch(spark, "current", BALANCES, BY_GRANT_MONTH)
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    def merge(*rows):
+        batch = frame(spark, BALANCES, rows).mapInArrow(count_rows, BALANCES)
+        return landing.merge_latest(table, batch, LOAN_KEY, ["period"]), computed.value
+
+    assert merge(balance_of(5, "202605"), balance_of(6, "202606")) == (["202605", "202606"], 2)
+    may = data_files(f"{table.path}/grant_month=202605")
+    assert merge(balance_of(6, "202607"), balance_of(7, "202607")) == (["202606", "202607"], 4)
+    assert bag(table.read()) == bag([balance_of(5, "202605"), balance_of(6, "202607"), balance_of(7, "202607")])
+    assert may and may <= data_files(table.path)
+
+
+def test_empty_unusable_and_failed_batches_change_neither_a_new_nor_a_filled_table(spark):
+    table, good = ParquetTable.scratch(spark, "current", BALANCES, BY_GRANT_MONTH), balance_of(6, "202606")
+    unusable = [balance_of(6, "202607", note=None), balance_of(6, "202613"), balance_of(6, None)]
+    usable = frame(spark, BALANCES, [good, good, balance_of(6, "202606 ", note="N ", holder=None)])
+    for stored in ([], [good]):
+        for rows in ([], unusable):
+            landing.merge_current_balances(table, frame(spark, BALANCES, rows))
+        with pytest.raises(Exception, match="lost"):
+            landing.merge_current_balances(table, usable.withColumn("balance", F.raise_error("lost")))
+        assert tuples(table.read()) == stored
+        landing.merge_current_balances(table, usable)
+        assert tuples(table.read()) == [good]
+
+
+def test_a_table_whose_writer_died_in_the_swap_is_not_taken_for_a_new_one(spark, tmp_path):
+    # What a rewrite leaves if it dies when the old partitions are gone: only its saved rows.
+    saved = ParquetTable(spark, str(tmp_path / "_rewrites/dead"), BALANCES, BY_GRANT_MONTH)
+    saved.append(frame(spark, BALANCES, [balance_of(6, "202607")]))
+    (tmp_path / "_rewrites/dead/_SAVED").touch()
+    table = ParquetTable(spark, str(tmp_path), BALANCES, BY_GRANT_MONTH)
+    landing.merge_current_balances(table, frame(spark, BALANCES, [balance_of(6, "202606")]))
+    assert tuples(table.read()) == [balance_of(6, "202607")]
+
+
 def test_invalid_goals_are_quarantined_once_with_a_reason(spark, awkward_folder):
     ledger = Ledger.from_folder(spark, awkward_folder)
     goals = ParquetTable.scratch(spark, "goals", GOALS)
