loan_assignment_history: shuffle and sort the balances once

Symptom: Reading 0.08 GB of balances wrote and read 299 MB of shuffle.
Evidence: Nearly all 3.6 million rows were shuffled twice, by loan and month (169 MB) and then by loan (130 MB), and were sorted three times.
Fix: Shuffle once by loan, and let one sort serve both the choice of each month's holder and the spells. Hot loans are found first and cut to one row per month before that shuffle, so they do not pile up in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 460 -> 426 s, shuffle 3.11 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.20 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 1875 -> 1531 s, shuffle 19.10 -> 7.94 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 7.19 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 570 -> 168 MB; with hot keys, at 1 GB of input CPU 484 -> 437 s, shuffle 3.01 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.16 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -21,28 +21,35 @@ _SALTS = 1024
 _BLOCK_BITS = (16, 40)
 
 
-def window_by(keys: Sequence[Column | str]) -> WindowSpec:
+def window_by(keys: Sequence[Column | str], lead: str | None = None) -> WindowSpec:
     """``Window.partitionBy(keys)`` for many small groups, led by the keys' hash.
 
     Spark sorts on the first eight bytes of the first column, which zero-padded codes have in common.
-    Use the window in a single ``select``: each further one would hash, and shuffle, anew.
+    Use the window in a single ``select``: each further one would hash, and shuffle, anew. To let
+    several windows share one sort, name as their ``lead`` a column with the hash of their common keys.
     """
-    return Window.partitionBy(F.hash(*keys), *keys)
+    return Window.partitionBy(lead or F.hash(*keys), *keys)
 
 
 def keep_greatest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int = 1, rank: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    n: int = 1,
+    rank: str | None = None,
+    lead: str | None = None,
 ) -> DataFrame:
     """The ``n`` greatest rows per key by the ``order`` columns, nulls lowest.
 
     With ``rank``, a column of that name numbers the kept rows from 1. For a small ``n`` Spark cuts
     each group down before the shuffle by itself; for a larger one a salted pass does so.
+    ``lead`` is that of :func:`window_by`.
     """
     if n < 1:
         raise ValueError(f"n must be at least 1, not {n}")
 
     def cut(frame: DataFrame, groups: list) -> DataFrame:
-        window = window_by(groups).orderBy(*map(F.desc_nulls_last, order))
+        window = window_by(groups, lead).orderBy(*map(F.desc_nulls_last, order))
         return frame.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") <= n)
 
     if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.periods import is_period
-from lendmart.operators.ordering import keep_greatest
+from lendmart.operators.columns import stack
+from lendmart.operators.joins import Salting
+from lendmart.operators.ordering import keep_greatest, window_by
 from lendmart.schemas import LOAN_KEY, MONEY_TOTAL
 from lendmart.sources.ledger import Ledger
 
@@ -32,11 +34,18 @@ def loan_assignment_history(ledger: Ledger) -> DataFrame:
 
     A month's holder is that of its latest row. A missing month does not end a spell. Rows are cut
     down to one per loan and month first, so a loan's window is never longer than the calendar.
+
+    One shuffle by loan and one sort serve both steps. A first pass finds the loans with too many rows
+    for one task, and theirs are cut down before that shuffle as well.
     """
     held = traceable(ledger.table("balances")).dropna(subset=["assignment_id"])
-    holders = keep_greatest(held, [*LOAN_KEY, "period"], ["recorded_at", "assignment_id"])
+    loan_month, latest = [*LOAN_KEY, "period"], ["recorded_at", "assignment_id"]
+    hot = Salting.detect(held, LOAN_KEY).is_hot()
+    thinned = stack([held.where(~hot), keep_greatest(held.where(hot), loan_month, latest)])
+    by_loan = thinned.repartition(*LOAN_KEY).withColumn("loan_hash", F.hash(*LOAN_KEY))
+    holders = keep_greatest(by_loan, loan_month, latest, lead="loan_hash")
 
-    months = Window.partitionBy(*LOAN_KEY).orderBy("period")
+    months = window_by(LOAN_KEY, lead="loan_hash").orderBy("period")
     holder = F.col("assignment_id")
     borders = holders.withColumns(
         {

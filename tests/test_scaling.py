@@ -21,7 +21,7 @@ from lendmart.plans.disbursements import (
 from lendmart.plans.estimates import loan_size_quantiles
 from lendmart.plans.loans import loan_assignment_history, loan_month_snapshot
 from lendmart.plans.portfolio import branch_portfolio, portfolio_detail, portfolio_movement
-from lendmart.plans.sql import DISBURSEMENT_SUBTOTALS
+from lendmart.plans.sql import DISBURSEMENT_SUBTOTALS, LOAN_ASSIGNMENT_HISTORY
 from lendmart.quality.coverage import disbursement_exclusions, late_disbursements
 from lendmart.quality.keys import snapshot_gaps
 from lendmart.risk.networks import handover_networks
@@ -92,6 +92,35 @@ def test_loan_histories_shuffle_no_more_than_they_must(example, capsys, report,
     assert plan_of(report(example), capsys).count("Exchange") == shuffles
 
 
+def lender_with_handovers(loans: int) -> Lender:
+    """Loans that change hands, with corrections, exact repeats, missing months and unusable rows."""
+    lender, draw = Lender(), random.Random(0)
+    periods = ["202603", "202604", "202604 ", "202607", "202613", None]
+    for _ in range(loans):
+        account, granted, note = lender.lend(1, datetime(2026, 2, 1))
+        for _ in range(8):
+            loan = (account, granted, draw.choice([note, note, f"{note} ", None]))
+            recorded = datetime(2026, 8, draw.randint(1, 2))
+            row = (*loan, draw.choice(periods), draw.choice([1, 2, 3, None]), None, 0, recorded)
+            lender.tables["balances"] += [row] * draw.randint(1, 2)
+    return lender
+
+
+def test_an_assignment_history_without_hot_loans_takes_one_shuffle_and_one_sort(spark, tmp_path, capsys):
+    history = loan_assignment_history(lender_with_handovers(200).ledger(spark, tmp_path))
+    plan = plan_of(history, capsys)
+    assert [plan.count(step) for step in ("Exchange", "Sort ", "FileScan")] == [1, 1, 1]
+    assert_matches_sql(history, str(tmp_path), LOAN_ASSIGNMENT_HISTORY)
+
+
+def test_a_hot_loan_is_cut_to_its_months_before_any_shuffle(spark, tmp_path, capsys):
+    lender = lender_with_handovers(200)
+    lender.tables["balances"] += [row for row in lender.tables["balances"] if row[0] == "A0"] * 100
+    history = loan_assignment_history(lender.ledger(spark, tmp_path))
+    assert re.search("WindowGroupLimit.*Partial", plan_of(history, capsys).rpartition("Exchange")[2])
+    assert_matches_sql(history, str(tmp_path), LOAN_ASSIGNMENT_HISTORY)
+
+
 def test_groups_are_cut_to_their_top_before_the_shuffle(example, capsys):
     plan = plan_of(keep_greatest(example.raw("run_log"), ["log_name"], ["line_id"], 10), capsys)
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)
